@@ -89,21 +89,33 @@ def spread(df: DataFrame) -> DataFrame:
     a no-op at scale; it only adds a shuffle for small inputs stored as one row group,
     where decoding would otherwise run on a single core.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
-def channel_aggregates(facts: DataFrame) -> DataFrame:
-    """Aggregate message facts to one row per (file, _sel, wave_label, channel_id)."""
+def channel_aggregates(facts: DataFrame, median_accuracy: int | None = None) -> DataFrame:
+    """Aggregate message facts to one row per (file, _sel, wave_label, channel_id).
+
+    The median of message means is exact by default; the exact aggregate keeps every
+    distinct mean of a channel in one task. With `median_accuracy` it is an approximate
+    percentile (a bounded sketch, rank error at most 1/median_accuracy of the channel's
+    messages) for very long channels.
+    """
     mean = F.col("message_mean")
+    if median_accuracy:
+        median = F.percentile_approx(mean, 0.5, median_accuracy)
+    else:
+        median = F.median(mean)
     return facts.groupBy("file", "_sel", "wave_label", "channel_id").agg(
         F.min("neuron_time").alias("start_time"),
         F.max("measurement_time").alias("end_time"),
         F.count(F.lit(1)).alias("channel_rows"),
         F.avg(mean).alias("channel_mean"),
-        F.median(mean).alias("channel_median"),
+        median.alias("channel_median"),
         F.min(mean).alias("channel_min"),
         F.max(mean).alias("channel_max"),
         F.sum("span_us").alias("span_sum"),
@@ -187,10 +199,35 @@ def scan_tables(
     labels: Sequence[str] | None = None,
     lo: float = S.DEFAULT_LO,
     hi: float = S.DEFAULT_HI,
+    expected_rows: DataFrame | None = None,
+    checkpoint: bool = False,
+    median_accuracy: int | None = None,
+) -> ScanTables:
+    """Build the channel, label and file tables of a summary run over `messages`.
+
+    `expected_rows` (path, num_rows), when given, holds each file's row count from its
+    Parquet footer; a file that yields a different number of rows is rejected as
+    unreadable (damaged pages behind a sound footer).
+
+    With `checkpoint`, the channel-level table (small: one row per channel) is written to
+    the checkpoint folder, so several outputs derived from it scan the messages once.
+    """
+    wanted = normalize_labels(labels)
+    channels = channel_aggregates(message_facts(messages, wanted), median_accuracy)
+    return tables_from_channels(channels, wanted, lo, hi, expected_rows, checkpoint)
+
+
+def tables_from_channels(
+    channels: DataFrame,
+    labels: Sequence[str] | None = None,
+    lo: float = S.DEFAULT_LO,
+    hi: float = S.DEFAULT_HI,
+    expected_rows: DataFrame | None = None,
+    checkpoint: bool = False,
 ) -> ScanTables:
-    """Build the channel, label and file tables of a summary run over `messages`."""
+    """The label and file stages of a run, from the output of `channel_aggregates`."""
     wanted = normalize_labels(labels)
-    ch = channel_aggregates(message_facts(messages, wanted)).repartition("file")
+    ch = channels.repartition("file")
 
     sel = F.col("_sel")
     by_label = Window.partitionBy("file", "_sel", "wave_label")
@@ -231,12 +268,23 @@ def scan_tables(
     else:
         missing = F.array().cast("array<string>")
     ch = ch.withColumn("_missing_labels", missing)
+    if expected_rows is not None:
+        expected = expected_rows.select(F.col("path").alias("file"), F.col("num_rows").alias("_expected"))
+        ch = ch.withColumn("_file_rows", F.sum("channel_rows").over(by_file)).join(expected, "file", "left")
+        short = F.coalesce(F.col("_file_rows") != F.col("_expected"), F.lit(False))
+        unreadable = F.when(
+            short, F.array(F.format_string("%d of %d footer rows read", F.col("_file_rows"), F.col("_expected")))
+        ).otherwise(F.array().cast("array<string>"))
+    else:
+        unreadable = F.array().cast("array<string>")
+    ch = ch.withColumn("_unreadable", unreadable)
 
     checks = [
         (S.BAD_CHANNEL, "_bad_channel_ids", "channel ids that are not 32-bit integers: "),
         (S.BAD_SAMPLE, "_bad_sample_labels", "payloads that fail to decode in labels: "),
         (S.BAD_TYPE, "_bad_type_labels", "unsupported sample type in labels: "),
         (S.MISSING_LABEL, "_missing_labels", "configured labels absent: "),
+        (S.UNREADABLE, "_unreadable", "damaged pages: "),
     ]
     reason = F.lit(None).cast("string")
     for code, col, _ in reversed(checks):
@@ -246,6 +294,8 @@ def scan_tables(
         *[F.when(F.size(col) > 0, F.concat(F.lit(text), F.array_join(col, ", "))) for _, col, text in checks],
     )
     ch = ch.withColumn("reason", reason).withColumn("detail", detail)
+    if checkpoint:
+        ch = ch.checkpoint()
 
     files = ch.groupBy("file").agg(
         F.first("file_start").alias("start_time"),
@@ -292,6 +342,7 @@ def summarize(
     lo: float = S.DEFAULT_LO,
     hi: float = S.DEFAULT_HI,
     scanned_paths: DataFrame | None = None,
+    expected_rows: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(summary, rejects) of a batch of messages.
 
@@ -302,7 +353,7 @@ def summarize(
         messages = messages.join(
             scanned_paths.select(F.col("path").alias("file")).distinct(), "file", "left_semi"
         )
-    tables = scan_tables(messages, labels, lo, hi)
+    tables = scan_tables(messages, labels, lo, hi, expected_rows)
     return file_summary(tables), rejects(tables, scanned_paths)
 
 
