@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from wavescan import schema as S
 from wavescan.functions.timing import micros_between
 
-_PASS = F.col("verdict") == F.lit(S.PASS)
+
+def _passing() -> Column:
+    return F.col("verdict") == F.lit(S.PASS)
 
 
 def cohort_keys(cohort: DataFrame) -> DataFrame:
@@ -99,16 +101,16 @@ def qualification_report(summary: DataFrame) -> DataFrame:
     exploded = summary.select("verdict", F.posexplode_outer("csns").alias("_pos", "_csn"))
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     return exploded.agg(
-        F.count_if(first & _PASS).alias("passing_rows"),
+        F.count_if(first & _passing()).alias("passing_rows"),
         F.count_if(first).alias("total_rows"),
-        F.count_distinct(F.when(_PASS, F.col("_csn"))).alias("passing_csns"),
+        F.count_distinct(F.when(_passing(), F.col("_csn"))).alias("passing_csns"),
     )
 
 
 def qualifying_locations(summary: DataFrame) -> DataFrame:
     """Distinct care locations listed by at least one passing row."""
     return (
-        summary.where(_PASS)
+        summary.where(_passing())
         .select(F.explode("points_of_care").alias("point_of_care"))
         .where(F.col("point_of_care").isNotNull())
         .distinct()
@@ -121,7 +123,7 @@ def encounter_qualified_time(summary: DataFrame) -> DataFrame:
     rows = summary.select("file", "verdict", "qualified_us", F.explode("csns").alias("csn"))
     return rows.where(F.col("csn").isNotNull()).groupBy("csn").agg(
         F.count(F.lit(1)).alias("summary_rows"),
-        F.count_if(_PASS).alias("passing_rows"),
+        F.count_if(_passing()).alias("passing_rows"),
         F.count_distinct("file").alias("files"),
         F.sum("qualified_us").cast("bigint").alias("qualified_us"),
     )
@@ -141,9 +143,9 @@ def location_qualified_time(summary: DataFrame) -> DataFrame:
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     return pairs.groupBy("point_of_care").agg(
         F.count_if(first).alias("summary_rows"),
-        F.count_if(first & _PASS).alias("passing_rows"),
+        F.count_if(first & _passing()).alias("passing_rows"),
         F.sum(F.when(first, F.col("qualified_us"))).cast("bigint").alias("qualified_us"),
-        F.count_distinct(F.when(_PASS, F.col("_csn"))).alias("encounters"),
+        F.count_distinct(F.when(_passing(), F.col("_csn"))).alias("encounters"),
     )
 
 
@@ -151,7 +153,7 @@ def label_qualification_rates(summary: DataFrame) -> DataFrame:
     """Per waveform label: rows, passing rows, distinct files and summed qualified time."""
     return summary.groupBy("wave_label").agg(
         F.count(F.lit(1)).alias("summary_rows"),
-        F.count_if(_PASS).alias("passing_rows"),
+        F.count_if(_passing()).alias("passing_rows"),
         F.count_distinct("file").alias("files"),
         F.sum("qualified_us").cast("bigint").alias("qualified_us"),
     )
@@ -182,7 +184,7 @@ def approx_encounter_counts(summary: DataFrame, rsd: float = 0.01) -> DataFrame:
     below EXACT_BELOW are recounted exactly, since small sketches can still collide.
     """
     pairs = (
-        summary.where(_PASS)
+        summary.where(_passing())
         .select(F.explode("points_of_care").alias("point_of_care"), "csns")
         .where(F.col("point_of_care").isNotNull())
         .select("point_of_care", F.explode("csns").alias("csn"))

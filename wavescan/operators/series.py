@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavescan import schema as S
@@ -20,11 +20,14 @@ from wavescan.operators.labels import normalize_labels, selected
 from wavescan.operators.signal import decode_in_groups
 from wavescan.operators.summary import ScanTables
 
-_ORDER = [
-    F.col("neuron_time").asc_nulls_first(),
-    F.col("measurement_time").asc_nulls_first(),
-    F.col("data").asc_nulls_first(),
-]
+
+
+def _message_order() -> list[Column]:
+    return [
+        F.col("neuron_time").asc_nulls_first(),
+        F.col("measurement_time").asc_nulls_first(),
+        F.col("data").asc_nulls_first(),
+    ]
 
 
 def select_signal(
@@ -37,7 +40,7 @@ def select_signal(
 def _explode_series(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
     """Number the samples of each series `key` from 0 and give each its time."""
     n = F.coalesce(F.size("samples"), F.lit(0))
-    prior = Window.partitionBy(*key).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    prior = Window.partitionBy(*key).orderBy(*_message_order()).rowsBetween(Window.unboundedPreceding, -1)
     ordered = decoded.select(
         *key,
         "neuron_time",

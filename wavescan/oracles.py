@@ -1,12 +1,20 @@
 """DuckDB statements that state what some jobs return, for checking the Spark jobs.
 
-Each statement reads the folder's tables registered as views under their names
-(wave_messages, wave_manifest, scan_results_first, scan_results_second, export_paths,
-cohort_csns). The statements live beside the operators they check.
+Each statement is a .sql file beside the operators it checks, named after the job, and
+reads the folder's tables registered as views under their names (wave_messages,
+wave_manifest, scan_results_first, scan_results_second, export_paths, cohort_csns).
+Jobs whose result includes free text, or floating-point aggregates whose last bits
+depend on summation order, have no statement here; their tests compare within a
+tolerance or on hand-computed inputs.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
+SQL_DIR = Path(__file__).resolve().parent / "operators"
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Job name -> DuckDB SQL."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

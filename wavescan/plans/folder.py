@@ -54,7 +54,7 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
 # Decoding and per-message views ------------------------------------------------------
 
 
-def decoded_samples(spark: SparkSession, folder: str) -> DataFrame:
+def sample_decoding(spark: SparkSession, folder: str) -> DataFrame:
     return signal.sample_decoding(_messages(spark, folder))
 
 
