@@ -42,3 +42,18 @@ def replace(rows, index, **changes):
         row[S.MESSAGE_COLUMNS.index(name)] = value
     out[index] = tuple(row)
     return out
+
+
+def normalized(value):
+    """Row values made comparable: floats rounded to 9 decimals, NaN as text, lists as tuples."""
+    import math
+
+    if isinstance(value, float):
+        return "NaN" if math.isnan(value) else round(value, 9)
+    if isinstance(value, (list, tuple)):
+        return tuple(normalized(v) for v in value)
+    return value
+
+
+def sorted_rows(df):
+    return sorted((normalized(tuple(r)) for r in df.collect()), key=repr)

@@ -30,6 +30,8 @@ DECIMAL_TOKEN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?[nN
 # payload can, and the payload needs no normalising pass first.
 BAD_INTEGER_LIST = rf"(?:^|,)(?!{WHITE_SPACE}*(?:{INTEGER_TOKEN}){WHITE_SPACE}*(?:,|$))"
 BAD_DECIMAL_LIST = rf"(?:^|,)(?!{WHITE_SPACE}*(?:{DECIMAL_TOKEN}){WHITE_SPACE}*(?:,|$))"
+# Integers of at most 18 digits always fit in 64 bits.
+BAD_SHORT_INTEGER_LIST = rf"(?:^|,)(?!{WHITE_SPACE}*(?:[+-]?[0-9]{{1,18}}){WHITE_SPACE}*(?:,|$))"
 
 # Declared type names are accepted exactly as 'int' (decoded as int64) and 'float'
 # (float64), or as one of these names in any letter case.
@@ -64,15 +66,20 @@ def bad_as_decimal(data: Column) -> Column:
 
 
 def bad_as_integer(data: Column, type_name: str) -> Column:
-    """True when some token is not a plain integer inside the range of `type_name`."""
+    """True when some token is not a plain integer inside the range of `type_name`.
+
+    One regex pass decides the common case: tokens of up to 18 digits are checked by the
+    pattern alone when the type is int64. Only payloads the pattern flags, or that hold a
+    token of a narrower type, are split and range-checked token by token.
+    """
     lo, hi = INTEGER_RANGES[type_name]
-    syntax_bad = data.rlike(BAD_INTEGER_LIST)
     as_long = F.transform(F.split(normalized(data), ","), lambda t: t.try_cast("bigint"))
+    out_of_range = F.exists(as_long, lambda v: v.isNull() | (v < F.lit(lo)) | (v > F.lit(hi)))
     if type_name == "int64":
-        # Only tokens of 19 or more digits can overflow a long.
-        out_of_range = data.rlike(r"[0-9]{19}") & F.exists(as_long, lambda v: v.isNull())
-    else:
-        out_of_range = F.exists(as_long, lambda v: v.isNull() | (v < F.lit(lo)) | (v > F.lit(hi)))
+        quick_bad = data.rlike(BAD_SHORT_INTEGER_LIST)
+        exact_bad = data.rlike(BAD_INTEGER_LIST) | out_of_range
+        return F.coalesce(F.when(quick_bad, exact_bad).otherwise(F.lit(False)), F.lit(False))
+    syntax_bad = data.rlike(BAD_INTEGER_LIST)
     return F.coalesce(F.when(syntax_bad, F.lit(True)).otherwise(out_of_range), F.lit(False))
 
 

@@ -42,30 +42,27 @@ CHANNEL_KEY = ["file", "wave_label", "channel_id"]
 LABEL_KEY = ["file", "wave_label"]
 
 
-def message_facts(messages: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
-    """Per-message reduction: everything later stages need, without the payload.
-
-    Columns: file, _sel, wave_label, channel_id, neuron_time, measurement_time,
-    data_type, message_mean, span_us, bad_double, bad_declared and the raw attribute
-    columns. Label, channel and everything derived from the payload are null for rows of
-    labels that are not summarised.
-    """
+def _when_selected(labels: Sequence[str] | None):
     sel = F.col("_sel")
 
     def when_sel(c: Column) -> Column:
         return F.when(sel, c)
 
-    data = F.col("data")
-    staged = (
-        spread(messages)
-        .withColumn("_sel", selected(F.col("wave_label"), labels))
-        .withColumn("_own", when_sel(decode.accepted_type(F.col("data_type"))))
-        .withColumn("_vals", when_sel(decode.parsed_values(data)))
-        .withColumn("_bad_declared", when_sel(decode.bad_declared(data, F.col("_own"))))
-    )
-    fallback = F.when(sel & data.isNotNull(), decode.array_mean(decode.parsed_values(decode.normalized(data))))
-    bad_double = decode.bad_double(data, F.col("_own"), F.col("_bad_declared"))
-    return staged.select(
+    return sel, when_sel
+
+
+def message_facts(messages: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+    """Per-message reduction: everything later stages need, without the payload.
+
+    Columns: file, _sel, wave_label, channel_id, neuron_time, measurement_time,
+    data_type, type_missing, message_mean, span_us, bad_double, bad_declared and the raw
+    attribute columns. Label, channel and everything derived from the payload are null
+    for rows of labels that are not summarised.
+    """
+    sel, when_sel = _when_selected(labels)
+    staged = spread(messages).withColumn("_sel", selected(F.col("wave_label"), labels))
+    decoded = _decoded(staged, when_sel)
+    return decoded.select(
         "file",
         "_sel",
         when_sel(F.col("wave_label")).alias("wave_label"),
@@ -74,14 +71,33 @@ def message_facts(messages: DataFrame, labels: Sequence[str] | None = None) -> D
         "measurement_time",
         when_sel(F.col("data_type")).alias("data_type"),
         F.when(sel, F.col("data_type").isNull()).alias("type_missing"),
-        F.coalesce(decode.array_mean(F.col("_vals")), fallback).alias("message_mean"),
+        "message_mean",
         when_sel(micros_between(F.col("neuron_time"), F.col("measurement_time"))).alias("span_us"),
-        when_sel(bad_double).alias("bad_double"),
-        F.col("_bad_declared").alias("bad_declared"),
+        "bad_double",
+        "bad_declared",
         *[when_sel(F.col(src)).alias(src) for src, _ in ATTRIBUTES],
     )
 
 
+def _decoded(staged: DataFrame, when_sel) -> DataFrame:
+    """Add message_mean, bad_double and bad_declared to rows carrying _sel and data."""
+    sel = F.col("_sel")
+    data = F.col("data")
+    staged = (
+        staged.withColumn("_own", when_sel(decode.accepted_type(F.col("data_type"))))
+        .withColumn("_vals", when_sel(decode.parsed_values(data)))
+        .withColumn("_bad_declared", when_sel(decode.bad_declared(data, F.col("_own"))))
+    )
+    fallback = F.when(sel & data.isNotNull(), decode.array_mean(decode.parsed_values(decode.normalized(data))))
+    bad_double = decode.bad_double(data, F.col("_own"), F.col("_bad_declared"))
+    return (
+        staged.withColumn("message_mean", F.coalesce(decode.array_mean(F.col("_vals")), fallback))
+        .withColumn("bad_double", when_sel(bad_double))
+        .withColumn("bad_declared", F.col("_bad_declared"))
+        .drop("_own", "_vals", "_bad_declared")
+    )
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the cluster has cores.
 
@@ -97,34 +113,161 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def channel_aggregates(facts: DataFrame, median_accuracy: int | None = None) -> DataFrame:
-    """Aggregate message facts to one row per (file, _sel, wave_label, channel_id).
+CHANNEL_GROUP = ["file", "_sel", "wave_label", "channel_id"]
+
 
-    The median of message means is exact by default; the exact aggregate keeps every
-    distinct mean of a channel in one task. With `median_accuracy` it is an approximate
-    percentile (a bounded sketch, rank error at most 1/median_accuracy of the channel's
-    messages) for very long channels.
+def value_counts(messages: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+    """Decoding pass: one row per (channel, distinct message mean) of summarised labels with
+    its number of messages (_c) and whether any of them fails to decode.
+
+    Only the key columns, the type and the payload are read. Repeated messages and
+    repeated means collapse here, on the map side, before the shuffle.
     """
-    mean = F.col("message_mean")
+    _, when_sel = _when_selected(labels)
+    picked = messages.where(selected(F.col("wave_label"), labels)).select(
+        "file", "wave_label", "channel_id", "data_type", "data"
+    )
+    staged = spread(picked).withColumn("_sel", F.lit(True))
+    decoded = _decoded(staged, when_sel)
+    return decoded.groupBy(*CHANNEL_GROUP, "message_mean").agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.bool_or("bad_double").alias("bad_double"),
+        F.bool_or("bad_declared").alias("bad_declared"),
+    )
+
+
+def value_statistics(values: DataFrame) -> DataFrame:
+    """Per channel, from its distinct means and their counts: mean, exact median, min and
+    max of message means, and whether a message fails to decode.
+
+    A running count over the channel's distinct non-null means, in value order, finds the
+    middle value (or the two middle values, averaged). The sort holds distinct means, not
+    messages: repeated messages and repeated means are already collapsed, and the window
+    spills to disk if a channel has very many.
+    """
+    g = CHANNEL_GROUP
+    mean, c = F.col("message_mean"), F.col("_c")
+    counted = F.when(mean.isNotNull(), c).otherwise(F.lit(0))
+    ordered = Window.partitionBy(*g).orderBy(mean.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*g)
+    ranked = values.select(
+        *g,
+        "message_mean",
+        "_c",
+        "bad_double",
+        "bad_declared",
+        F.sum(counted).over(ordered).alias("_through"),
+        F.sum(counted).over(whole).alias("_k"),
+    )
+    r_lo = F.floor((F.col("_k") + 1) / 2)
+    r_hi = F.floor(F.col("_k") / 2) + 1
+    present = mean.isNotNull()
+    stats = ranked.groupBy(*g).agg(
+        (F.sum(F.when(present, mean * c)) / F.sum(F.when(present, c))).alias("channel_mean"),
+        F.min(F.when(present & (F.col("_through") >= r_lo), mean)).alias("_v_lo"),
+        F.min(F.when(present & (F.col("_through") >= r_hi), mean)).alias("_v_hi"),
+        F.min(mean).alias("channel_min"),
+        F.max(mean).alias("channel_max"),
+        F.bool_or("bad_double").alias("bad_double"),
+        F.bool_or("bad_declared").alias("bad_declared"),
+    )
+    return stats.select(
+        *g,
+        "channel_mean",
+        ((F.col("_v_lo") + F.col("_v_hi")) / 2).alias("channel_median"),
+        "channel_min",
+        "channel_max",
+        "bad_double",
+        "bad_declared",
+    )
+
+
+def channel_attributes(messages: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+    """Attribute pass, no decoding: per channel its time bounds, message count, span sum,
+    declared types and attribute sets. Rows of labels that are not summarised fold into one
+    bounds-only group per file. The payload column is never read, and the aggregation is
+    cheap enough to run in the scan's own tasks however few they are."""
+    sel, when_sel = _when_selected(labels)
+    staged = messages.drop("data").withColumn("_sel", selected(F.col("wave_label"), labels))
+    return staged.groupBy(
+        "file",
+        "_sel",
+        when_sel(F.col("wave_label")).alias("wave_label"),
+        when_sel(F.col("channel_id")).alias("channel_id"),
+    ).agg(
+        F.min("neuron_time").alias("start_time"),
+        F.max("measurement_time").alias("end_time"),
+        F.count(F.lit(1)).alias("channel_rows"),
+        F.sum(when_sel(micros_between(F.col("neuron_time"), F.col("measurement_time")))).alias("span_sum"),
+        F.min(when_sel(F.col("data_type"))).alias("type_min"),
+        F.max(when_sel(F.col("data_type"))).alias("type_max"),
+        F.bool_or(F.when(sel, F.col("data_type").isNull())).alias("type_missing"),
+        *[F.collect_set(when_sel(F.col(src))).alias(dst) for src, dst in ATTRIBUTES],
+    )
+
+
+def _merge_channel_parts(*parts: DataFrame) -> DataFrame:
+    """Combine per-channel parts that share the channel key and have disjoint columns.
+
+    The parts are appended and hash-partitioned by file once; the merge by channel and all
+    later file-level stages then need no further exchange.
+    """
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p, allowMissingColumns=True)
+    cols = [c for c in merged.columns if c not in CHANNEL_GROUP]
+    return (
+        merged.repartition("file")
+        .groupBy(*CHANNEL_GROUP)
+        .agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+    )
+
+
+def channel_table(messages: DataFrame, labels: Sequence[str] | None = None, median_accuracy: int | None = None) -> DataFrame:
+    """One row per (file, _sel, wave_label, channel_id), hash-partitioned by file: the input
+    of `tables_from_channels`.
+
+    Two aggregations: a decoding pass at (channel, distinct mean) grain and a decode-free
+    attribute pass at channel grain, each reading only its columns. The value counts give
+    the mean, min, max and exact median; with `median_accuracy` the median is instead an
+    approximate percentile per channel computed from the decoded messages.
+    """
+    wanted = normalize_labels(labels)
+    attrs = channel_attributes(messages, wanted)
     if median_accuracy:
-        median = F.percentile_approx(mean, 0.5, median_accuracy)
+        facts = message_facts(messages.where(selected(F.col("wave_label"), wanted)), wanted)
+        stats = facts.groupBy(*CHANNEL_GROUP).agg(
+            F.avg("message_mean").alias("channel_mean"),
+            F.percentile_approx("message_mean", 0.5, median_accuracy).alias("channel_median"),
+            F.min("message_mean").alias("channel_min"),
+            F.max("message_mean").alias("channel_max"),
+            F.bool_or("bad_double").alias("bad_double"),
+            F.bool_or("bad_declared").alias("bad_declared"),
+        )
     else:
-        median = F.median(mean)
-    return facts.groupBy("file", "_sel", "wave_label", "channel_id").agg(
+        stats = value_statistics(value_counts(messages, wanted))
+    return _merge_channel_parts(attrs, stats)
+
+
+def channel_aggregates(facts: DataFrame) -> DataFrame:
+    """Single-aggregation form of `channel_table` over message facts, for streaming state:
+    Spark's exact median aggregate keeps each channel's distinct means in its state."""
+    mean = F.col("message_mean")
+    return facts.groupBy(*CHANNEL_GROUP).agg(
         F.min("neuron_time").alias("start_time"),
         F.max("measurement_time").alias("end_time"),
         F.count(F.lit(1)).alias("channel_rows"),
-        F.avg(mean).alias("channel_mean"),
-        median.alias("channel_median"),
-        F.min(mean).alias("channel_min"),
-        F.max(mean).alias("channel_max"),
         F.sum("span_us").alias("span_sum"),
         F.min("data_type").alias("type_min"),
         F.max("data_type").alias("type_max"),
         F.bool_or("type_missing").alias("type_missing"),
+        *[F.collect_set(src).alias(dst) for src, dst in ATTRIBUTES],
+        F.avg(mean).alias("channel_mean"),
+        F.min(mean).alias("channel_min"),
+        F.max(mean).alias("channel_max"),
         F.bool_or("bad_double").alias("bad_double"),
         F.bool_or("bad_declared").alias("bad_declared"),
-        *[F.collect_set(src).alias(dst) for src, dst in ATTRIBUTES],
+        F.median(mean).alias("channel_median"),
     )
 
 
@@ -213,7 +356,7 @@ def scan_tables(
     the checkpoint folder, so several outputs derived from it scan the messages once.
     """
     wanted = normalize_labels(labels)
-    channels = channel_aggregates(message_facts(messages, wanted), median_accuracy)
+    channels = channel_table(messages, wanted, median_accuracy)
     return tables_from_channels(channels, wanted, lo, hi, expected_rows, checkpoint)
 
 
@@ -224,10 +367,15 @@ def tables_from_channels(
     hi: float = S.DEFAULT_HI,
     expected_rows: DataFrame | None = None,
     checkpoint: bool = False,
+    by_file: bool = True,
 ) -> ScanTables:
-    """The label and file stages of a run, from the output of `channel_aggregates`."""
+    """The label and file stages of a run, from one row per channel (`channel_table`).
+
+    `by_file` says the channel rows are already hash-partitioned by file, as
+    `channel_table` returns them; otherwise they are repartitioned first.
+    """
     wanted = normalize_labels(labels)
-    ch = channels.repartition("file")
+    ch = channels if by_file else channels.repartition("file")
 
     sel = F.col("_sel")
     by_label = Window.partitionBy("file", "_sel", "wave_label")

@@ -77,7 +77,7 @@ def streaming_scan(
         touched = spark.read.parquet(written).select("file").distinct()
         history = spark.read.parquet(f"{out_dir}/channels")
         current = _latest(history.join(touched, "file", "left_semi"), CHANNEL_KEY)
-        tables = tables_from_channels(current, wanted, lo, hi, checkpoint=True)
+        tables = tables_from_channels(current, wanted, lo, hi, checkpoint=True, by_file=False)
         file_summary(tables).write.mode("overwrite").parquet(f"{out_dir}/summary/batch_id={batch_id}")
         rejects(tables).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
 
