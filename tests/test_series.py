@@ -27,3 +27,32 @@ def test_null_payload_adds_nothing(spark):
     rows = replace(golden_rows(), 2, data=None)
     out = series.sample_series(messages_df(spark, rows)).orderBy("sample_index").collect()
     assert [r.value for r in out] == [20, 40, 30, 30, 1, 5]
+
+
+def test_series_matches_brute_force_across_chunks_and_copies(spark):
+    import random
+    from datetime import timedelta
+
+    from helpers import BASE, message
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(120):
+        start = None if i % 37 == 0 else BASE + timedelta(minutes=rng.randint(0, 300), seconds=rng.randint(0, 59))
+        end = None if start is None else start + timedelta(seconds=rng.randint(-2, 5))
+        data = None if i % 29 == 0 else ",".join(str(rng.randint(0, 40)) for _ in range(rng.randint(1, 5)))
+        row = message("P", "51920", "2", 0, 0, "int", data)
+        rows.append(row[:10] + (start, end) + row[12:])
+    rows += [rows[5]] * 7 + [rows[6]] * 3  # made-up re-sent copies
+
+    def order_key(r):
+        return (r[10] is not None, r[10] or BASE, r[11] is not None, r[11] or BASE, r[13] is not None, r[13] or "")
+
+    expected = []
+    for r in sorted(rows, key=order_key):
+        if r[13] is None:
+            continue
+        expected += [float(x) for x in r[13].split(",")]
+    got = series.sample_series(messages_df(spark, rows)).orderBy("sample_index").collect()
+    assert [r.sample_index for r in got] == list(range(len(expected)))
+    assert [r.value for r in got] == expected

@@ -2,9 +2,9 @@
 
 Messages of a signal are ordered by (neuron_time, measurement_time, data), nulls first,
 and their samples concatenated in payload order. The position of a message's first
-sample is a running sum of sample counts over the preceding messages (a window over
-message rows, never over samples), and only then are payloads exploded to samples, so
-the sort never carries one row per sample.
+sample is a prefix sum of sample counts over the preceding messages, computed on message
+rows in bounded chunks (see `_explode_series`); only then are payloads exploded to
+samples, so no sort ever carries one row per sample or a whole series.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavescan import schema as S
-from wavescan.functions.timing import spread_time
+from wavescan.functions.timing import micros_between, spread_time
 from wavescan.operators.labels import normalize_labels, selected
 from wavescan.operators.signal import decode_in_groups
 from wavescan.operators.summary import ScanTables
@@ -37,23 +37,61 @@ def select_signal(
     return messages.where((F.col("wave_id") == F.lit(wave_id)) & (F.col("channel_id") == F.lit(channel_id)))
 
 
+# Messages are numbered in chunks of this much neuron_time; a window never spans more
+# than one series' messages of one chunk.
+CHUNK_US = 3_600_000_000
+# Copies of one message are expanded in blocks of at most this many.
+_COPY_BLOCK = 4096
+_EPOCH = "1970-01-01 00:00:00"
+
+
 def _explode_series(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Number the samples of each series `key` from 0 and give each its time."""
-    n = F.coalesce(F.size("samples"), F.lit(0))
-    prior = Window.partitionBy(*key).orderBy(*_message_order()).rowsBetween(Window.unboundedPreceding, -1)
-    ordered = decoded.select(
-        *key,
-        "neuron_time",
-        "measurement_time",
-        "samples",
-        F.coalesce(F.sum(n).over(prior), F.lit(0)).alias("_offset"),
+    """Number the samples of each series `key` from 0 in message order and time them.
+
+    Identical messages (same times and payload) are collapsed with a count first; they are
+    adjacent in the order and carry the same samples. Each series is cut into chunks of
+    CHUNK_US of neuron_time (null times form the first chunk): a small table of per-chunk
+    sample totals gives every chunk's offset, and a running sum inside each chunk gives
+    every message's offset within it. No task ever sorts a whole series.
+    """
+    key = list(key)
+    msg = ["neuron_time", "measurement_time", "data"]
+    distinct = decoded.groupBy(*key, *msg).agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("samples", ignorenulls=True).alias("samples")
+    )
+    start = micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col("neuron_time"))
+    n = F.coalesce(F.size("samples"), F.lit(0)).cast("bigint")
+    distinct = distinct.withColumn(
+        "_chunk", F.coalesce(F.floor(start / F.lit(CHUNK_US)), F.lit(-(2**63)).cast("bigint"))
+    ).withColumn("_n", n)
+    weight = F.col("_copies") * F.col("_n")
+    chunk_totals = distinct.groupBy(*key, "_chunk").agg(F.sum(weight).alias("_w"))
+    before_chunk = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_offsets = chunk_totals.select(
+        *key, "_chunk", F.coalesce(F.sum("_w").over(before_chunk), F.lit(0)).alias("_chunk_offset")
+    )
+    before_message = (
+        Window.partitionBy(*key, "_chunk").orderBy(*_message_order()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    placed = distinct.withColumn("_local", F.coalesce(F.sum(weight).over(before_message), F.lit(0))).join(
+        chunk_offsets, [*key, "_chunk"]
+    )
+    blocks = F.sequence(F.lit(0), F.ceil(F.col("_copies") / F.lit(_COPY_BLOCK)).cast("bigint") - 1)
+    copies = placed.where(F.col("_n") > 0).select("*", F.explode(blocks).alias("_block")).select(
+        "*",
+        F.explode(
+            F.sequence(
+                F.col("_block") * _COPY_BLOCK,
+                F.least(F.col("_copies"), (F.col("_block") + 1) * _COPY_BLOCK) - 1,
+            )
+        ).alias("_copy"),
     )
-    exploded = ordered.select(
+    exploded = copies.select(
         *key,
         "neuron_time",
         "measurement_time",
-        "_offset",
-        F.size("samples").alias("n"),
+        (F.col("_chunk_offset") + F.col("_local") + F.col("_copy") * F.col("_n")).alias("_offset"),
+        F.col("_n").alias("n"),
         F.posexplode("samples").alias("pos", "value"),
     )
     return exploded.select(
