@@ -56,6 +56,12 @@ def select_files(
     return paths.groupBy("path").agg(F.min("file_date").alias("file_date"))
 
 
+def trial_files(selected_paths: DataFrame, n: int = 5) -> DataFrame:
+    """The first `n` selected files by path: a small, repeatable batch for a trial run
+    before a full scan (the limit is the purpose of this selection)."""
+    return selected_paths.orderBy("path").limit(n)
+
+
 def build_manifest(messages: DataFrame) -> DataFrame:
     """Rebuild the catalogue from the messages: label, row count and file per (file, label)
     with a non-null label, repeated rows counted each time."""

@@ -200,3 +200,21 @@ def approx_encounter_counts(summary: DataFrame, rsd: float = 0.01) -> DataFrame:
     return approx.join(exact, "point_of_care", "left").select(
         "point_of_care", F.coalesce("_exact", "_approx").cast("bigint").alias("approx_encounters")
     )
+
+
+def encounter_daily_qualified_time(qualifying: DataFrame) -> DataFrame:
+    """Per encounter and calendar day of message start: qualified time, messages and files.
+
+    `qualifying` holds the messages of qualifying channels (with csn, file, neuron_time and
+    span_us). Messages without an encounter or a start time are left out. Aggregated per
+    (csn, day) with partial aggregation, so an encounter holding a large share of all
+    messages is summed on the map side.
+    """
+    keyed = qualifying.where(F.col("csn").isNotNull() & F.col("neuron_time").isNotNull()).select(
+        "csn", F.col("neuron_time").cast("date").alias("day"), "file", "span_us"
+    )
+    return keyed.groupBy("csn", "day").agg(
+        F.coalesce(F.sum("span_us"), F.lit(0)).cast("bigint").alias("qualified_us"),
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("file").alias("files"),
+    )

@@ -83,14 +83,20 @@ def message_means(messages: DataFrame, tables: ScanTables, labels: Sequence[str]
     return ok.select(*MESSAGE_KEY, mean.alias("message_mean"))
 
 
+def qualifying_rows(messages: DataFrame, tables: ScanTables, labels: Sequence[str] | None = None) -> DataFrame:
+    """Message rows (all columns, repeats kept) of qualifying channels with a non-null id in
+    accepted files."""
+    ok = accepted_messages(messages, tables, labels).where(F.col("channel_id").isNotNull())
+    qualifying = tables.channels.where(F.col("qualifies")).select("file", "wave_label", "channel_id")
+    return ok.join(qualifying, ["file", "wave_label", "channel_id"], "left_semi")
+
+
 def qualifying_messages(
     messages: DataFrame, tables: ScanTables, labels: Sequence[str] | None = None
 ) -> DataFrame:
     """Every message (repeats kept) of a qualifying channel with a non-null id, whatever its
     own mean, with its mean and span."""
-    ok = accepted_messages(messages, tables, labels).where(F.col("channel_id").isNotNull())
-    qualifying = tables.channels.where(F.col("qualifies")).select("file", "wave_label", "channel_id")
-    picked = ok.join(qualifying, ["file", "wave_label", "channel_id"], "left_semi")
+    picked = qualifying_rows(messages, tables, labels)
     mean = decode.payload_mean(F.col("data"))
     return picked.select(
         *MESSAGE_KEY,

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavescan.functions.timing import micros_between
 from wavescan.operators import manifest as man
 from wavescan.operators import quality, reports, series, signal, summary, tables
 from wavescan.operators.labels import label_selection as label_selection_op
@@ -132,6 +133,14 @@ def location_qualified_time(spark: SparkSession, folder: str) -> DataFrame:
     return reports.location_qualified_time(_summary(spark, folder))
 
 
+def encounter_daily_qualified_time(spark: SparkSession, folder: str) -> DataFrame:
+    m = _messages(spark, folder)
+    rows = signal.qualifying_rows(m, summary.scan_tables(m)).withColumn(
+        "span_us", micros_between(F.col("neuron_time"), F.col("measurement_time"))
+    )
+    return reports.encounter_daily_qualified_time(rows)
+
+
 def label_qualification_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.label_qualification_rates(_summary(spark, folder))
 
@@ -163,6 +172,10 @@ def manifest_file_selection(spark: SparkSession, folder: str) -> DataFrame:
     return man.select_files(_manifest(spark, folder))
 
 
+def manifest_trial_selection(spark: SparkSession, folder: str) -> DataFrame:
+    return man.trial_files(man.select_files(_manifest(spark, folder)))
+
+
 def message_scan(spark: SparkSession, folder: str) -> DataFrame:
     paths = man.select_files(_manifest(spark, folder)).select(F.col("path").alias("file"))
     return _messages(spark, folder).join(paths, "file", "left_semi")
