@@ -1,4 +1,5 @@
-"""Each job with a DuckDB statement returns the same rows as that statement at sf0.01."""
+"""Each job with a DuckDB statement returns the same rows as that statement, on the sf0.01
+sample and on the small sample with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -29,19 +30,20 @@ def rows_of(records):
     return sorted((tuple(normalize(v) for v in r) for r in records), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+def connect(path):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_statement(spark, duck, data_dir, name):
-    expected_rel = duck.sql(oracle_queries()[name])
+def test_job_matches_statement(spark, data_dir, name, sample):
+    path = data_dir / sample
+    expected_rel = connect(path).sql(oracle_queries()[name])
     expected = rows_of(expected_rel.fetchall())
-    got_df = getattr(folder, name)(spark, str(data_dir / "sf0.01"))
+    got_df = getattr(folder, name)(spark, str(path))
     assert got_df.columns == expected_rel.columns
     got = rows_of(got_df.collect())
     assert len(got) == len(expected)
