@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wavescan import schema as S
 from wavescan.functions.timing import micros_between, spread_time
+from wavescan.operators.joins import small_side
 from wavescan.operators.labels import normalize_labels, selected
 from wavescan.operators.signal import decode_in_groups
 from wavescan.operators.summary import ScanTables
@@ -134,7 +135,7 @@ def qualified_channel_series(
     """Timed samples of every qualifying channel with a non-null id in an accepted file,
     numbered from 0 within the channel; decoded with the (file, label) group's type."""
     key = ["file", "wave_label", "channel_id"]
-    qualifying = tables.channels.where(F.col("qualifies") & F.col("channel_id").isNotNull()).select(*key)
+    qualifying = small_side(tables.channels.where(F.col("qualifies") & F.col("channel_id").isNotNull()).select(*key))
     picked = messages.where(selected(F.col("wave_label"), normalize_labels(labels)))
     decoded = decode_in_groups(picked, ["file", "wave_label"])
     chosen = decoded.join(qualifying, key, "left_semi")
@@ -153,7 +154,7 @@ def encounter_series(
     Only the picked files' signal rows are decoded; encounters sharing a file each get the
     whole series.
     """
-    files = picked_files.select("file").distinct()
+    files = small_side(picked_files.select("file").distinct())
     signal = select_signal(messages, wave_id, channel_id).join(files, "file", "left_semi")
     decoded = decode_in_groups(signal, ["file"])
     series = _explode_series(_drop_failed_groups(decoded, ["file"]), ["file"])

@@ -1,9 +1,9 @@
 """Message-level views: decoded samples, message means and spans, qualifying messages.
 
 The decode type of a message depends on its whole group (file and label), so message-level
-outputs join the messages with a small per-group type table. That table has one row per
-group; the planner broadcasts it when it is small at run time and otherwise uses a
-shuffle join, where adaptive execution splits a hot group.
+outputs join the messages with a per-group type table of one row per group. That table,
+and the tables of rejected files and qualifying channels, are broadcast when a count
+proves them small (see `joins.small_side`), and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wavescan.functions import decode
 from wavescan.functions.timing import micros_between
+from wavescan.operators.joins import small_side
 from wavescan.operators.labels import normalize_labels, selected
 from wavescan.operators.summary import ScanTables
 
@@ -42,7 +43,7 @@ def decode_in_groups(messages: DataFrame, group: Sequence[str]) -> DataFrame:
     the payload is null, bad, or the group's type is not accepted. A group whose type is
     not accepted is not decoded, so its messages are not bad.
     """
-    types = group_decode_types(messages, group)
+    types = small_side(group_decode_types(messages, group))
     data = F.col("data")
     joined = messages.join(types, list(group), "left")
     bad = F.when(F.col("type_ok"), decode.bad_under(data, F.col("decode_as")))
@@ -71,7 +72,7 @@ def accepted_messages(
     messages: DataFrame, tables: ScanTables, labels: Sequence[str] | None = None
 ) -> DataFrame:
     """Messages of summarised labels in files the run did not reject."""
-    rejected = tables.files.where(F.col("reason").isNotNull()).select("file")
+    rejected = small_side(tables.files.where(F.col("reason").isNotNull()).select("file"))
     picked = messages.where(selected(F.col("wave_label"), normalize_labels(labels)))
     return picked.join(rejected, "file", "left_anti")
 
@@ -87,7 +88,7 @@ def qualifying_rows(messages: DataFrame, tables: ScanTables, labels: Sequence[st
     """Message rows (all columns, repeats kept) of qualifying channels with a non-null id in
     accepted files."""
     ok = accepted_messages(messages, tables, labels).where(F.col("channel_id").isNotNull())
-    qualifying = tables.channels.where(F.col("qualifies")).select("file", "wave_label", "channel_id")
+    qualifying = small_side(tables.channels.where(F.col("qualifies")).select("file", "wave_label", "channel_id"))
     return ok.join(qualifying, ["file", "wave_label", "channel_id"], "left_semi")
 
 

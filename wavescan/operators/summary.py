@@ -2,14 +2,16 @@
 
 Plan, chosen so that message payloads never cross a shuffle:
 
-1. One narrow pass over the messages decodes each payload in place (JVM expressions)
-   and keeps only a mean, a span, two error flags and the attribute values.
-2. One aggregation at channel grain (file, label, channel). Spark aggregates partially
-   on the map side, so a file split over many tasks, or a very large file, only ships
-   one partial row per channel per task.
-3. The small channel table is hash-partitioned by file once. Label-level type checks,
-   file time bounds and reject reasons are windows over that partitioning and the label
-   rows are a second aggregation over it, so no further exchange is planned.
+1. Decoding pass: reads only keys, type and payload, decodes each payload in place (JVM
+   expressions) to a mean and two error flags, and aggregates at (channel, distinct mean)
+   grain. Spark aggregates partially on the map side, so repeated messages and repeated
+   means collapse before the shuffle; the value counts then give each channel's mean,
+   min, max and exact median.
+2. Attribute pass: never reads the payload; aggregates time bounds, counts, span sums,
+   declared types and attribute sets at channel grain, partially on the map side.
+3. Both per-channel parts are appended and hash-partitioned by file once. Label-level type
+   checks, file time bounds and reject reasons are windows over that partitioning, and the
+   label rows are an aggregation over it, so no further exchange is planned.
 
 Rows of labels that are not summarised (and rows with a null label) are folded into a
 single bounds-only group per file: they still set the file's time bounds but are never
@@ -42,7 +44,7 @@ CHANNEL_KEY = ["file", "wave_label", "channel_id"]
 LABEL_KEY = ["file", "wave_label"]
 
 
-def _when_selected(labels: Sequence[str] | None):
+def _when_selected():
     sel = F.col("_sel")
 
     def when_sel(c: Column) -> Column:
@@ -59,7 +61,7 @@ def message_facts(messages: DataFrame, labels: Sequence[str] | None = None) -> D
     attribute columns. Label, channel and everything derived from the payload are null
     for rows of labels that are not summarised.
     """
-    sel, when_sel = _when_selected(labels)
+    sel, when_sel = _when_selected()
     staged = spread(messages).withColumn("_sel", selected(F.col("wave_label"), labels))
     decoded = _decoded(staged, when_sel)
     return decoded.select(
@@ -123,7 +125,7 @@ def value_counts(messages: DataFrame, labels: Sequence[str] | None = None) -> Da
     Only the key columns, the type and the payload are read. Repeated messages and
     repeated means collapse here, on the map side, before the shuffle.
     """
-    _, when_sel = _when_selected(labels)
+    _, when_sel = _when_selected()
     picked = messages.where(selected(F.col("wave_label"), labels)).select(
         "file", "wave_label", "channel_id", "data_type", "data"
     )
@@ -187,7 +189,7 @@ def channel_attributes(messages: DataFrame, labels: Sequence[str] | None = None)
     declared types and attribute sets. Rows of labels that are not summarised fold into one
     bounds-only group per file. The payload column is never read, and the aggregation is
     cheap enough to run in the scan's own tasks however few they are."""
-    sel, when_sel = _when_selected(labels)
+    sel, when_sel = _when_selected()
     staged = messages.drop("data").withColumn("_sel", selected(F.col("wave_label"), labels))
     return staged.groupBy(
         "file",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wavescan.functions.timing import micros_between
 from wavescan.operators import manifest as man
 from wavescan.operators import quality, reports, series, signal, summary, tables
+from wavescan.operators.joins import small_side
 from wavescan.operators.labels import label_selection as label_selection_op
 from wavescan.operators.paths import resolve_paths
 from wavescan.plans import merge, resumable, scan
@@ -177,7 +178,7 @@ def manifest_trial_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_scan(spark: SparkSession, folder: str) -> DataFrame:
-    paths = man.select_files(_manifest(spark, folder)).select(F.col("path").alias("file"))
+    paths = small_side(man.select_files(_manifest(spark, folder)).select(F.col("path").alias("file")))
     return _messages(spark, folder).join(paths, "file", "left_semi")
 
 

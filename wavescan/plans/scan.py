@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavescan import schema as S
+from wavescan.operators.joins import small_side
 from wavescan.operators.manifest import select_files
 from wavescan.operators.summary import file_summary, rejects, scan_tables
 from wavescan.plans.storage import ensure_checkpoint_dir
@@ -86,7 +87,7 @@ def scan_messages(
     are rejected as missing_file.
     """
     ensure_checkpoint_dir(messages.sparkSession)
-    paths = selected_paths.select("path").distinct()
+    paths = small_side(selected_paths.select("path").distinct())
     picked = messages.join(paths.select(F.col("path").alias("file")), "file", "left_semi")
     tables = scan_tables(picked, labels, lo, hi, expected_rows, checkpoint=True)
     return file_summary(tables), rejects(tables, paths)
