@@ -65,39 +65,42 @@ def bad_as_decimal(data: Column) -> Column:
     return F.coalesce(data.rlike(BAD_DECIMAL_LIST), F.lit(False))
 
 
-def bad_as_integer(data: Column, type_name: str) -> Column:
-    """True when some token is not a plain integer inside the range of `type_name`.
+def _bound(type_name: Column, index: int) -> Column:
+    expr = None
+    for name, bounds in INTEGER_RANGES.items():
+        value = F.lit(bounds[index]).cast("bigint")
+        expr = F.when(type_name == F.lit(name), value) if expr is None else expr.when(type_name == F.lit(name), value)
+    return expr
 
-    One regex pass decides the common case: tokens of up to 18 digits are checked by the
-    pattern alone when the type is int64. Only payloads the pattern flags, or that hold a
-    token of a narrower type, are split and range-checked token by token.
+
+def bad_as_integer(data: Column, type_name: Column) -> Column:
+    """True when some token is not a plain integer inside the range of the integer type
+    named by `type_name` (int8, int16, int32 or int64).
+
+    For int64 one regex pass decides the common case: tokens of up to 18 digits always
+    fit. Only payloads that pattern flags, or of a narrower type, are split and checked
+    token by token against the type's bounds.
     """
-    lo, hi = INTEGER_RANGES[type_name]
+    lo, hi = _bound(type_name, 0), _bound(type_name, 1)
     as_long = F.transform(F.split(normalized(data), ","), lambda t: t.try_cast("bigint"))
-    out_of_range = F.exists(as_long, lambda v: v.isNull() | (v < F.lit(lo)) | (v > F.lit(hi)))
-    if type_name == "int64":
-        quick_bad = data.rlike(BAD_SHORT_INTEGER_LIST)
-        exact_bad = data.rlike(BAD_INTEGER_LIST) | out_of_range
-        return F.coalesce(F.when(quick_bad, exact_bad).otherwise(F.lit(False)), F.lit(False))
-    syntax_bad = data.rlike(BAD_INTEGER_LIST)
-    return F.coalesce(F.when(syntax_bad, F.lit(True)).otherwise(out_of_range), F.lit(False))
+    exact = data.rlike(BAD_INTEGER_LIST) | F.exists(as_long, lambda v: v.isNull() | (v < lo) | (v > hi))
+    needed = (type_name != F.lit("int64")) | data.rlike(BAD_SHORT_INTEGER_LIST)
+    return F.coalesce(F.when(needed, exact).otherwise(F.lit(False)), F.lit(False))
 
 
 def bad_under(data: Column, decode_as: Column) -> Column:
-    """Whether a payload fails under a decode type given as a column of type names."""
-    expr = F.when(decode_as.isin(FLOAT_TYPES), bad_as_decimal(data))
-    for name in INTEGER_RANGES:
-        expr = expr.when(decode_as == F.lit(name), bad_as_integer(data, name))
+    """Whether a payload fails under a decode type given as a column of type names; false
+    for a null payload or a type that is not accepted."""
+    expr = F.when(decode_as.isin(FLOAT_TYPES), bad_as_decimal(data)).when(
+        decode_as.isin(list(INTEGER_RANGES)), bad_as_integer(data, decode_as)
+    )
     return F.coalesce(expr, F.lit(False))
 
 
 def bad_declared(data: Column, own_type: Column) -> Column:
     """Whether a payload fails under its own declared type, given as the canonical name
     from `accepted_type` (false when that type is not accepted)."""
-    expr = F.when(own_type.isin(FLOAT_TYPES), bad_as_decimal(data))
-    for name in INTEGER_RANGES:
-        expr = expr.when(own_type == F.lit(name), bad_as_integer(data, name))
-    return F.coalesce(expr, F.lit(False))
+    return bad_under(data, own_type)
 
 
 def bad_double(data: Column, own_type: Column, declared_bad: Column) -> Column:
