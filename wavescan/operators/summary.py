@@ -85,19 +85,21 @@ def _decoded(staged: DataFrame, when_sel) -> DataFrame:
     """Add message_mean, bad_double and bad_declared to rows carrying _sel and data."""
     sel = F.col("_sel")
     data = F.col("data")
-    staged = (
-        staged.withColumn("_own", when_sel(decode.accepted_type(F.col("data_type"))))
-        .withColumn("_vals", when_sel(decode.parsed_values(data)))
-        .withColumn("_bad_declared", when_sel(decode.bad_declared(data, F.col("_own"))))
-    )
+    staged = staged.withColumns(
+        {
+            "_own": when_sel(decode.accepted_type(F.col("data_type"))),
+            "_vals": when_sel(decode.parsed_values(data)),
+        }
+    ).withColumn("_bad_declared", when_sel(decode.bad_declared(data, F.col("_own"))))
     fallback = F.when(sel & data.isNotNull(), decode.array_mean(decode.parsed_values(decode.normalized(data))))
     bad_double = decode.bad_double(data, F.col("_own"), F.col("_bad_declared"))
-    return (
-        staged.withColumn("message_mean", F.coalesce(decode.array_mean(F.col("_vals")), fallback))
-        .withColumn("bad_double", when_sel(bad_double))
-        .withColumn("bad_declared", F.col("_bad_declared"))
-        .drop("_own", "_vals", "_bad_declared")
-    )
+    return staged.withColumns(
+        {
+            "message_mean": F.coalesce(decode.array_mean(F.col("_vals")), fallback),
+            "bad_double": when_sel(bad_double),
+            "bad_declared": F.col("_bad_declared"),
+        }
+    ).drop("_own", "_vals", "_bad_declared")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -388,46 +390,53 @@ def tables_from_channels(
         F.max("type_max").over(by_label),
         F.bool_or("type_missing").over(by_label),
     )
-    ch = ch.withColumn("decode_as", decode_as)
+    ch = ch.withColumns(
+        {
+            "decode_as": decode_as,
+            "_label_bad_double": F.bool_or("bad_double").over(by_label),
+            "_label_bad_declared": F.bool_or("bad_declared").over(by_label),
+            "bad_channel": sel & F.col("channel_id").isNotNull() & ~decode.is_int32_text(F.col("channel_id")),
+        }
+    )
     mixed = F.col("decode_as") == F.lit("double")
-    label_bad_sample = F.col("decode_as").isNotNull() & F.when(
-        mixed, F.bool_or("bad_double").over(by_label)
-    ).otherwise(F.bool_or("bad_declared").over(by_label))
-    ch = ch.withColumn("label_bad_sample", sel & F.coalesce(label_bad_sample, F.lit(False)))
-    ch = ch.withColumn("label_bad_type", sel & F.col("decode_as").isNull())
-    ch = ch.withColumn(
-        "bad_channel", sel & F.col("channel_id").isNotNull() & ~decode.is_int32_text(F.col("channel_id"))
+    label_bad_sample = F.col("decode_as").isNotNull() & F.when(mixed, F.col("_label_bad_double")).otherwise(
+        F.col("_label_bad_declared")
     )
-
-    def labels_where(flag: str) -> Column:
-        return F.array_sort(F.collect_set(F.when(F.col(flag), F.col("wave_label"))).over(by_file))
-
-    ch = (
-        ch.withColumn("file_start", F.min("start_time").over(by_file))
-        .withColumn("file_end", F.max("end_time").over(by_file))
-        .withColumn(
-            "_bad_channel_ids",
-            F.array_sort(F.collect_set(F.when(F.col("bad_channel"), F.col("channel_id"))).over(by_file)),
-        )
-        .withColumn("_bad_sample_labels", labels_where("label_bad_sample"))
-        .withColumn("_bad_type_labels", labels_where("label_bad_type"))
-        .withColumn("_present", F.collect_set(F.when(sel, F.col("wave_label"))).over(by_file))
+    ch = ch.withColumns(
+        {
+            "label_bad_sample": sel & F.coalesce(label_bad_sample, F.lit(False)),
+            "label_bad_type": sel & F.col("decode_as").isNull(),
+        }
     )
+
+    def labels_where(flag: Column) -> Column:
+        return F.array_sort(F.collect_set(F.when(flag, F.col("wave_label"))).over(by_file))
+
+    file_level = {
+        "file_start": F.min("start_time").over(by_file),
+        "file_end": F.max("end_time").over(by_file),
+        "_bad_channel_ids": F.array_sort(F.collect_set(F.when(F.col("bad_channel"), F.col("channel_id"))).over(by_file)),
+        "_bad_sample_labels": labels_where(F.col("label_bad_sample")),
+        "_bad_type_labels": labels_where(F.col("label_bad_type")),
+        "_present": F.collect_set(F.when(sel, F.col("wave_label"))).over(by_file),
+    }
+    if expected_rows is not None:
+        file_level["_file_rows"] = F.sum("channel_rows").over(by_file)
+    ch = ch.withColumns(file_level)
     if wanted:
         missing = F.array_sort(F.array_except(F.array(*[F.lit(w) for w in wanted]), F.col("_present")))
     else:
         missing = F.array().cast("array<string>")
-    ch = ch.withColumn("_missing_labels", missing)
     if expected_rows is not None:
         expected = expected_rows.select(F.col("path").alias("file"), F.col("num_rows").alias("_expected"))
-        ch = ch.withColumn("_file_rows", F.sum("channel_rows").over(by_file)).join(expected, "file", "left")
+        ch = ch.join(expected, "file", "left")
         short = F.coalesce(F.col("_file_rows") != F.col("_expected"), F.lit(False))
         unreadable = F.when(
             short, F.array(F.format_string("%d of %d footer rows read", F.col("_file_rows"), F.col("_expected")))
         ).otherwise(F.array().cast("array<string>"))
     else:
         unreadable = F.array().cast("array<string>")
-    ch = ch.withColumn("_unreadable", unreadable)
+    ch = ch.withColumns({"_missing_labels": missing, "_unreadable": unreadable})
 
     checks = [
         (S.BAD_CHANNEL, "_bad_channel_ids", "channel ids that are not 32-bit integers: "),
@@ -443,7 +452,7 @@ def tables_from_channels(
         "; ",
         *[F.when(F.size(col) > 0, F.concat(F.lit(text), F.array_join(col, ", "))) for _, col, text in checks],
     )
-    ch = ch.withColumn("reason", reason).withColumn("detail", detail)
+    ch = ch.withColumns({"reason": reason, "detail": detail})
     if checkpoint:
         ch = ch.checkpoint()
 
