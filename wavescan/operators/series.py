@@ -161,3 +161,40 @@ def encounter_series(
     return picked_files.select("csn", "file").join(series, "file").select(
         "csn", "file", "sample_index", "value", "sample_time"
     )
+
+
+def channel_gaps(rows: DataFrame, min_gap_us: int = 60_000_000) -> DataFrame:
+    """Stretches longer than `min_gap_us` in which no message of a channel covers the time.
+
+    `rows` are messages (file, wave_label, channel_id, neuron_time, measurement_time).
+    Ordered by (neuron_time, measurement_time), a gap ends at a message's start and begins
+    at the latest end among all earlier messages of the channel. Messages with a missing
+    time are left out and identical time pairs collapse first. The latest earlier end is
+    a running maximum in two levels, per chunk of CHUNK_US and within a chunk, so no
+    window holds a whole channel.
+    """
+    key = ["file", "wave_label", "channel_id"]
+    times = (
+        rows.where(F.col("neuron_time").isNotNull() & F.col("measurement_time").isNotNull())
+        .select(*key, "neuron_time", "measurement_time")
+        .distinct()
+    )
+    start = micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col("neuron_time"))
+    times = times.withColumn("_chunk", F.floor(start / F.lit(CHUNK_US)))
+    chunk_ends = times.groupBy(*key, "_chunk").agg(F.max("measurement_time").alias("_chunk_end"))
+    earlier_chunks = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before_chunk = chunk_ends.select(*key, "_chunk", F.max("_chunk_end").over(earlier_chunks).alias("_before"))
+    earlier = (
+        Window.partitionBy(*key, "_chunk")
+        .orderBy("neuron_time", "measurement_time")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    placed = times.withColumn("_local", F.max("measurement_time").over(earlier)).join(before_chunk, [*key, "_chunk"])
+    prev_end = F.greatest(F.col("_local"), F.col("_before"))
+    gaps = placed.select(
+        *key,
+        prev_end.alias("gap_start"),
+        F.col("neuron_time").alias("gap_end"),
+        micros_between(prev_end, F.col("neuron_time")).alias("gap_us"),
+    )
+    return gaps.where(F.col("gap_us") > F.lit(min_gap_us))

@@ -339,6 +339,11 @@ def qualified_channel_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.qualified_channel_series(m, summary.scan_tables(m))
 
 
+def channel_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    m = _messages(spark, folder)
+    return series.channel_gaps(signal.qualifying_rows(m, summary.scan_tables(m)))
+
+
 def encounter_waveform_series(spark: SparkSession, folder: str) -> DataFrame:
     m = _messages(spark, folder)
     found = summary.file_summary(summary.scan_tables(m))
