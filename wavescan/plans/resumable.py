@@ -1,15 +1,17 @@
 """The flagship scan made restartable.
 
 The selected files are dealt into a fixed number of chunks by a hash of their path, so a
-rerun with the same inputs deals them identically. Each chunk is summarised on its own and
-its summary and rejects are written to a private staging folder, which is then renamed
-into `committed/chunk=K` in one file-system operation. The committed folders are the
-record of completed work: a rerun skips every committed chunk, a stop before the rename
-leaves nothing visible, and each file's rows appear all together or not at all.
-
-With per-file exports a chunk reads only its own files. On a single compacted message
-table each chunk scans the table (column-pruned), so fewer, larger chunks trade restart
-granularity for fewer scans.
+rerun with the same inputs deals them identically.
+
+1. One pass over the messages reduces them to the per-channel table (the decoding and
+   attribute passes of the summary), written partitioned by chunk to a staging folder
+   and renamed into place in one file-system operation. This is the only pass over the
+   messages; a rerun that finds the table skips it.
+2. Each chunk is then finished from its own partition of that small table: its summary
+   and rejects are written to a private staging folder, which is renamed into
+   `committed/chunk=K`. The committed folders are the record of completed work: a rerun
+   skips them, a stop before the rename leaves nothing visible, and each file's rows
+   appear all together or not at all.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavescan import schema as S
-from wavescan.plans.scan import Selection, scan_messages
-from wavescan.plans.storage import Files
+from wavescan.operators.joins import small_side
+from wavescan.operators.summary import channel_table, file_summary, rejects, tables_from_channels
+from wavescan.plans.scan import Selection
+from wavescan.plans.storage import Files, ensure_checkpoint_dir
 
 COMMITTED = "committed"
 STAGING = "_staging"
+CHANNELS = "_channels"
 
 
 def chunk_count(selected: DataFrame, files_per_chunk: int) -> int:
@@ -34,6 +39,15 @@ def chunk_count(selected: DataFrame, files_per_chunk: int) -> int:
     return max(1, math.ceil(selected.count() / max(1, files_per_chunk)))
 
 
+def _chunk_of(path: F.Column, n: int) -> F.Column:
+    return F.pmod(F.xxhash64(path), F.lit(n)).cast("int")
+
+
+def _commit(files: Files, staging: str, target: str) -> None:
+    if not files.rename(staging, target):
+        raise RuntimeError(f"could not commit {target}")
+
+
 def resumable_scan(
     manifest: DataFrame,
     messages: DataFrame,
@@ -47,28 +61,43 @@ def resumable_scan(
 ) -> int:
     """Run (or resume) the scan into `out_dir`; return the number of chunks still to do.
 
-    `max_chunks` limits the chunks processed by this call (a planned stop); the output is
+    `max_chunks` limits the chunks finished by this call (a planned stop); the output is
     complete once the return value is 0.
     """
     spark = manifest.sparkSession
+    ensure_checkpoint_dir(spark)
     files = Files(spark)
     chosen = (selection or Selection()).apply(manifest).select("path")
     n = chunk_count(chosen, files_per_chunk)
-    dealt = chosen.withColumn("_chunk", F.pmod(F.xxhash64("path"), F.lit(n)))
+    dealt = chosen.withColumn("_chunk", _chunk_of(F.col("path"), n))
+
+    channels_dir = f"{out_dir}/{CHANNELS}"
+    if not files.exists(channels_dir):
+        paths = small_side(dealt.select(F.col("path").alias("file")))
+        picked = messages.join(paths, "file", "left_semi")
+        staging = f"{out_dir}/{STAGING}/channels-{uuid.uuid4().hex}"
+        channel_table(picked, labels).withColumn("_chunk", _chunk_of(F.col("file"), n)).write.partitionBy(
+            "_chunk"
+        ).parquet(staging)
+        files.mkdirs(out_dir)
+        _commit(files, staging, channels_dir)
+
+    # The declared layout of the channel table, so a table without rows reads back too.
+    layout = channel_table(messages.limit(0), labels).withColumn("_chunk", F.lit(0)).schema
     done = set(files.children(f"{out_dir}/{COMMITTED}"))
     todo = [k for k in range(n) if f"chunk={k}" not in done]
     processed = 0
     for k in todo:
         if max_chunks is not None and processed >= max_chunks:
             break
-        paths = dealt.where(F.col("_chunk") == F.lit(k)).select("path")
-        summary, rejected = scan_messages(messages, paths, labels, lo, hi)
+        part = spark.read.schema(layout).parquet(channels_dir).where(F.col("_chunk") == F.lit(k)).drop("_chunk")
+        tables = tables_from_channels(part, labels, lo, hi, by_file=False)
+        scanned = dealt.where(F.col("_chunk") == F.lit(k)).select("path")
         staging = f"{out_dir}/{STAGING}/chunk={k}-{uuid.uuid4().hex}"
-        summary.write.mode("overwrite").parquet(f"{staging}/summary")
-        rejected.write.mode("overwrite").parquet(f"{staging}/rejects")
+        file_summary(tables).write.mode("overwrite").parquet(f"{staging}/summary")
+        rejects(tables, scanned).write.mode("overwrite").parquet(f"{staging}/rejects")
         files.mkdirs(f"{out_dir}/{COMMITTED}")
-        if not files.rename(staging, f"{out_dir}/{COMMITTED}/chunk={k}"):
-            raise RuntimeError(f"could not commit chunk {k} of {out_dir}")
+        _commit(files, staging, f"{out_dir}/{COMMITTED}/chunk={k}")
         processed += 1
     return len(todo) - processed
 
