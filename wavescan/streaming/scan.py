@@ -27,6 +27,9 @@ from wavescan.operators.manifest import build_manifest
 from wavescan.operators.summary import channel_aggregates, file_summary, message_facts, rejects, tables_from_channels
 
 CHANNEL_KEY = ["file", "_sel", "wave_label", "channel_id"]
+# Channel history is stored in this many buckets by a hash of the file, so a micro-batch
+# reads back only the buckets of the files it touched.
+HISTORY_BUCKETS = 64
 
 
 def read_message_stream(
@@ -73,9 +76,13 @@ def streaming_scan(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         written = f"{out_dir}/channels/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(written)
-        touched = spark.read.parquet(written).select("file").distinct()
-        history = spark.read.parquet(f"{out_dir}/channels")
+        bucket = F.pmod(F.xxhash64("file"), F.lit(HISTORY_BUCKETS))
+        batch.withColumn("_bucket", bucket).write.mode("overwrite").partitionBy("_bucket").parquet(written)
+        this_batch = spark.read.parquet(written)
+        touched = this_batch.select("file").distinct()
+        # At most HISTORY_BUCKETS values.
+        buckets = [r._bucket for r in this_batch.select("_bucket").distinct().collect()]
+        history = spark.read.parquet(f"{out_dir}/channels").where(F.col("_bucket").isin(buckets)).drop("_bucket")
         current = _latest(history.join(touched, "file", "left_semi"), CHANNEL_KEY)
         tables = tables_from_channels(current, wanted, lo, hi, checkpoint=True, by_file=False)
         file_summary(tables).write.mode("overwrite").parquet(f"{out_dir}/summary/batch_id={batch_id}")
