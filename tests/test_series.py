@@ -56,3 +56,27 @@ def test_series_matches_brute_force_across_chunks_and_copies(spark):
     got = series.sample_series(messages_df(spark, rows)).orderBy("sample_index").collect()
     assert [r.sample_index for r in got] == list(range(len(expected)))
     assert [r.value for r in got] == expected
+
+
+def test_channel_gaps_use_latest_earlier_end(spark):
+    from datetime import timedelta
+
+    from helpers import BASE, message
+
+    def msg(start_s, end_s):
+        row = message("P", "51920", "2", 0, 0, "int", "1")
+        return row[:10] + (BASE + timedelta(seconds=start_s), BASE + timedelta(seconds=end_s)) + row[12:]
+
+    rows = [
+        msg(0, 10),
+        msg(5, 4000),  # a long message covering the next ones, across an hour boundary
+        msg(100, 110),
+        msg(3990, 4000),
+        msg(4100, 4110),  # 100 s after the latest earlier end (4000)
+        msg(4100, 4110),  # a made-up repeat
+        msg(4150, 4160),  # 40 s: below the threshold
+    ]
+    got = series.channel_gaps(messages_df(spark, rows), 60_000_000).collect()
+    assert [(r.gap_start, r.gap_end, r.gap_us) for r in got] == [
+        (BASE + timedelta(seconds=4000), BASE + timedelta(seconds=4100), 100_000_000)
+    ]
