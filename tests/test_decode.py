@@ -20,7 +20,7 @@ def one(spark, expr, data, data_type="int"):
     [
         ("1,2,3", "int64", False),
         (" 1 ,\t2 , 3 ", "int64", False),
-        ("1 , 2", "int64", False),  # non-breaking and em spaces around tokens
+        ("1\u00a0,\u20032", "int64", False),  # non-breaking and em spaces around tokens
         ("+5,-7", "int64", False),
         ("1 2", "int64", True),
         ("1,,2", "int64", True),
