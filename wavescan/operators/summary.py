@@ -210,7 +210,7 @@ def channel_attributes(messages: DataFrame, labels: Sequence[str] | None = None)
     )
 
 
-def _merge_channel_parts(*parts: DataFrame) -> DataFrame:
+def merge_channel_parts(*parts: DataFrame) -> DataFrame:
     """Combine per-channel parts that share the channel key and have disjoint columns.
 
     The parts are appended and hash-partitioned by file once; the merge by channel and all
@@ -250,29 +250,7 @@ def channel_table(messages: DataFrame, labels: Sequence[str] | None = None, medi
         )
     else:
         stats = value_statistics(value_counts(messages, wanted))
-    return _merge_channel_parts(attrs, stats)
-
-
-def channel_aggregates(facts: DataFrame) -> DataFrame:
-    """Single-aggregation form of `channel_table` over message facts, for streaming state:
-    Spark's exact median aggregate keeps each channel's distinct means in its state."""
-    mean = F.col("message_mean")
-    return facts.groupBy(*CHANNEL_GROUP).agg(
-        F.min("neuron_time").alias("start_time"),
-        F.max("measurement_time").alias("end_time"),
-        F.count(F.lit(1)).alias("channel_rows"),
-        F.sum("span_us").alias("span_sum"),
-        F.min("data_type").alias("type_min"),
-        F.max("data_type").alias("type_max"),
-        F.bool_or("type_missing").alias("type_missing"),
-        *[F.collect_set(src).alias(dst) for src, dst in ATTRIBUTES],
-        F.avg(mean).alias("channel_mean"),
-        F.min(mean).alias("channel_min"),
-        F.max(mean).alias("channel_max"),
-        F.bool_or("bad_double").alias("bad_double"),
-        F.bool_or("bad_declared").alias("bad_declared"),
-        F.median(mean).alias("channel_median"),
-    )
+    return merge_channel_parts(attrs, stats)
 
 
 @dataclass

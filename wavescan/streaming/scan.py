@@ -1,16 +1,18 @@
 """Summaries and catalogue counts kept current while messages arrive.
 
-Both jobs are Structured Streaming aggregations in update mode: the per-message reduction
-runs on each micro-batch, Spark's state store keeps the running aggregate of every key
-across micro-batches, and each micro-batch emits the keys it changed. A foreachBatch sink
-writes those rows under `batch_id=N` with overwrite, so a micro-batch replayed after a
-restart from the checkpoint replaces its own output instead of adding to it. The current
-table is the newest version of every key.
-
-For the scan the state is kept at channel grain. After each micro-batch the label and file
-stages are recomputed only for the files it touched, from the newest version of each of
-their channels, and written as that micro-batch's summary and reject rows; a file's
+The scan is a Structured Streaming query whose foreachBatch sink runs the batch summary's
+two passes on each micro-batch: the decoding pass at (channel, distinct mean) grain and
+the attribute pass at channel grain. Both are mergeable, so they are appended as this
+micro-batch's part of two history tables (the per-file state kept across micro-batches),
+stored in buckets by a hash of the file. Then, for the files the micro-batch touched
+only, the history is merged (counts and sums added, sets united, distinct means recounted)
+and the label and file stages run again, giving exact medians as in the batch job. Every
+write is keyed by the micro-batch id and overwrites, so a micro-batch replayed after a
+restart from the checkpoint replaces its own output instead of adding to it. A file's
 current rows are those of the newest micro-batch that touched it.
+
+The catalogue counts are a plain streaming aggregation in update mode; each micro-batch
+writes the keys it changed, and the current table is the newest version of every key.
 """
 
 from __future__ import annotations
@@ -24,11 +26,20 @@ from pyspark.sql import types as T
 from wavescan import schema as S
 from wavescan.operators.labels import normalize_labels
 from wavescan.operators.manifest import build_manifest
-from wavescan.operators.summary import channel_aggregates, file_summary, message_facts, rejects, tables_from_channels
-
-CHANNEL_KEY = ["file", "_sel", "wave_label", "channel_id"]
-# Channel history is stored in this many buckets by a hash of the file, so a micro-batch
-# reads back only the buckets of the files it touched.
+from wavescan.operators.summary import (
+    ATTRIBUTES,
+    CHANNEL_GROUP,
+    merge_channel_parts,
+    channel_attributes,
+    file_summary,
+    rejects,
+    tables_from_channels,
+    value_counts,
+    value_statistics,
+)
+
+# History is stored in this many buckets by a hash of the file, so a micro-batch reads
+# back only the buckets of the files it touched.
 HISTORY_BUCKETS = 64
 
 
@@ -46,8 +57,7 @@ def read_message_stream(
 
 
 def _latest(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Newest version of each key; keys are updated at most once per micro-batch, so a
-    key has at most one row per batch and the aggregation is partial per key."""
+    """Newest version of each key; a key has at most one row per micro-batch."""
     cols = [c for c in history.columns if c not in key and c != "batch_id"]
     newest = history.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
     return newest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in cols])
@@ -57,6 +67,39 @@ def _with_batch_id(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
+def _append_part(part: DataFrame, path: str) -> None:
+    bucket = F.pmod(F.xxhash64("file"), F.lit(HISTORY_BUCKETS))
+    part.withColumn("_bucket", bucket).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
+        path
+    )
+
+
+def _history(spark: SparkSession, path: str, buckets: list[int], touched: DataFrame) -> DataFrame:
+    table = spark.read.parquet(path).where(F.col("_bucket").isin(buckets)).drop("_bucket", "batch_id")
+    return table.join(touched, "file", "left_semi")
+
+
+def _merged_attributes(history: DataFrame) -> DataFrame:
+    return history.groupBy(*CHANNEL_GROUP).agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("channel_rows").alias("channel_rows"),
+        F.sum("span_sum").alias("span_sum"),
+        F.min("type_min").alias("type_min"),
+        F.max("type_max").alias("type_max"),
+        F.bool_or("type_missing").alias("type_missing"),
+        *[F.array_distinct(F.flatten(F.collect_list(dst))).alias(dst) for _, dst in ATTRIBUTES],
+    )
+
+
+def _merged_values(history: DataFrame) -> DataFrame:
+    return history.groupBy(*CHANNEL_GROUP, "message_mean").agg(
+        F.sum("_c").alias("_c"),
+        F.bool_or("bad_double").alias("bad_double"),
+        F.bool_or("bad_declared").alias("bad_declared"),
+    )
+
+
 def streaming_scan(
     stream: DataFrame,
     out_dir: str,
@@ -71,28 +114,25 @@ def streaming_scan(
     With `available_now`, the query processes everything available and stops.
     """
     wanted = normalize_labels(labels)
-    channels = channel_aggregates(message_facts(stream, wanted))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        written = f"{out_dir}/channels/batch_id={batch_id}"
-        bucket = F.pmod(F.xxhash64("file"), F.lit(HISTORY_BUCKETS))
-        batch.withColumn("_bucket", bucket).write.mode("overwrite").partitionBy("_bucket").parquet(written)
-        this_batch = spark.read.parquet(written)
-        touched = this_batch.select("file").distinct()
+        attrs_path = f"{out_dir}/attributes/batch_id={batch_id}"
+        values_path = f"{out_dir}/values/batch_id={batch_id}"
+        _append_part(channel_attributes(batch, wanted), attrs_path)
+        _append_part(value_counts(batch, wanted), values_path)
+        written = spark.read.parquet(attrs_path)
+        touched = written.select("file").distinct()
         # At most HISTORY_BUCKETS values.
-        buckets = [r._bucket for r in this_batch.select("_bucket").distinct().collect()]
-        history = spark.read.parquet(f"{out_dir}/channels").where(F.col("_bucket").isin(buckets)).drop("_bucket")
-        current = _latest(history.join(touched, "file", "left_semi"), CHANNEL_KEY)
-        tables = tables_from_channels(current, wanted, lo, hi, checkpoint=True, by_file=False)
+        buckets = [r._bucket for r in written.select("_bucket").distinct().collect()]
+        attrs = _merged_attributes(_history(spark, f"{out_dir}/attributes", buckets, touched))
+        values = _merged_values(_history(spark, f"{out_dir}/values", buckets, touched))
+        channels = merge_channel_parts(attrs, value_statistics(values))
+        tables = tables_from_channels(channels, wanted, lo, hi, checkpoint=True)
         file_summary(tables).write.mode("overwrite").parquet(f"{out_dir}/summary/batch_id={batch_id}")
         rejects(tables).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
 
-    writer = (
-        channels.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(per_batch)
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(per_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
