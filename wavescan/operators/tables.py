@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavescan.operators.joins import small_side
 from wavescan.schema import MESSAGE_COLUMNS
 
 
@@ -98,9 +99,21 @@ def channel_rows(summary: DataFrame) -> DataFrame:
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
-    """Messages exported more than once (all columns equal), with their number of copies."""
+    """Messages exported more than once (all columns equal), with their number of copies.
+
+    Whole rows, payload included, are compared only for candidates: a first aggregation
+    counts a 64-bit hash of each row (8 bytes per row cross the shuffle, partially
+    aggregated), and only rows whose hash occurs more than once are grouped exactly.
+    Hash collisions merely add candidates; the exact grouping decides.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in MESSAGE_COLUMNS], F.lit("|")).alias("_h")
+    hashed = messages.select(*MESSAGE_COLUMNS, row_hash)
+    candidates = small_side(
+        hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    )
     return (
-        messages.groupBy(*MESSAGE_COLUMNS)
+        hashed.join(candidates, "_h", "left_semi")
+        .groupBy(*MESSAGE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
