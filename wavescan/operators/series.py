@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wavescan import schema as S
 from wavescan.functions.timing import micros_between, spread_time
 from wavescan.operators.joins import small_side
+from wavescan.plans.storage import ensure_checkpoint_dir
 from wavescan.operators.labels import normalize_labels, selected
 from wavescan.operators.signal import decode_in_groups
 from wavescan.operators.summary import ScanTables
@@ -46,25 +47,40 @@ _COPY_BLOCK = 4096
 _EPOCH = "1970-01-01 00:00:00"
 
 
+def _collapse(messages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Identical messages of a series (same times and payload) as one row with _copies.
+
+    They are adjacent in the series order and carry the same samples. The aggregation is
+    partial on the map side and its shuffle spreads the decoding that follows over all
+    partitions.
+    """
+    return messages.groupBy(*key, "neuron_time", "measurement_time", "data").agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def _explode_series(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
     """Number the samples of each series `key` from 0 in message order and time them.
 
-    Identical messages (same times and payload) are collapsed with a count first; they are
-    adjacent in the order and carry the same samples. Each series is cut into chunks of
-    CHUNK_US of neuron_time (null times form the first chunk): a small table of per-chunk
-    sample totals gives every chunk's offset, and a running sum inside each chunk gives
-    every message's offset within it. No task ever sorts a whole series.
+    `decoded` holds collapsed messages (`_collapse`) with their samples. It is
+    checkpointed once, since two levels read it: each series is cut into chunks of
+    CHUNK_US of neuron_time (null times form the first chunk); a small table of
+    per-chunk sample totals gives every chunk's offset, and a running sum inside each chunk
+    gives every message's offset within it. No task ever sorts a whole series.
     """
     key = list(key)
-    msg = ["neuron_time", "measurement_time", "data"]
-    distinct = decoded.groupBy(*key, *msg).agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("samples", ignorenulls=True).alias("samples")
-    )
     start = micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col("neuron_time"))
     n = F.coalesce(F.size("samples"), F.lit(0)).cast("bigint")
-    distinct = distinct.withColumn(
-        "_chunk", F.coalesce(F.floor(start / F.lit(CHUNK_US)), F.lit(-(2**63)).cast("bigint"))
-    ).withColumn("_n", n)
+    distinct = decoded.select(
+        *key,
+        "neuron_time",
+        "measurement_time",
+        "data",
+        "_copies",
+        "samples",
+        F.coalesce(F.floor(start / F.lit(CHUNK_US)), F.lit(-(2**63)).cast("bigint")).alias("_chunk"),
+        n.alias("_n"),
+    )
+    ensure_checkpoint_dir(distinct.sparkSession)
+    distinct = distinct.checkpoint()
     weight = F.col("_copies") * F.col("_n")
     chunk_totals = distinct.groupBy(*key, "_chunk").agg(F.sum(weight).alias("_w"))
     before_chunk = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -112,14 +128,19 @@ def _drop_failed_groups(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
     return decoded.join(failed, list(key), "left_anti")
 
 
+def _signal_series(signal: DataFrame) -> DataFrame:
+    """Per file, the timed series of one signal's rows; a file whose signal fails to decode
+    gives no rows. The signal's rows of a file form one decoding group."""
+    decoded = decode_in_groups(_collapse(signal, ["file"]), ["file"], typed_by=signal)
+    return _explode_series(_drop_failed_groups(decoded, ["file"]), ["file"])
+
+
 def sample_timestamps(
     messages: DataFrame, wave_id: str = S.DEFAULT_WAVE_ID, channel_id: str = S.DEFAULT_CHANNEL_ID
 ) -> DataFrame:
     """Per file, the signal's samples with sample_index, value, message bounds, position
-    and count within the message, and an evenly spread sample_time. The signal's rows of a
-    file form one decoding group; a file whose signal fails to decode gives no rows."""
-    decoded = decode_in_groups(select_signal(messages, wave_id, channel_id), ["file"])
-    return _explode_series(_drop_failed_groups(decoded, ["file"]), ["file"])
+    and count within the message, and an evenly spread sample_time."""
+    return _signal_series(select_signal(messages, wave_id, channel_id))
 
 
 def sample_series(
@@ -137,9 +158,8 @@ def qualified_channel_series(
     key = ["file", "wave_label", "channel_id"]
     qualifying = small_side(tables.channels.where(F.col("qualifies") & F.col("channel_id").isNotNull()).select(*key))
     picked = messages.where(selected(F.col("wave_label"), normalize_labels(labels)))
-    decoded = decode_in_groups(picked, ["file", "wave_label"])
-    chosen = decoded.join(qualifying, key, "left_semi")
-    series = _explode_series(chosen, key)
+    chosen = _collapse(picked.join(qualifying, key, "left_semi"), key)
+    series = _explode_series(decode_in_groups(chosen, ["file", "wave_label"], typed_by=picked), key)
     return series.select(*key, "sample_index", "value", "sample_time")
 
 
@@ -155,10 +175,8 @@ def encounter_series(
     whole series.
     """
     files = small_side(picked_files.select("file").distinct())
-    signal = select_signal(messages, wave_id, channel_id).join(files, "file", "left_semi")
-    decoded = decode_in_groups(signal, ["file"])
-    series = _explode_series(_drop_failed_groups(decoded, ["file"]), ["file"])
-    return picked_files.select("csn", "file").join(series, "file").select(
+    series = _signal_series(select_signal(messages, wave_id, channel_id).join(files, "file", "left_semi"))
+    return small_side(picked_files.select("csn", "file")).join(series, "file").select(
         "csn", "file", "sample_index", "value", "sample_time"
     )
 

@@ -36,14 +36,16 @@ def group_decode_types(messages: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def decode_in_groups(messages: DataFrame, group: Sequence[str]) -> DataFrame:
+def decode_in_groups(messages: DataFrame, group: Sequence[str], typed_by: DataFrame | None = None) -> DataFrame:
     """Add samples (array<double>), bad and type_ok to every message, typed by its group.
 
     bad is true when a token does not parse under the group's type; samples is null when
     the payload is null, bad, or the group's type is not accepted. A group whose type is
-    not accepted is not decoded, so its messages are not bad.
+    not accepted is not decoded, so its messages are not bad. `typed_by`, when given, holds
+    all messages of the groups (the types come from them) while only `messages` are
+    decoded.
     """
-    types = small_side(group_decode_types(messages, group))
+    types = small_side(group_decode_types(messages if typed_by is None else typed_by, group))
     data = F.col("data")
     joined = messages.join(types, list(group), "left")
     bad = F.when(F.col("type_ok"), decode.bad_under(data, F.col("decode_as")))
