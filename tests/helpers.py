@@ -1,4 +1,4 @@
-"""Builders for small hand-made inputs used by the tests."""
+"""Builders for small hand-made inputs used by the tests; all values are made up."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def message(label, wave_id, channel, start, end, data_type, data, file=GOLDEN_FI
 
 
 def golden_rows():
-    """The golden file: pressure label P on three channels and one ECG channel."""
+    """A made-up export file: pressure label P on three channels and one ECG channel."""
     return [
         message("P", "51920", "1", 1, 2, "int", "80,100"),
         message("P", "51920", "2", 3, 6, "int", "20,40,30,30"),
