@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from wavescan.oracles import oracle_queries
+from wavescan.oracles import all_statements
 from wavescan.plans import folder
 
 TABLES = ["wave_messages", "wave_manifest", "scan_results_first", "scan_results_second", "export_paths", "cohort_csns"]
@@ -18,7 +18,7 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9)
+        return round(value, 6)
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if hasattr(value, "tolist"):
@@ -27,7 +27,22 @@ def normalize(value):
 
 
 def rows_of(records):
-    return sorted((tuple(normalize(v) for v in r) for r in records), key=repr)
+    """Rows sorted on values rounded to 6 decimals, kept at full precision."""
+    rows = [tuple(r) for r in records]
+    return sorted(rows, key=lambda r: repr(tuple(normalize(v) for v in r)))
+
+
+def same(a, b) -> bool:
+    """Equal values, floats within a relative 1e-9 (sums taken in another order)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    if hasattr(a, "tolist"):
+        return same(a.tolist(), b)
+    if hasattr(b, "tolist"):
+        return same(a, b.tolist())
+    return a == b
 
 
 def connect(path):
@@ -38,13 +53,14 @@ def connect(path):
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(all_statements()))
 def test_job_matches_statement(spark, data_dir, name, sample):
     path = data_dir / sample
-    expected_rel = connect(path).sql(oracle_queries()[name])
+    expected_rel = connect(path).sql(all_statements()[name])
     expected = rows_of(expected_rel.fetchall())
     got_df = getattr(folder, name)(spark, str(path))
     assert got_df.columns == expected_rel.columns
     got = rows_of(got_df.collect())
     assert len(got) == len(expected)
-    assert got == expected
+    mismatched = [(g, e) for g, e in zip(got, expected) if not same(g, e)]
+    assert not mismatched, mismatched[:2]

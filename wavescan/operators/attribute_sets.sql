@@ -35,6 +35,9 @@ WITH g AS (
   SELECT file, wave_label, channel_id,
          count(*) AS channel_rows,
          avg(message_mean) AS channel_mean,
+         median(message_mean) AS channel_median,
+         min(message_mean) AS channel_min,
+         max(message_mean) AS channel_max,
          coalesce(sum(span_us), 0) AS span_sum,
          coalesce(avg(message_mean) BETWEEN 0 AND 25 AND NOT isnan(avg(message_mean)), false) AS qualifies
   FROM dec GROUP BY file, wave_label, channel_id

@@ -3,9 +3,9 @@
 Each statement is a .sql file beside the operators it checks, named after the job, and
 reads the folder's tables registered as views under their names (wave_messages,
 wave_manifest, scan_results_first, scan_results_second, export_paths, cohort_csns).
-Jobs whose result includes free text, or floating-point aggregates whose last bits
-depend on summation order, have no statement here; their tests compare within a
-tolerance or on hand-computed inputs.
+Jobs whose result includes free text have no statement. Statements marked as rounding
+state floating-point aggregates whose last bits depend on summation order; tests compare
+them after rounding, and they are left out of the exact set.
 """
 
 from __future__ import annotations
@@ -15,6 +15,15 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent / "operators"
 
 
-def oracle_queries() -> dict[str, str]:
-    """Job name -> DuckDB SQL."""
+ROUNDING_MARK = "-- rounding:"
+
+
+def all_statements() -> dict[str, str]:
+    """Job name -> DuckDB SQL, including statements whose floating-point results match the
+    job's only after rounding (sums of means taken in another order)."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL for the jobs whose results match exactly."""
+    return {k: v for k, v in all_statements().items() if not v.startswith(ROUNDING_MARK)}
