@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wavescan import schema as S
 from wavescan.functions.timing import micros_between
+from wavescan.operators.joins import small_side
 
 
 def _passing() -> Column:
@@ -28,7 +29,7 @@ def cohort_rows(summary: DataFrame, cohort: DataFrame) -> DataFrame:
     """Summary rows whose encounters, joined with ',', are a cohort member; `csn` replaces
     `csns`. Repeated rows are kept."""
     keyed = summary.withColumn("csns", F.array_join("csns", ",")).withColumnRenamed("csns", "csn")
-    return keyed.join(cohort_keys(cohort), "csn", "left_semi")
+    return keyed.join(small_side(cohort_keys(cohort)), "csn", "left_semi")
 
 
 def cohort_totals(summary: DataFrame, cohort: DataFrame) -> DataFrame:
