@@ -107,13 +107,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input is already split into many partitions by the Parquet reader, so this is
     a no-op at scale; it only adds a shuffle for small inputs stored as one row group,
-    where decoding would otherwise run on a single core.
+    where decoding would otherwise run on a single core. Rows are placed by a hash of all
+    their columns, which is deterministic under task retries without the sort a
+    round-robin repartition needs for that.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
     return df
 
 
