@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
