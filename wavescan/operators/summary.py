@@ -30,6 +30,7 @@ from wavescan import schema as S
 from wavescan.functions import decode
 from wavescan.functions.timing import micros_between
 from wavescan.operators.labels import normalize_labels, selected
+from wavescan.plans.storage import ensure_checkpoint_dir
 
 ATTRIBUTES = [
     ("csn", "csns"),
@@ -434,6 +435,7 @@ def tables_from_channels(
     )
     ch = ch.withColumns({"reason": reason, "detail": detail})
     if checkpoint:
+        ensure_checkpoint_dir(ch.sparkSession)
         ch = ch.checkpoint()
 
     files = ch.groupBy("file").agg(
