@@ -141,3 +141,18 @@ def test_results_ignore_partitioning(spark):
     assert sorted(a) == sorted(b)
     p = [r for r in a if r.wave_label == "P"][0]
     assert sum(p.channel_rows) == 15
+
+
+def test_label_selection_with_configured_labels(spark):
+    from wavescan.operators.labels import label_selection
+
+    msgs = messages_df(spark, golden_rows())
+    got = {(r.wave_label, r.present) for r in label_selection(msgs, ["P", "RESP", "ecg"]).collect()}
+    assert got == {("P", True), ("RESP", False), ("ecg", False)}
+    got = {(r.wave_label, r.present) for r in label_selection(msgs).collect()}
+    assert got == {("P", True), ("ECG", True)}
+
+
+def test_only_configured_labels_are_summarised(spark):
+    summary, rejects = run(spark, golden_rows(), labels=["ECG"])
+    assert rejects == {} and list(summary) == ["ECG"]
