@@ -64,7 +64,7 @@ def test_csv_round_trip(spark):
 
 def test_reconcile_statuses(spark):
     msgs = spark.createDataFrame(
-        [("/V/a.parquet", "P"), ("/V/a.parquet", "P"), ("/V/a.parquet", "E"), ("/V/b.parquet", "P")],
+        [("/V/a.parquet", "P"), ("/V/a.parquet", "P"), ("/V/a.parquet", "E"), ("/V/b.parquet", "P"), ("/V/d.parquet", "R")],
         "file string, wave_label string",
     )
     listed = manifest(spark, [("P", 2, r"Z:\a.parquet"), ("P", None, r"Z:\b.parquet"), ("P", 1, r"Z:\c.parquet"), ("E", 5, r"Z:\a.parquet")])
@@ -74,4 +74,5 @@ def test_reconcile_statuses(spark):
         ("/V/a.parquet", "E"): "count_mismatch",
         ("/V/b.parquet", "P"): "count_missing",
         ("/V/c.parquet", "P"): "missing_file",
+        ("/V/d.parquet", "R"): "unlisted",
     }
