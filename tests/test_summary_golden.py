@@ -156,3 +156,30 @@ def test_label_selection_with_configured_labels(spark):
 def test_only_configured_labels_are_summarised(spark):
     summary, rejects = run(spark, golden_rows(), labels=["ECG"])
     assert rejects == {} and list(summary) == ["ECG"]
+
+
+def test_results_ignore_session_time_zone(spark):
+    from datetime import datetime
+
+    from helpers import message
+
+    # Made-up messages across the spring clock change in New York.
+    times = [
+        (datetime(2025, 3, 9, 1, 59, 59), datetime(2025, 3, 9, 3, 0, 1)),
+        (datetime(2025, 3, 9, 3, 0, 1), datetime(2025, 3, 9, 3, 0, 3)),
+    ]
+    payloads = ["10,12", "11"]
+    rows = []
+    for (start, end), data in zip(times, payloads):
+        row = message("P", "51920", "1", 0, 0, "int", data)
+        rows.append(row[:10] + (start, end) + row[12:])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(su.file_summary(su.scan_tables(messages_df(spark, rows))).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1]
+    assert results[0][0].qualified_us == 3_602_000_000 + 2_000_000
