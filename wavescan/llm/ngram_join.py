@@ -103,6 +103,15 @@ def signatures(docs: DataFrame, key: str, text: str, width: int, percent: int) -
     return map_blocks(docs, text, [key], "n long, same binary, prefix array<long>", sign)
 
 
+def enough_shared(percent: int) -> str:
+    """A condition on the number `count` of prefix shingles that two sets of n_a and n_b share.
+
+    Of the two prefixes, one ends first in the common order. What its set shares with the other
+    is `count` and, at most, all that follows the prefix.
+    """
+    return f"(count + ceil(greatest(n_a, n_b) * {percent} / 100) - 1) * {100 + percent} >= {percent} * (n_a + n_b)"
+
+
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the candidate pairs (a, b) whose documents are similar enough. `texts`: key, text."""
     one = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
@@ -152,7 +161,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     texts = stored(texts.join(shared.select("key").distinct(), "key", "left_semi"), "candidates")
 
-    stars = shared.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
+    stars = shared.where("key <> hub").groupBy(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("hub").alias("b")).count()
+    stars = stars.join(known.select(F.col("key").alias("b"), F.col("n").alias("n_b")), "b").where(enough_shared(percent)).select("a", "b").distinct()
     links = stored(similar(stars, texts, width, percent), "links")
 
     # What the hubs have not joined is compared pair by pair, once.
@@ -162,7 +172,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     placed = stored(placed.join(mixed_groups, "token"), "placed")
     a, b = (placed.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "component")]) for side in "ab")
     pairs = a.join(b, "token").where(f"key_a < key_b AND component_a <> component_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct().join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    pairs = pairs.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "n_a", "n_b").count().where(enough_shared(percent)).select("a", "b").distinct()
     links = links.union(similar(pairs, texts, width, percent)).union(equal)
 
     joined = components(links)
