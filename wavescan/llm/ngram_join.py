@@ -60,24 +60,24 @@ def frequency_ranks(docs: DataFrame, text: str, width: int) -> np.ndarray:
     part = cells // SEGMENTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
+        total = np.zeros(cells, np.uint32)  # a task has fewer shingles than that counts
         for batch in batches:
             for block in blocks(batch.column(0)):
                 starts, ends = block.runs(NOT_SPACE)
                 found, _ = shingles(block.hashes(starts, ends), block.per_text(starts), width)
-                np.add.at(total, (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
-        yield from packed(dict(enumerate(total.reshape(SEGMENTS, part))))
+                np.add.at(total, (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64), np.uint32(1))
+        yield from packed(dict(enumerate(total.reshape(SEGMENTS, part))), np.uint32)
 
-    def packed(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def packed(sums: dict[int, np.ndarray], kind: type) -> Iterator[pa.RecordBatch]:
         for k, v in sums.items():
-            yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()), "counts": pa.array([zlib.compress(v.tobytes(), 1)], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()), "counts": pa.array([zlib.compress(v.astype(kind).tobytes(), 1)], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, v in zip(*batch.to_pydict().values(), strict=True):
-                sums[k] = sums.get(k, 0) + np.frombuffer(zlib.decompress(v), np.int64)
-        yield from packed(sums)
+                sums[k] = sums.get(k, 0) + np.frombuffer(zlib.decompress(v), np.uint32).astype(np.int64)
+        yield from packed(sums, np.int64)
 
     schema = "segment int, counts binary"
     rows = docs.select(text).mapInArrow(count, schema).repartition(SEGMENTS, "segment").mapInArrow(add, schema).collect()
@@ -107,9 +107,10 @@ def enough_shared(percent: int) -> str:
     """A condition on the number `count` of prefix shingles that two sets of n_a and n_b share.
 
     Of the two prefixes, one ends first in the common order. What its set shares with the other
-    is `count` and, at most, all that follows the prefix.
+    is `count` and, at most, all that follows the prefix. Nor can sets of too different size be
+    similar enough.
     """
-    return f"(count + ceil(greatest(n_a, n_b) * {percent} / 100) - 1) * {100 + percent} >= {percent} * (n_a + n_b)"
+    return f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) AND (count + ceil(greatest(n_a, n_b) * {percent} / 100) - 1) * {100 + percent} >= {percent} * (n_a + n_b)"
 
 
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
