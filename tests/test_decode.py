@@ -92,3 +92,8 @@ def test_spans_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == 3_602_000_000
+
+
+def test_signed_nan_decodes_to_nan(spark):
+    values = one(spark, decode.parsed_values(F.col("data")), "1,-NAN, +nan,x")
+    assert values[0] == 1 and all(v != v for v in values[1:3]) and values[3] is None

@@ -76,3 +76,9 @@ def test_reconcile_statuses(spark):
         ("/V/c.parquet", "P"): "missing_file",
         ("/V/d.parquet", "R"): "unlisted",
     }
+
+
+def test_csv_keeps_null_empty_and_quoted_texts_apart(spark, tmp_path):
+    rows = [("", 1, "a"), (None, 2, "b"), ('""', 3, ""), ('say "x"', None, None)]
+    path = write_manifest(spark.createDataFrame(rows, S.MANIFEST_SCHEMA), str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_manifest(spark, path).collect()), key=repr) == sorted(rows, key=repr)

@@ -74,7 +74,7 @@ def test_approx_encounter_counts_exact_when_small(spark, data_dir):
 
     summary = folder.file_summary(spark, str(data_dir / "sf0.01"))
     approx = {r.point_of_care: r.approx_encounters for r in reports.approx_encounter_counts(summary).collect()}
-    exact = {r.point_of_care: r.encounters for r in reports.location_qualified_time(summary).collect() if r.encounters}
+    exact = {r.point_of_care: r.encounters for r in reports.location_qualified_time(summary).collect()}
     assert approx.keys() == exact.keys()
     for poc, n in exact.items():
         if n < 20:

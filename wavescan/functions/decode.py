@@ -116,7 +116,13 @@ def parsed_values(data: Column) -> Column:
     Spark's cast ignores ASCII white space around a number, so the common payload needs no
     normalising pass; `decoded_values` falls back to one for other white space.
     """
-    return F.transform(F.split(data, ","), lambda t: t.try_cast("double"))
+    return F.transform(F.split(data, ","), _value)
+
+
+def _value(token: Column) -> Column:
+    """One token as double. Spark's cast reads NaN only without a sign."""
+    signed_nan = F.when(token.rlike(r"^\s*[+-][nN][aA][nN]\s*$"), F.lit(float("nan")))
+    return F.coalesce(token.try_cast("double"), signed_nan)
 
 
 def decoded_values(data: Column, raw_values: Column) -> Column:

@@ -3,29 +3,23 @@
 The small side of these joins (selected paths, rejected files, qualifying channels, one
 row per decoding group) is computed from other inputs, so the planner cannot know its
 size before running it, and with adaptive execution the large side may already be
-shuffled by the time the small side turns out to be small. So the small side is
-materialized first with a reliable checkpoint (cutting its lineage), counted, and
-broadcast only when the count proves it below a bound; above the bound the join stays a
-shuffle join, whose hot partitions adaptive execution can split.
+shuffled by the time the small side turns out to be small. So the small side is written
+first and read back. That cuts its lineage and lets the planner choose by its real size in
+bytes: a broadcast below `spark.sql.autoBroadcastJoinThreshold`, and above it a shuffle join,
+whose hot partitions adaptive execution can split.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wavescan.plans.storage import ensure_checkpoint_dir
+from wavescan.plans.storage import new_run_dir
 
-# Largest number of rows broadcast to every executor (keys of a few hundred bytes).
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` materialized, and marked for broadcast when it has at most `max_rows` rows."""
+def small_side(df: DataFrame) -> DataFrame:
+    """`df` written as Parquet in the shared folder and read back."""
     if df.isStreaming:
         return df
-    ensure_checkpoint_dir(df.sparkSession)
-    materialized = df.checkpoint()
-    if materialized.count() <= max_rows:
-        return F.broadcast(materialized)
-    return materialized
+    path = new_run_dir(df.sparkSession, "joined")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

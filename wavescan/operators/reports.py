@@ -174,32 +174,20 @@ def coverage_ratio(summary: DataFrame) -> DataFrame:
     )
 
 
-# Below this many estimated encounters a location is counted exactly.
-EXACT_BELOW = 40
-
-
-def approx_encounter_counts(summary: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_encounter_counts(summary: DataFrame, log_entries: int = 14) -> DataFrame:
     """Approximate distinct encounters with qualifying signal per care location.
 
-    HyperLogLog++ (relative standard deviation `rsd`) per location; locations estimated
-    below EXACT_BELOW are recounted exactly, since small sketches can still collide.
+    One theta sketch of 2**log_entries entries per location: exact up to that many encounters,
+    within about 1% above. A location whose passing rows list no encounter has 0.
     """
     pairs = (
         summary.where(_passing())
         .select(F.explode("points_of_care").alias("point_of_care"), "csns")
         .where(F.col("point_of_care").isNotNull())
-        .select("point_of_care", F.explode("csns").alias("csn"))
-        .where(F.col("csn").isNotNull())
+        .select("point_of_care", F.explode_outer("csns").alias("csn"))
     )
-    approx = pairs.groupBy("point_of_care").agg(F.approx_count_distinct("csn", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < EXACT_BELOW).select("point_of_care")
-    exact = (
-        pairs.join(small, "point_of_care", "left_semi")
-        .groupBy("point_of_care")
-        .agg(F.count_distinct("csn").alias("_exact"))
-    )
-    return approx.join(exact, "point_of_care", "left").select(
-        "point_of_care", F.coalesce("_exact", "_approx").cast("bigint").alias("approx_encounters")
+    return pairs.groupBy("point_of_care").agg(
+        F.expr(f"theta_sketch_estimate(theta_sketch_agg(csn, {log_entries}))").cast("bigint").alias("approx_encounters")
     )
 
 

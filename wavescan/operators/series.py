@@ -174,9 +174,10 @@ def encounter_series(
     Only the picked files' signal rows are decoded; encounters sharing a file each get the
     whole series.
     """
-    files = small_side(picked_files.select("file").distinct())
+    picked = small_side(picked_files.select("csn", "file"))
+    files = picked.select("file").distinct()
     series = _signal_series(select_signal(messages, wave_id, channel_id).join(files, "file", "left_semi"))
-    return small_side(picked_files.select("csn", "file")).join(series, "file").select(
+    return picked.join(series, "file").select(
         "csn", "file", "sample_index", "value", "sample_time"
     )
 

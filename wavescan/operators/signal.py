@@ -88,8 +88,8 @@ def message_means(messages: DataFrame, tables: ScanTables, labels: Sequence[str]
 
 def qualifying_rows(messages: DataFrame, tables: ScanTables, labels: Sequence[str] | None = None) -> DataFrame:
     """Message rows (all columns, repeats kept) of qualifying channels with a non-null id in
-    accepted files."""
-    ok = accepted_messages(messages, tables, labels).where(F.col("channel_id").isNotNull())
+    accepted files; rejected files have no qualifying channels."""
+    ok = messages.where(selected(F.col("wave_label"), normalize_labels(labels)) & F.col("channel_id").isNotNull())
     qualifying = small_side(tables.channels.where(F.col("qualifies")).select("file", "wave_label", "channel_id"))
     return ok.join(qualifying, ["file", "wave_label", "channel_id"], "left_semi")
 

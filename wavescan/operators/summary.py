@@ -63,7 +63,7 @@ def message_facts(messages: DataFrame, labels: Sequence[str] | None = None) -> D
     for rows of labels that are not summarised.
     """
     sel, when_sel = _when_selected()
-    staged = spread(messages).withColumn("_sel", selected(F.col("wave_label"), labels))
+    staged = messages.withColumn("_sel", selected(F.col("wave_label"), labels))
     decoded = _decoded(staged, when_sel)
     return decoded.select(
         "file",
@@ -103,23 +103,6 @@ def _decoded(staged: DataFrame, when_sel) -> DataFrame:
     ).drop("_own", "_vals", "_bad_declared")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
-
-    A large input is already split into many partitions by the Parquet reader, so this is
-    a no-op at scale; it only adds a shuffle for small inputs stored as one row group,
-    where decoding would otherwise run on a single core. Rows are placed by a hash of all
-    their columns, which is deterministic under task retries without the sort a
-    round-robin repartition needs for that.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
-    return df
-
-
 CHANNEL_GROUP = ["file", "_sel", "wave_label", "channel_id"]
 
 
@@ -134,7 +117,7 @@ def value_counts(messages: DataFrame, labels: Sequence[str] | None = None) -> Da
     picked = messages.where(selected(F.col("wave_label"), labels)).select(
         "file", "wave_label", "channel_id", "data_type", "data"
     )
-    staged = spread(picked).withColumn("_sel", F.lit(True))
+    staged = picked.withColumn("_sel", F.lit(True))
     decoded = _decoded(staged, when_sel)
     return decoded.groupBy(*CHANNEL_GROUP, "message_mean").agg(
         F.count(F.lit(1)).alias("_c"),

@@ -29,6 +29,12 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return src.read_messages(spark, f"{folder}/wave_messages.parquet")
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """`table` written under a new run folder, as it was written."""
+    path = src.write_table(table, new_run_dir(spark, name))
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return src.read_manifest_table(spark, f"{folder}/wave_manifest.parquet")
 
@@ -183,11 +189,11 @@ def message_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return man.reconcile(_manifest(spark, folder), _messages(spark, folder))
+    return _written(spark, man.reconcile(_manifest(spark, folder), _messages(spark, folder)), "manifest_reconciliation")
 
 
 def manifest_build(spark: SparkSession, folder: str) -> DataFrame:
-    return man.build_manifest(_messages(spark, folder))
+    return _written(spark, man.build_manifest(_messages(spark, folder)), "manifest_build")
 
 
 # The flagship scan ----------------------------------------------------------------------
@@ -201,7 +207,7 @@ def waveform_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     chosen = man.select_files(_manifest(spark, folder))
-    return scan.scan_messages(_messages(spark, folder), chosen)[1]
+    return _written(spark, scan.scan_messages(_messages(spark, folder), chosen)[1], "file_rejects")
 
 
 def batch_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,11 +247,11 @@ def summary_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_union(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.union_runs(_first(spark, folder), _second(spark, folder))
+    return _written(spark, tables.union_runs(_first(spark, folder), _second(spark, folder)), "batch_union")
 
 
 def deduplication(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.deduplicate(_first(spark, folder))
+    return _written(spark, tables.deduplicate(_first(spark, folder)), "deduplication")
 
 
 def dedup_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +259,7 @@ def dedup_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.duplicate_rows(_first(spark, folder))
+    return _written(spark, tables.duplicate_rows(_first(spark, folder)), "duplicate_rows")
 
 
 def run_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,7 +287,7 @@ def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def path_resolution(spark: SparkSession, folder: str) -> DataFrame:
     listing = src.read_export_paths(spark, f"{folder}/export_paths.parquet")
-    return resolve_paths(_first(spark, folder), listing)
+    return _written(spark, resolve_paths(_first(spark, folder), listing), "path_resolution")
 
 
 def qualification_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +299,7 @@ def qualifying_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cohort_rows(_first(spark, folder), _cohort(spark, folder))
+    return _written(spark, reports.cohort_rows(_first(spark, folder), _cohort(spark, folder)), "cohort_filter")
 
 
 def cohort_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,12 +21,13 @@ class MergeOutput:
 
 def summary_merge(first: DataFrame, second: DataFrame, out_dir: str) -> MergeOutput:
     """Append two runs (write the union), remove exact repeats (write the merged table) and
-    report removed and total rows."""
+    write the counts of removed and total rows."""
     spark = first.sparkSession
     union_path = write_table(union_runs(first, second), f"{out_dir}/union")
     union = spark.read.parquet(union_path)
     merged_path = write_table(deduplicate(union), f"{out_dir}/merged")
-    return MergeOutput(union_path, merged_path, spark.read.parquet(merged_path), dedup_report(union))
+    report_path = write_table(dedup_report(union), f"{out_dir}/report")
+    return MergeOutput(union_path, merged_path, spark.read.parquet(merged_path), spark.read.parquet(report_path))
 
 
 def cohort_report(first: DataFrame, second: DataFrame, cohort: DataFrame, out_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from wavescan.operators.joins import small_side
 from wavescan.operators.manifest import select_files
 from wavescan.operators.summary import file_summary, rejects, scan_tables
 from wavescan.plans.storage import ensure_checkpoint_dir
-from wavescan.sources.exports import audit_exports, read_exports
+from wavescan.sources.exports import audit_exports, fully_read, read_exports
 from wavescan.sources.manifest import read_manifest
 
 
@@ -65,12 +65,14 @@ def _write(summary: DataFrame, rejected: DataFrame, out_dir: str) -> ScanOutput:
     summary_path, rejects_path = f"{out_dir}/summary", f"{out_dir}/rejects"
     summary.write.mode("overwrite").parquet(summary_path)
     rejected.write.mode("overwrite").parquet(rejects_path)
-    return ScanOutput(
+    written = ScanOutput(
         summary_path,
         rejects_path,
         spark.read.schema(S.SUMMARY_SCHEMA).parquet(summary_path),
         spark.read.schema(S.REJECT_SCHEMA).parquet(rejects_path),
     )
+    written.report().write.mode("overwrite").parquet(f"{out_dir}/report")
+    return written
 
 
 def scan_messages(
@@ -121,12 +123,12 @@ def export_scan(
     """The scan over real per-file Parquet exports listed in a catalogue CSV.
 
     Missing, unreadable (not Parquet, truncated) and bad-schema files are named by a
-    footer audit and never scanned; files whose pages turn out damaged are caught by
-    comparing rows read with the footer's count. The rest of the batch continues.
+    footer audit and never scanned; files whose pages turn out damaged are found by reading
+    them whole and comparing their rows with the footer's count. The rest of the batch continues.
     """
     ensure_checkpoint_dir(spark)
     chosen = (selection or Selection()).apply(read_manifest(spark, manifest_csv))
-    audit = audit_exports(chosen).checkpoint()
+    audit = fully_read(spark, audit_exports(chosen).checkpoint()).checkpoint()
     sound = audit.where(F.col("status") == F.lit("ok"))
     # The driver holds only the list of sound paths, which the Parquet reader needs.
     paths = [r.path for r in sound.select("path").collect()]

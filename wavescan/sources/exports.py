@@ -32,6 +32,8 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 OK = "ok"
+# Tasks that share the footers of one batch.
+AUDIT_TASKS = 64
 # Plain copies of the reason codes and required export columns, so the audit function
 # carries no reference to other modules of this package when it is shipped to workers.
 _MISSING, _UNREADABLE, _BAD_SCHEMA = S.MISSING_FILE, S.UNREADABLE, S.BAD_SCHEMA
@@ -72,7 +74,7 @@ def _audit_one(path: str) -> tuple[str, str, str, int | None]:
             meta = pq.ParquetFile(handle).metadata
             arrow_schema = meta.schema.to_arrow_schema()
     except Exception as exc:
-        return path, _UNREADABLE, f"not a readable Parquet file: {type(exc).__name__}: {exc}"[:500], None
+        return path, _UNREADABLE, f"not a readable Parquet file: {type(exc).__name__}: {exc}", None
     problems = []
     for name, want in _REQUIRED.items():
         idx = arrow_schema.get_field_index(name)
@@ -98,7 +100,7 @@ def audit_exports(paths: DataFrame) -> DataFrame:
     footer's row count. Paths are spread over tasks so footers are read in parallel."""
     ship_by_value(sys.modules[__name__])
     distinct = paths.select("path").where(F.col("path").isNotNull()).distinct()
-    return distinct.mapInPandas(_audit_batches, AUDIT_SCHEMA)
+    return distinct.repartition(AUDIT_TASKS, "path").mapInPandas(_audit_batches, AUDIT_SCHEMA)
 
 
 def file_path_of_row() -> F.Column:
@@ -112,6 +114,27 @@ def file_path_of_row() -> F.Column:
     return F.regexp_replace(decoded, r"^file:(//)?", "")
 
 
+def fully_read(spark: SparkSession, audit: DataFrame) -> DataFrame:
+    """An audit with the files unreadable whose pages are damaged behind a sound footer.
+
+    Every column of every row is read once and rows are counted per file: a damaged page in any
+    column makes the reader give up the rest of its file, so rows are missing from the count, or
+    the whole file is. A file without rows is sound.
+    """
+    paths = [r.path for r in audit.where(F.col("status") == OK).select("path").collect()]
+    # The comparison is true for every hash; it makes the scan read all columns.
+    whole = F.count_if(F.xxhash64(*S.MESSAGE_COLUMNS) >= F.lit(-(2**63)))
+    rows = read_exports(spark, paths).groupBy(F.col("file").alias("path")).agg(whole.alias("_read"))
+    short = (F.col("status") == OK) & (F.coalesce("_read", F.lit(0)) < F.col("num_rows"))
+    found = F.format_string("%d of %d footer rows read", F.coalesce("_read", F.lit(0)), F.col("num_rows"))
+    return audit.join(rows, "path", "left").select(
+        "path",
+        F.when(short, F.lit(_UNREADABLE)).otherwise(F.col("status")).alias("status"),
+        F.when(short, F.concat(F.lit("damaged pages: "), found)).otherwise(F.col("detail")).alias("detail"),
+        "num_rows",
+    )
+
+
 def read_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Scan sound export files with the declared schema, renamed to the engine's columns,
     with `file` set to each row's source path."""

@@ -9,6 +9,8 @@ unquoted fields.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wavescan import schema as S
 
@@ -26,7 +28,10 @@ CSV_OPTIONS = {
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalogue CSV with a header line and the declared schema."""
-    return spark.read.schema(S.MANIFEST_SCHEMA).options(**CSV_OPTIONS).option("mode", "PERMISSIVE").csv(path)
+    # A quoted empty text is read as a control character first, which keeps it apart from a null.
+    raw = spark.read.schema(S.MANIFEST_SCHEMA).options(**{**CSV_OPTIONS, "emptyValue": "\x01"}).csv(path)
+    texts = [f.name for f in S.MANIFEST_SCHEMA.fields if f.dataType == T.StringType()]
+    return raw.withColumns({c: F.when(F.col(c) == "\x01", F.lit("")).otherwise(F.col(c)) for c in texts})
 
 
 def write_manifest(manifest: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> str:
