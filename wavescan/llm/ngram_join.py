@@ -48,9 +48,10 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def first_by(order: np.ndarray, found: np.ndarray, percent: int) -> np.ndarray:
-    """The prefix of the set `found` under the order of the values `order`."""
+    """The prefix of the set `found` under the order of the values `order`, in that order."""
     n = prefix_length(len(found), percent)
-    return found[np.argpartition(order, n - 1)[:n]] if 0 < n < len(found) else found[:n]
+    at = np.argpartition(order, n - 1)[:n] if 0 < n < len(found) else np.arange(n)
+    return found[at[np.argsort(order[at])]]
 
 
 def frequency_ranks(docs: DataFrame, text: str, width: int) -> np.ndarray:
@@ -156,7 +157,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     equal = stored(equal, "equal")
 
     # Only the first document of each class of equal sets looks for partners.
-    tokens = known.join(equal.select(F.col("a").alias("key")), "key", "left_anti").select("key", "n", F.explode("prefix").alias("token"))
+    tokens = known.join(equal.select(F.col("a").alias("key")), "key", "left_anti").select("key", "n", F.posexplode("prefix").alias("at", "token"))
     groups = tokens.groupBy("token").agg(F.count("*").alias("size"), F.min("key").alias("hub")).where("size > 1").drop("size")
     shared = stored(tokens.join(groups, "token"), "shared")
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
@@ -168,12 +169,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     # What the hubs have not joined is compared pair by pair, once.
     joined = components(links)
-    placed = shared.join(joined.withColumnRenamed("node", "key"), "key", "left").select("token", "key", "n", F.coalesce("component", "key").alias("component"))
+    placed = shared.join(joined.withColumnRenamed("node", "key"), "key", "left").select("token", "key", "n", "at", F.coalesce("component", "key").alias("component"))
     mixed_groups = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
     placed = stored(placed.join(mixed_groups, "token"), "placed")
-    a, b = (placed.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "component")]) for side in "ab")
-    pairs = a.join(b, "token").where(f"key_a < key_b AND component_a <> component_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    pairs = pairs.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "n_a", "n_b").count().where(enough_shared(percent)).select("a", "b").distinct()
+    a, b = (placed.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "at", "component")]) for side in "ab")
+    # All that two sets share stands from their first common shingle on, so that comes early enough.
+    early = f"least(n_a - at_a, n_b - at_b) * {100 + percent} >= {percent} * (n_a + n_b)"
+    pairs = a.join(b, "token").where(f"key_a < key_b AND component_a <> component_b AND {early}")
+    pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(known.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("prefix").alias(f"prefix_{side}")), side)
+    pairs = pairs.withColumn("count", F.size(F.array_intersect("prefix_a", "prefix_b"))).where(enough_shared(percent)).select("a", "b").distinct()
     links = links.union(similar(pairs, texts, width, percent)).union(equal)
 
     joined = components(links)
