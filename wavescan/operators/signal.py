@@ -19,6 +19,7 @@ from wavescan.operators.joins import small_side
 from wavescan.operators.labels import normalize_labels, selected
 from wavescan.operators.summary import ScanTables
 
+CHANNEL = ["file", "wave_label", "channel_id"]
 MESSAGE_KEY = ["file", "wave_label", "channel_id", "neuron_time", "measurement_time"]
 
 
@@ -86,6 +87,11 @@ def message_means(messages: DataFrame, tables: ScanTables, labels: Sequence[str]
     return ok.select(*MESSAGE_KEY, mean.alias("message_mean"))
 
 
+def qualifying_channels(tables: ScanTables) -> DataFrame:
+    """The qualifying channels with a non-null id, with a column `qualifies` that is true."""
+    return tables.channels.where(F.col("qualifies") & F.col("channel_id").isNotNull()).select(*CHANNEL, "qualifies")
+
+
 def qualifying_rows(messages: DataFrame, tables: ScanTables, labels: Sequence[str] | None = None) -> DataFrame:
     """Message rows (all columns, repeats kept) of qualifying channels with a non-null id in
     accepted files; rejected files have no qualifying channels."""

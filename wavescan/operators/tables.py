@@ -28,6 +28,15 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def refresh(stored: DataFrame, later: DataFrame) -> DataFrame:
+    """`stored` brought up to date with a later run: its rows of every (file, label) that the later
+    run scanned give way to the later run's. One copy of each distinct row; doing it again with
+    the same run changes nothing."""
+    scanned = later.select(F.col("file").alias("_file"), F.col("wave_label").alias("_label")).distinct()
+    same = F.col("file").eqNullSafe(F.col("_file")) & F.col("wave_label").eqNullSafe(F.col("_label"))
+    return deduplicate(stored.join(scanned, same, "left_anti").unionByName(later))
+
+
 def dedup_report(df: DataFrame) -> DataFrame:
     """One row: removed_rows (rows minus distinct rows) and total_rows."""
     counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))

@@ -5,7 +5,8 @@ reads the folder's tables registered as views under their names (wave_messages,
 wave_manifest, scan_results_first, scan_results_second, export_paths, cohort_csns).
 Jobs whose result includes free text have no statement. Statements marked as rounding
 state floating-point aggregates whose last bits depend on summation order; tests compare
-them after rounding, and they are left out of the exact set.
+them after rounding, and they are left out of the exact set. What several statements begin with
+is kept once, in `shared/`.
 """
 
 from __future__ import annotations
@@ -21,7 +22,11 @@ ROUNDING_MARK = "-- rounding:"
 def all_statements() -> dict[str, str]:
     """Job name -> DuckDB SQL, including statements whose floating-point results match the
     job's only after rounding (sums of means taken in another order)."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    shared = {f"-- begins with: {p.stem}\n": p.read_text() for p in (SQL_DIR / "shared").glob("*.sql")}
+    found = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    for mark, text in shared.items():
+        found = {name: statement.replace(mark, text) for name, statement in found.items()}
+    return found
 
 
 def oracle_queries() -> dict[str, str]:

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavescan import schema as S
 from wavescan.functions.timing import micros_between
 from wavescan.operators import manifest as man
-from wavescan.operators import quality, reports, series, signal, summary, tables
+from wavescan.operators import encounters, quality, reports, series, signal, sites, summary, tables
 from wavescan.operators.joins import small_side
 from wavescan.operators.labels import label_selection as label_selection_op
 from wavescan.operators.paths import resolve_paths
@@ -148,6 +149,30 @@ def encounter_daily_qualified_time(spark: SparkSession, folder: str) -> DataFram
     return reports.encounter_daily_qualified_time(rows)
 
 
+def _tables_once(messages: DataFrame, labels: list[str] | None = None) -> summary.ScanTables:
+    """The scan's tables for jobs that use several of them: messages are summarised once."""
+    return summary.scan_tables(messages, labels, checkpoint=True)
+
+
+def encounter_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    m = _messages(spark, folder)
+    return encounters.daily_coverage(m, _tables_once(m))
+
+
+def encounter_signal_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return encounters.signal_trend(_messages(spark, folder), _cohort(spark, folder))
+
+
+def site_acquisition_report(spark: SparkSession, folder: str) -> DataFrame:
+    m = _messages(spark, folder)
+    return sites.acquisition_report(m, _tables_once(m))
+
+
+def site_signal_survey(spark: SparkSession, folder: str) -> DataFrame:
+    m, labels = _messages(spark, folder), [S.DEFAULT_LABEL]
+    return sites.signal_survey(m, _tables_once(m, labels), labels)
+
+
 def label_qualification_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.label_qualification_rates(_summary(spark, folder))
 
@@ -285,6 +310,11 @@ def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     return merge.cohort_report(_first(spark, folder), _second(spark, folder), _cohort(spark, folder), out_dir)
 
 
+def summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    listing = src.read_export_paths(spark, f"{folder}/export_paths.parquet")
+    return merge.summary_refresh(_first(spark, folder), _second(spark, folder), listing, new_run_dir(spark, "summary_refresh"))
+
+
 def path_resolution(spark: SparkSession, folder: str) -> DataFrame:
     listing = src.read_export_paths(spark, f"{folder}/export_paths.parquet")
     return _written(spark, resolve_paths(_first(spark, folder), listing), "path_resolution")

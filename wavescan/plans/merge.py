@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wavescan.operators.paths import resolve_paths
 from wavescan.operators.reports import cohort_rows, cohort_totals
-from wavescan.operators.tables import dedup_report, deduplicate, union_runs
+from wavescan.operators.tables import dedup_report, deduplicate, refresh, union_runs
 from wavescan.sources.tables import write_table
 
 
@@ -30,6 +31,20 @@ def summary_merge(first: DataFrame, second: DataFrame, out_dir: str) -> MergeOut
     return MergeOutput(union_path, merged_path, spark.read.parquet(merged_path), spark.read.parquet(report_path))
 
 
+def import_runs(first: DataFrame, second: DataFrame, listing: DataFrame, out_dir: str) -> DataFrame:
+    """Merge two runs and write the merged rows with their file names resolved against the
+    archive's listing; returns them as written."""
+    merged = summary_merge(first, second, out_dir).merged
+    return first.sparkSession.read.parquet(write_table(resolve_paths(merged, listing), f"{out_dir}/resolved"))
+
+
+def summary_refresh(stored: DataFrame, later: DataFrame, listing: DataFrame, out_dir: str) -> DataFrame:
+    """Bring a stored summary up to date with a later run, files compared by their full paths;
+    returns the refreshed table as written."""
+    runs = [resolve_paths(run, listing).select(run.columns) for run in (stored, later)]
+    return stored.sparkSession.read.parquet(write_table(refresh(*runs), f"{out_dir}/refreshed"))
+
+
 def cohort_report(first: DataFrame, second: DataFrame, cohort: DataFrame, out_dir: str) -> DataFrame:
     """Merge two runs, then write the cohort's rows and its per-encounter totals; returns
     the totals as written."""

@@ -108,6 +108,29 @@ STORED_SUMMARY_NAMES = {
     "include_exclude": "verdict",
 }
 
+# Column names of results stored by the scanner's first version, which kept qualified time as a
+# duration: a count of microseconds.
+ORIGINAL_SUMMARY_NAMES = {
+    "csn": "csns",
+    "start time": "start_time",
+    "end time": "end_time",
+    "icp time": "qualified_us",
+    "device attribute": "device_attributes",
+    "wavelabel": "wave_label",
+    "device id": "wave_ids",
+    "point of care": "points_of_care",
+    "facility": "facilities",
+    "room": "rooms",
+    "bed": "beds",
+    "channel ids": "channel_ids",
+    "channel means": "channel_means",
+    "channel medians": "channel_medians",
+    "channel mins": "channel_mins",
+    "channel maxs": "channel_maxs",
+    "channel rows": "channel_rows",
+    "include/exclude": "verdict",
+}
+
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("file", T.StringType()),

@@ -30,7 +30,8 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """A stored scan summary under the engine's column names.
 
     Stored results written by the scanner use its original names (csn, icp_time_us,
-    wavelabel, include_exclude, ...); those are renamed. A table already written by this
+    wavelabel, include_exclude, ..., or the older "icp time", "include/exclude", ...); those are
+    renamed. A table already written by this
     engine is returned as it is. Values and array element order are unchanged.
     """
     df = spark.read.parquet(path)
@@ -41,6 +42,8 @@ def as_summary(df: DataFrame) -> DataFrame:
     """Rename a stored summary's columns to the engine's names and fix the column order."""
     if "include_exclude" in df.columns:
         df = df.withColumnsRenamed(S.STORED_SUMMARY_NAMES)
+    elif "include/exclude" in df.columns:
+        df = df.withColumnsRenamed(S.ORIGINAL_SUMMARY_NAMES)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in S.SUMMARY_SCHEMA.fields])
 
 
