@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from helpers import GOLDEN_FILE, golden_rows, messages_df, sorted_rows
+from helpers import GOLDEN_FILE, golden_rows, messages_df, replace, sorted_rows
 from wavescan import schema as S
 from wavescan.operators import manifest as man
 from wavescan.operators import summary as su
@@ -62,6 +62,18 @@ def test_streaming_scan_in_several_batches_with_restart(spark, data_dir):
     assert sorted_rows(rejected.select("file", "reason")) == sorted_rows(su.rejects(tables).select("file", "reason"))
 
 
+def test_streaming_scan_starts_with_unlabelled_messages(spark):
+    root = new_run_dir(spark, "test-stream-unlabelled")
+    unlabelled = [replace([r], 0, wave_label=None)[0] for r in golden_rows()]
+    for rows in (unlabelled, golden_rows()):
+        messages_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = streaming.read_message_stream(spark, f"{root}/in")
+        streaming.streaming_scan(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    found, rejected = streaming.read_streaming_scan(spark, f"{root}/out")
+    want = su.file_summary(su.scan_tables(messages_df(spark, [*unlabelled, *golden_rows()])))
+    assert sorted_rows(found) == sorted_rows(want) and found.count() == 2 and rejected.isEmpty()
+
+
 def test_streaming_manifest_counts(spark, data_dir):
     root = new_run_dir(spark, "test-stream-counts")
     stream = streaming.read_message_stream(spark, str(data_dir / "sf0.001"), "wave_messages.parquet")

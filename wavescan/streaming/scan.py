@@ -67,15 +67,17 @@ def _with_batch_id(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _append_part(part: DataFrame, path: str) -> None:
+def _append_part(part: DataFrame, path: str) -> T.StructType:
+    """Write a micro-batch's part, which may be empty; returns the schema of the whole history."""
     bucket = F.pmod(F.xxhash64("file"), F.lit(HISTORY_BUCKETS))
     part.withColumn("_bucket", bucket).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
         path
     )
+    return _with_batch_id(T.StructType([*part.schema.fields, T.StructField("_bucket", T.LongType())]))
 
 
-def _history(spark: SparkSession, path: str, buckets: list[int], touched: DataFrame) -> DataFrame:
-    table = spark.read.parquet(path).where(F.col("_bucket").isin(buckets)).drop("_bucket", "batch_id")
+def _history(schema: T.StructType, path: str, buckets: list[int], touched: DataFrame) -> DataFrame:
+    table = touched.sparkSession.read.schema(schema).parquet(path).where(F.col("_bucket").isin(buckets)).drop("_bucket", "batch_id")
     return table.join(touched, "file", "left_semi")
 
 
@@ -119,14 +121,14 @@ def streaming_scan(
         spark = batch.sparkSession
         attrs_path = f"{out_dir}/attributes/batch_id={batch_id}"
         values_path = f"{out_dir}/values/batch_id={batch_id}"
-        _append_part(channel_attributes(batch, wanted), attrs_path)
-        _append_part(value_counts(batch, wanted), values_path)
-        written = spark.read.parquet(attrs_path)
+        attrs_schema = _append_part(channel_attributes(batch, wanted), attrs_path)
+        values_schema = _append_part(value_counts(batch, wanted), values_path)
+        written = spark.read.schema(attrs_schema).parquet(attrs_path)
         touched = written.select("file").distinct()
         # At most HISTORY_BUCKETS values.
         buckets = [r._bucket for r in written.select("_bucket").distinct().collect()]
-        attrs = _merged_attributes(_history(spark, f"{out_dir}/attributes", buckets, touched))
-        values = _merged_values(_history(spark, f"{out_dir}/values", buckets, touched))
+        attrs = _merged_attributes(_history(attrs_schema, f"{out_dir}/attributes", buckets, touched))
+        values = _merged_values(_history(values_schema, f"{out_dir}/values", buckets, touched))
         channels = merge_channel_parts(attrs, value_statistics(values))
         tables = tables_from_channels(channels, wanted, lo, hi, checkpoint=True)
         file_summary(tables).write.mode("overwrite").parquet(f"{out_dir}/summary/batch_id={batch_id}")
