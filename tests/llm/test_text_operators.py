@@ -179,6 +179,33 @@ def test_pseudonyms_keep_format_and_can_be_undone(documents):
     assert sorted(pseudonyms.permuted(i, 37, key, "k") for i in range(37)) == list(range(37))
 
 
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [  # All values are made up for the test.
+        ("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]),
+        ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+        ("4111111111111111 123", ["4111111111111111"]),
+        ("411111 1111111111 123", ["411111 1111111111"]),
+        ("7 4111-1111-1111-1111 5500 0000 0000 0004", ["4111-1111-1111-1111", "5500 0000 0000 0004"]),
+        ("123-45-6789 987-65-4321", ["123-45-6789", "987-65-4321"]),
+        ("123-45-6789 1980-02-29", ["123-45-6789", "1980-02-29"]),
+        ("123-45-6789 555-123-4567", ["123-45-6789", "555-123-4567"]),
+        ("555 123 4567 555 123 4568", ["555 123 4567", "555 123 4568"]),
+        ("+33 1 23 45 67 89 555-123-4567", ["+33 1 23 45 67 89", "555-123-4567"]),
+        ("+49 30 123456 4111 1111 1111 1111", ["+49 30 123456", "4111 1111 1111 1111"]),
+        ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20", []),
+    ],
+)
+def test_pseudonyms_of_values_side_by_side(text, values):
+    key = b"test key"
+    new, n = pseudonyms.replaced(text, key)
+    want = text
+    for value in values:
+        want = want.replace(value, pseudonyms.replaced(value, key)[0])
+    assert (new, n) == (want, len(values)) and not any(v in new for v in values)
+    assert pseudonyms.replaced(new, key, undo=True) == (text, n)
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [
         ("a/LICENSE", "Licensed under the Apache License, Version 2.0."),

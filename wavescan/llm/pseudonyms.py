@@ -23,15 +23,29 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 DIGITS, LOWER, UPPER, HEX, HEX_UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef", "0123456789ABCDEF"
 
-NUMBERS = re.compile(
-    r"(?<![\w.+])(?:"
-    r"(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])|"
-    r"(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)|"
-    r"(?P<card>\d(?:[ -]?\d){12,18})(?!\w)|"
-    r"(?P<social>\d{3}-\d\d-\d{4})(?!\w)|"
-    r"(?P<phone>\+?\d{0,3}[ -]?\(\d{2,4}\) ?\d{3,4}[ -]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d){7,12}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)"
-    r")"
-)
+#: Where a number may begin, and what it may be there, in the order of trial. Shapes that show where
+#: a value ends come first, so that a value next to others is found whole. A card number of any
+#: other grouping is all that stands there or, next to more digits, groups of four or more, as
+#: shorter ones are mostly tables and thousands.
+BEGIN = re.compile(r"(?<![\w.+])[\d+(](?=[\d ()+./-]{6})")
+DATE, SOCIAL, LOCAL = r"(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])", r"\d{3}-\d\d-\d{4}(?!\w)", r"\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)"
+CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"
+OTHER = rf"{DATE}|{SOCIAL}|{LOCAL}"
+SHAPES = [
+    (kind, re.compile(shape))
+    for kind, shape in [
+        ("date", DATE),
+        ("address", r"\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"),
+        ("social", SOCIAL),
+        ("phone", LOCAL),
+        ("card", CARD),
+        ("card", rf"(?<!\d[ -])\d(?:(?:-| (?!{OTHER}))?\d){{12,18}}(?!\w|[ -]\d)"),
+        *[("card", rf"\d(?:(?:(?<=\d{{4}})(?:-| (?!{OTHER}|{CARD})))?\d){{{n - 1}}}(?!\w)") for n in range(19, 12, -1)],
+        ("phone", r"(?:\+?\d{1,3}[ -]?|\+ ?)?\(\d{2,4}\) ?\d{3,4}[ -]?\d{3,4}(?!\w)"),
+        ("phone", rf"\+\d{{1,3}}[ .-]?\d(?:(?:[.-]| (?!{OTHER}|{CARD}))?\d){{6,11}}(?!\w)"),
+        ("phone", r"\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w)"),
+    ]
+]
 MAIL = re.compile(r"(?<![\w.+-])([\w.+-]{1,64})@(?=[A-Za-z0-9-]{1,63}\.[A-Za-z])")
 SECRET = re.compile(r"\b(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})\b")
 
@@ -125,15 +139,24 @@ def digits_only(kind: str) -> Callable[[str, bytes, bool], str]:
 KINDS = {"date": day, "address": address, "card": card, "social": digits_only("social"), "phone": digits_only("phone")}
 
 
+def numbers_replaced(text: str, key: bytes, undo: bool) -> tuple[str, int]:
+    """`text` with pseudonyms for its numbers, and how many there are. What is no value as a whole
+    may still begin with one, or hold one further on."""
+    out, done, at = [], 0, 0
+    while begin := BEGIN.search(text, at):
+        at = begin.start()
+        for kind, shape in SHAPES:
+            if (m := shape.match(text, at)) and (new := KINDS[kind](m[0], key, undo)) is not None:
+                out += [text[done:at], new]
+                done = at = m.end()
+                break
+        else:
+            at += 1
+    return "".join([*out, text[done:]]), len(out) // 2
+
+
 def replaced(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
     """`text` with pseudonyms, and how many there are."""
-    n = 0
-
-    def number(m: re.Match) -> str:
-        nonlocal n
-        new = KINDS[m.lastgroup](m[0], key, undo)
-        n += new is not None
-        return m[0] if new is None else new
 
     def name(m: re.Match) -> str:
         nonlocal n
@@ -145,7 +168,7 @@ def replaced(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
         n += 1
         return spelled(m[0], [HEX if m[0] == m[0].lower() else HEX_UPPER], key, "secret", undo)
 
-    text = NUMBERS.sub(number, text)
+    text, n = numbers_replaced(text, key, undo)
     text = SECRET.sub(secret, text)
     if "@" in text:
         text = MAIL.sub(name, text)
@@ -156,10 +179,11 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", count: str = "
     """`docs` with personal values in `text` replaced and their number in `count`.
 
     Found are card numbers with a right check digit, real dates, IPv4 addresses, phone and social
-    security numbers, names in mail addresses, and hexadecimal secrets. Numbers that fail their
-    check stay. Null texts stay null with a count of 0. `undo` turns pseudonyms back, as long as
-    `key` (1 to 64 bytes) is the same. Rows and other columns stay as they are, but for a column
-    named like `count`, which is replaced.
+    security numbers, names in mail addresses, and hexadecimal secrets, also side by side. Numbers
+    that fail their check stay. Null texts stay null with a count of 0. `undo` turns pseudonyms
+    back, as long as `key` (1 to 64 bytes) is the same; only where a card number stands next to
+    other groups of digits can chance make a valid number across both, which is then taken for one.
+    Rows and other columns stay as they are, but for a column named like `count`, which is replaced.
     """
     docs = docs.drop(count)
     schema = T.StructType([*docs.schema.fields, T.StructField(count, T.LongType())])
