@@ -206,6 +206,38 @@ def test_pseudonyms_of_values_side_by_side(text, values):
     assert pseudonyms.replaced(new, key, undo=True) == (text, n)
 
 
+def test_usual_notices_name_their_licence(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n"
+    gnu = "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} General Public\n# License as published by the Free Software Foundation; either\n# version {} of the License, or (at your option) any later version.\nimport os"
+    want = {
+        "Released under the MIT License.": "MIT",
+        "MIT License\n\nCopyright (c) 2020 Somebody": "MIT",
+        "// SPDX-License-Identifier: MIT\nint x;": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated documentation\nfiles, to deal in the Software without restriction, including\nwithout limitation the rights to use, copy, modify, merge, publish,\ndistribute, sublicense, and/or sell copies of the Software": "MIT",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        gnu.format("Lesser", "2.1"): "LGPL-2.1",
+        gnu.format("Affero", "3"): "AGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nEveryone is permitted to copy": "GPL-3.0",
+        bsd: "BSD-2-Clause",
+        bsd + "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n": "BSD-3-Clause",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "ISC",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Released under the License": None,
+        "Version 2.0": None,
+        "er kam\nmit\ndem Zug": None,
+    }
+    rows = [(str(i), t) for i, t in enumerate(want)] + [(f"more{i}", "\n".join(prose(i, 50))) for i in range(20)]
+    got = {r.text: r.licence for r in licences.licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {t: got[t] for t in want} == want
+
+
+def test_unknown_licence_file_stops_inheritance(spark):
+    rows = [("LICENSE", "Released under the MIT License."), ("a/LICENSE.txt", "All rights are mine."), ("a/b/x.py", "pass"), ("c/license_check.py", "pass"), ("c/x.py", "pass"), ("d/LICENSE", " "), ("d/x.py", "pass")]
+    got = {r.path: (r.licence, r.inherited) for r in licences.licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {"LICENSE": ("MIT", False), "a/LICENSE.txt": ("unknown", False), "a/b/x.py": ("unknown", True)} | {p: ("MIT", True) for p in ("c/license_check.py", "c/x.py", "d/LICENSE", "d/x.py")}
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [
         ("a/LICENSE", "Licensed under the Apache License, Version 2.0."),
