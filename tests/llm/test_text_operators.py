@@ -119,6 +119,16 @@ def test_repeated_passages_go_once(documents):
     assert got[13].text == f"short\n{lines}" and len(got[14].text) < len(lines) and got[14].text.endswith("more")
 
 
+def test_rare_languages_are_learned(spark):
+    def text(letters, seed):
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(40))
+
+    rows = [(i, text("aeiou", i), "common") for i in range(400)] + [(i, text("xyzqk", i), "rare") for i in range(400, 403)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=20, folds=1, held_out=1)
+    assert set(model.languages) == {"common", "rare"}
+
+
 def test_language_of_unseen_texts(documents):
     def text(letters, seed):
         draw = random.Random(seed)

@@ -16,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavescan.llm.sampling import fold, labelled_sample
+from wavescan.llm.sampling import fold, sample_of_each
 from wavescan.llm.words import BASE, BYTE_VALUE, LOWER, Block, byte_class, lists, map_blocks, mixed
 
 UNKNOWN = "und"
 #: Vector size in bits, n-gram lengths in bytes, rows of a block (a block's vectors are dense).
 BITS, LENGTHS, ROWS = 11, (1, 2, 3), 512
-CLUSTERS, TRAINING_ROWS = 4, 2000
+CLUSTERS, TRAINING_ROWS = 4, 250
+#: The rows are those of each language; 250 take 2 MB where the model is fitted.
 #: A text is rejected when its greatest cosine is below this part of the smallest in training.
 MARGIN = 0.25
 FOLDS, HELD_OUT = 4, 2
@@ -82,9 +83,9 @@ def clusters(vectors: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
 
 
 def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", rows: int = TRAINING_ROWS, folds: int = FOLDS, held_out: int = HELD_OUT) -> LanguageModel:
-    """A model from at most `rows` documents with text and language outside the held-out fold."""
+    """A model from at most `rows` documents of each language outside the held-out fold."""
     labels = docs.where(fold(docs[key], folds) != held_out).select(key, language)
-    sample = labelled_sample(docs.select(key, text), labels, key, rows)
+    sample = sample_of_each(docs.select(key, text), labels, key, rows)
 
     def count(block: Block, _: pa.RecordBatch) -> list:
         counts = ngram_counts(block)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, rows: int, bal
     else:
         picked = picked.orderBy(F.xxhash64(key), key).limit(rows)
     return docs.join(F.broadcast(picked), key).limit(rows)  # `rows` bounds what is sent to every task
+
+
+def sample_of_each(docs: DataFrame, labels: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most `rows` rows of `docs` for each label in `labels` (key, label), with that `label`.
+
+    Rows are picked like those of `labelled_sample`, but each label has its own draw, so that rare
+    ones are never left out. Of rows that share a key, one remains, with the smallest values.
+    """
+    picked = labels.select(labels.columns[0], labels.columns[1]).toDF(key, "label").dropna().groupBy(key).agg(F.min("label").alias("label"))
+    # Hashes are spread evenly, so the smallest of a frequent label are found below a bound, and no
+    # task ranks all its rows.
+    counts = picked.groupBy("label").agg(F.count("*").alias("_n"))
+    below = (F.xxhash64(key) / F.lit(2.0**64) + 0.5) * F.col("_n") <= 2 * rows + 100
+    picked = picked.join(F.broadcast(counts), "label").where(below).drop("_n")
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(key), key))
+    picked = picked.withColumn("_rank", rank).where(F.col("_rank") <= rows).drop("_rank")
+    return docs.join(F.broadcast(picked), key).groupBy(key, "label").agg(*[F.min(c).alias(c) for c in docs.columns if c != key])
