@@ -129,6 +129,22 @@ def test_rare_languages_are_learned(spark):
     assert set(model.languages) == {"common", "rare"}
 
 
+def test_texts_far_from_all_languages_are_rejected(spark):
+    words = "the of and to in that it was for on are with they be at one have this from by hot but some what there we can out other were all your when up use how said an each she".split()
+
+    def text(seed, n):
+        draw = random.Random(seed)
+        return " ".join(draw.choice(words) for _ in range(n))
+
+    # The junk is made up for the test.
+    draw = random.Random(7)
+    junk = ["Все люди рождаются свободными и равными в своем достоинстве и правах", "人人生而自由,在尊严和权利上一律平等。", "".join(draw.choice("bcdfgjkqvxzBCDFGJKQVXZ019 ") for _ in range(400))]
+    clean = [text(1000, 3), text(1001, 12), text(1002, 500), "the", "Was that it?"]
+    model = language.fit_languages(spark.createDataFrame([(i, text(i, 5 + i), "en") for i in range(200)], "doc_id long, text string, lang string"))
+    got = {r.text: r.rejected for r in language.identify(spark.createDataFrame([(t,) for t in junk + clean], "text string"), model).collect()}
+    assert got == dict.fromkeys(junk, True) | dict.fromkeys(clean, False)
+
+
 def test_language_of_unseen_texts(documents):
     def text(letters, seed):
         draw = random.Random(seed)

@@ -2,8 +2,8 @@
 
 A text is a vector of counts of its hashed letter n-grams, weighted by rarity and scaled to
 length 1. Each language has several centroids, found by clustering its training texts. A text
-gets the language of the centroid with the greatest cosine. Texts that lie further from every
-centroid than any training text by a wide margin are rejected.
+gets the language of the centroid with the greatest cosine. Texts that lie further from it than
+nearly all training texts of that centroid with as many different n-grams are rejected.
 """
 
 from __future__ import annotations
@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavescan.llm.sampling import fold, sample_of_each
-from wavescan.llm.words import BASE, BYTE_VALUE, LOWER, Block, byte_class, lists, map_blocks, mixed
+from wavescan.llm.words import BASE, BYTE_VALUE, LOWER, Block, blocks, byte_class, lists, map_blocks
 
 UNKNOWN = "und"
 #: Vector size in bits, n-gram lengths in bytes, rows of a block (a block's vectors are dense).
 BITS, LENGTHS, ROWS = 11, (1, 2, 3), 512
+#: Centroids and training rows of each language; 250 rows take 2 MB where the model is fitted.
 CLUSTERS, TRAINING_ROWS = 4, 250
-#: The rows are those of each language; 250 take 2 MB where the model is fitted.
-#: A text is rejected when its greatest cosine is below this part of the smallest in training.
-MARGIN = 0.25
+#: A text is rejected when its greatest cosine is below MARGIN times this quantile of the training
+#: cosines. Those come from whole texts and their beginnings of so many characters, and are taken
+#: for all centroids together where one has fewer than ENOUGH.
+MARGIN, QUANTILE, ENOUGH = 0.6, 0.01, 50
+BEGINNINGS = tuple(1 << n for n in range(11))
 FOLDS, HELD_OUT = 4, 2
 LETTER = byte_class(bytes([*range(65, 91), *range(97, 123), *range(128, 256)]))
 #: Anything but a letter counts as a space.
@@ -50,12 +53,12 @@ def ngram_counts(block: Block) -> np.ndarray:
 @dataclass
 class LanguageModel:
     """Weights of the vector's cells, unit centroids and the language of each, and the least
-    cosine that is not rejected."""
+    cosine that is not rejected, by centroid and `richness`."""
 
     weight: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    least: float
+    least: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         v = np.sqrt(counts) * self.weight
@@ -68,6 +71,23 @@ class LanguageModel:
         near = self.vectors(counts) @ self.centroids.T
         return near.argmax(1), np.clip(near.max(1), 0, 1)
 
+    def calibrate(self, counts: list[np.ndarray]) -> None:
+        """Set the least cosines from texts that must not be rejected."""
+        which, near = (np.concatenate(x) for x in zip(*map(self.nearest, counts), strict=True))
+        rich = np.concatenate([richness(c) for c in counts])
+        self.least = np.zeros((len(self.languages), BITS + 1))
+        for k in range(1, BITS + 1):
+            everyone = near[rich == k]
+            for i in range(len(self.languages)):
+                own = near[(rich == k) & (which == i)]
+                own = own if len(own) >= ENOUGH else everyone
+                self.least[i, k] = MARGIN * np.quantile(own, QUANTILE) if len(own) else self.least[i, k - 1]
+
+
+def richness(counts: np.ndarray) -> np.ndarray:
+    """For each text the binary logarithm of its number of different n-grams, rounded down."""
+    return np.log2(np.maximum((counts > 0).sum(1), 1)).astype(np.int64)
+
 
 def clusters(vectors: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
     """Up to `k` unit centroids by cosine k-means, begun with vectors far from each other."""
@@ -87,22 +107,25 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     labels = docs.where(fold(docs[key], folds) != held_out).select(key, language)
     sample = sample_of_each(docs.select(key, text), labels, key, rows)
 
-    def count(block: Block, _: pa.RecordBatch) -> list:
+    def count(block: Block, rows: pa.RecordBatch) -> list:
         counts = ngram_counts(block)
-        return [lists(counts.ravel(), np.arange(len(block) + 1) << BITS)]
+        return [lists(counts.ravel(), np.arange(len(block) + 1) << BITS), pc.utf8_slice_codeunits(rows.column(text), 0, BEGINNINGS[-1])]
 
-    found = map_blocks(sample.where(F.col(text).isNotNull()), text, ["label"], "counts array<float>", count, max_rows=ROWS).toArrow()
+    found = map_blocks(sample.where(F.col(text).isNotNull()), text, ["label"], "counts array<float>, beginning string", count, max_rows=ROWS).toArrow()
     names = np.array(found["label"].to_pylist(), object)
     counts = found["counts"].combine_chunks().flatten().to_numpy().reshape(len(names), 1 << BITS)
-    names, counts = names[counts.any(1)], counts[counts.any(1)]
+    lettered = has_letter(found["beginning"].combine_chunks())
+    beginnings = found["beginning"].combine_chunks().filter(pa.array(lettered))
+    names, counts = names[lettered], counts[lettered]
     seen = (counts > 0).sum(0)
-    model = LanguageModel((np.log((1 + len(names)) / (1 + seen)) + 0.1).astype(np.float32), np.zeros((0, 1 << BITS), np.float32), [], 0.0)
+    model = LanguageModel((np.log((1 + len(names)) / (1 + seen)) + 0.1).astype(np.float32), np.zeros((0, 1 << BITS), np.float32), [], np.zeros((0, BITS + 1)))
     if len(names):
         vectors = model.vectors(counts)
         parts = {name: clusters(vectors[names == name], CLUSTERS) for name in sorted(set(names))}
         model.centroids = np.concatenate(list(parts.values())).astype(np.float32)
         model.languages = [name for name, part in parts.items() for _ in part]
-        model.least = MARGIN * float(model.nearest(counts)[1].min())
+        short = [pc.utf8_slice_codeunits(beginnings, 0, n) for n in BEGINNINGS]
+        model.calibrate([counts, *[ngram_counts(b) for part in short for b in blocks(part.filter(pa.array(has_letter(part))), max_rows=ROWS)]])
     return model
 
 
@@ -121,11 +144,13 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     docs = docs.drop("lang_pred", "score", "rejected")
 
     def judge(block: Block, rows: pa.RecordBatch) -> list:
-        which, score = model.nearest(ngram_counts(block))
+        counts = ngram_counts(block)
+        which, score = model.nearest(counts)
         known = has_letter(rows.column(text)) & bool(model.languages)
         names = [model.languages[i] if k else UNKNOWN for i, k in zip(which, known, strict=True)]
         score = np.where(known, score, 0.0)
-        return [pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(~known | (score < model.least))]
+        least = model.least[which, richness(counts)] if model.languages else 0.0
+        return [pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(~known | (score < least))]
 
     return map_blocks(docs, text, docs.columns, "lang_pred string, score double, rejected boolean", judge, max_rows=ROWS)
 
