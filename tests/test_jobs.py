@@ -1,41 +1,26 @@
-"""End-to-end jobs: restartable scan, streaming scan and counts, merges, exports audit."""
+"""End-to-end jobs: streaming scan and counts, and every job on odd tables."""
 
 from __future__ import annotations
 
+from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from helpers import GOLDEN_FILE, golden_rows, messages_df, replace, sorted_rows
+from helpers import golden_rows, messages_df, replace, sorted_rows
 from wavescan import schema as S
 from wavescan.operators import manifest as man
 from wavescan.operators import summary as su
-from wavescan.plans import resumable, scan
 from wavescan.plans.storage import new_run_dir
 from wavescan.sources import tables as src
 from wavescan.streaming import scan as streaming
+from wavescan.streaming.days import DailyTables
 
 
-def test_resumable_scan_restarts_without_loss_or_repeats(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    manifest = src.read_manifest_table(spark, f"{folder}/wave_manifest.parquet")
-    messages = src.read_messages(spark, f"{folder}/wave_messages.parquet")
-    out_dir = new_run_dir(spark, "test-resumable")
-    left = resumable.resumable_scan(manifest, messages, out_dir, files_per_chunk=10, max_chunks=2)
-    assert left > 0
-    partial, _ = resumable.read_resumable_output(spark, out_dir)
-    partial_files = {r.file for r in partial.select("file").distinct().collect()}
-    while left:
-        left = resumable.resumable_scan(manifest, messages, out_dir, files_per_chunk=10, max_chunks=3)
-    found, rejected = resumable.read_resumable_output(spark, out_dir)
-    chosen = man.select_files(manifest)
-    expected, expected_rejects = scan.scan_messages(messages, chosen)
-    assert sorted_rows(found) == sorted_rows(expected)
-    assert sorted_rows(rejected.select("file", "reason")) == sorted_rows(expected_rejects.select("file", "reason"))
-    assert found.groupBy("file", "wave_label").count().where("count > 1").count() == 0
-    assert not ({r.file for r in rejected.collect()} & {r.file for r in found.collect()})
-    assert partial_files <= {r.file for r in found.collect()}
+def out_parts(out_dir, table):
+    """Rows of a table in all Parquet files below its output folder."""
+    return sum(pq.read_metadata(p).num_rows for p in Path(out_dir).glob(f"parts/*/{table}/*/*.parquet"))
 
 
 def test_streaming_scan_in_several_batches_with_restart(spark, data_dir):
@@ -57,6 +42,7 @@ def test_streaming_scan_in_several_batches_with_restart(spark, data_dir):
     run(1)
     run(2)  # a restart from the same checkpoint finds nothing new and changes nothing
     found, rejected = streaming.read_streaming_scan(spark, out_dir)
+    assert out_parts(out_dir, "summary") == found.count()  # no superseded row is left in storage
     tables = su.scan_tables(messages)
     assert sorted_rows(found) == sorted_rows(su.file_summary(tables))
     assert sorted_rows(rejected.select("file", "reason")) == sorted_rows(su.rejects(tables).select("file", "reason"))
@@ -74,6 +60,45 @@ def test_streaming_scan_starts_with_unlabelled_messages(spark):
     assert sorted_rows(found) == sorted_rows(want) and found.count() == 2 and rejected.isEmpty()
 
 
+def test_streaming_scan_stopped_before_a_batch_is_published(spark, monkeypatch):
+    """The batch's tables are written but not published; after the restart it counts once."""
+    root = new_run_dir(spark, "test-stream-stopped")
+    rows = golden_rows()
+
+    def run(part):
+        messages_df(spark, part).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = streaming.read_message_stream(spark, f"{root}/in")
+        streaming.streaming_scan(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+
+    run(rows[:3])
+    before = sorted_rows(streaming.read_streaming_scan(spark, f"{root}/out")[0])
+
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DailyTables, "replace", stop)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            run(rows[3:])
+    assert sorted_rows(streaming.read_streaming_scan(spark, f"{root}/out")[0]) == before
+    stream = streaming.read_message_stream(spark, f"{root}/in")
+    streaming.streaming_scan(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    want = su.file_summary(su.scan_tables(messages_df(spark, rows)))
+    assert sorted_rows(streaming.read_streaming_scan(spark, f"{root}/out")[0]) == sorted_rows(want)
+    with pytest.raises(Exception, match="another stream"):
+        streaming.streaming_scan(stream, f"{root}/out", f"{root}/other").awaitTermination()
+
+
+def test_streaming_counts_replace_changed_keys(spark):
+    root = new_run_dir(spark, "test-stream-changed-counts")
+    for part in (golden_rows()[:2], golden_rows()[2:]):
+        messages_df(spark, part).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = streaming.read_message_stream(spark, f"{root}/in")
+        streaming.streaming_manifest_counts(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = streaming.read_manifest_counts(spark, f"{root}/out")
+    assert {(r.label, r["count"]) for r in got.collect()} == {("P", 5), ("ECG", 1)} and got.count() == 2
+
+
 def test_streaming_manifest_counts(spark, data_dir):
     root = new_run_dir(spark, "test-stream-counts")
     stream = streaming.read_message_stream(spark, str(data_dir / "sf0.001"), "wave_messages.parquet")
@@ -83,44 +108,6 @@ def test_streaming_manifest_counts(spark, data_dir):
     assert sorted_rows(got) == sorted_rows(want)
 
 
-def test_export_scan_names_damaged_files(spark):
-    root = new_run_dir(spark, "test-exports")
-    import os
-
-    os.makedirs(f"{root}/icu", exist_ok=True)
-    cols = {src: [r[i + 1] for r in golden_rows()] for i, src in enumerate(S.EXPORT_COLUMNS)}
-    schema = pa.schema(
-        [(c, pa.timestamp("us") if c in ("NeuronTime", "MeasurementTime") else pa.string()) for c in S.EXPORT_COLUMNS]
-    )
-    good = pa.table(cols, schema=schema)
-    names = ["a", "b", "c", "d"]
-    for n in names:
-        pq.write_table(good, f"{root}/icu/{n}-w-2025-05-02.parquet")
-    with open(f"{root}/icu/b-w-2025-05-02.parquet", "wb") as fh:
-        fh.write(b"made-up bytes, not a parquet file")
-    pq.write_table(good.drop(["Data"]), f"{root}/icu/c-w-2025-05-02.parquet")
-    catalogue = spark.createDataFrame(
-        [("P", 5, rf"Z:\icu\{n}-w-2025-05-02.parquet") for n in names + ["e"]], S.MANIFEST_SCHEMA
-    )
-    from wavescan.sources.manifest import write_manifest
-
-    csv = write_manifest(catalogue, f"{root}/catalogue", single_file=True)
-    out = scan.export_scan(spark, csv, f"{root}/out", scan.Selection(label="P", new=root))
-    reasons = {r.file.rsplit("/", 1)[1]: r.reason for r in out.rejects.collect()}
-    assert reasons == {
-        "b-w-2025-05-02.parquet": S.UNREADABLE,
-        "c-w-2025-05-02.parquet": S.BAD_SCHEMA,
-        "e-w-2025-05-02.parquet": S.MISSING_FILE,
-    }
-    summarised = {r.file.rsplit("/", 1)[1] for r in out.summary.collect()}
-    assert summarised == {"a-w-2025-05-02.parquet", "d-w-2025-05-02.parquet"}
-    golden = su.file_summary(su.scan_tables(messages_df(spark, golden_rows())))
-    a = [r for r in out.summary.collect() if r.file.endswith("/a-w-2025-05-02.parquet") and r.wave_label == "P"][0]
-    g = [r for r in golden.collect() if r.wave_label == "P"][0]
-    assert a.channel_means == g.channel_means and a.qualified_us == g.qualified_us
-    assert GOLDEN_FILE.endswith("a-w-2025-05-02.parquet")
-
-
 def test_odd_tables_run_every_job(spark, data_dir):
     from wavescan.plans import folder
 

@@ -310,22 +310,17 @@ def scan_tables(
     labels: Sequence[str] | None = None,
     lo: float = S.DEFAULT_LO,
     hi: float = S.DEFAULT_HI,
-    expected_rows: DataFrame | None = None,
     checkpoint: bool = False,
     median_accuracy: int | None = None,
 ) -> ScanTables:
     """Build the channel, label and file tables of a summary run over `messages`.
 
-    `expected_rows` (path, num_rows), when given, holds each file's row count from its
-    Parquet footer; a file that yields a different number of rows is rejected as
-    unreadable (damaged pages behind a sound footer).
-
     With `checkpoint`, the channel-level table (small: one row per channel) is written to
     the checkpoint folder, so several outputs derived from it scan the messages once.
     """
     wanted = normalize_labels(labels)
     channels = channel_table(messages, wanted, median_accuracy)
-    return tables_from_channels(channels, wanted, lo, hi, expected_rows, checkpoint)
+    return tables_from_channels(channels, wanted, lo, hi, checkpoint)
 
 
 def tables_from_channels(
@@ -333,7 +328,6 @@ def tables_from_channels(
     labels: Sequence[str] | None = None,
     lo: float = S.DEFAULT_LO,
     hi: float = S.DEFAULT_HI,
-    expected_rows: DataFrame | None = None,
     checkpoint: bool = False,
     by_file: bool = True,
 ) -> ScanTables:
@@ -384,30 +378,18 @@ def tables_from_channels(
         "_bad_type_labels": labels_where(F.col("label_bad_type")),
         "_present": F.collect_set(F.when(sel, F.col("wave_label"))).over(by_file),
     }
-    if expected_rows is not None:
-        file_level["_file_rows"] = F.sum("channel_rows").over(by_file)
     ch = ch.withColumns(file_level)
     if wanted:
         missing = F.array_sort(F.array_except(F.array(*[F.lit(w) for w in wanted]), F.col("_present")))
     else:
         missing = F.array().cast("array<string>")
-    if expected_rows is not None:
-        expected = expected_rows.select(F.col("path").alias("file"), F.col("num_rows").alias("_expected"))
-        ch = ch.join(expected, "file", "left")
-        short = F.coalesce(F.col("_file_rows") != F.col("_expected"), F.lit(False))
-        unreadable = F.when(
-            short, F.array(F.format_string("%d of %d footer rows read", F.col("_file_rows"), F.col("_expected")))
-        ).otherwise(F.array().cast("array<string>"))
-    else:
-        unreadable = F.array().cast("array<string>")
-    ch = ch.withColumns({"_missing_labels": missing, "_unreadable": unreadable})
+    ch = ch.withColumn("_missing_labels", missing)
 
     checks = [
         (S.BAD_CHANNEL, "_bad_channel_ids", "channel ids that are not 32-bit integers: "),
         (S.BAD_SAMPLE, "_bad_sample_labels", "payloads that fail to decode in labels: "),
         (S.BAD_TYPE, "_bad_type_labels", "unsupported sample type in labels: "),
         (S.MISSING_LABEL, "_missing_labels", "configured labels absent: "),
-        (S.UNREADABLE, "_unreadable", "damaged pages: "),
     ]
     reason = F.lit(None).cast("string")
     for code, col, _ in reversed(checks):
@@ -466,7 +448,6 @@ def summarize(
     lo: float = S.DEFAULT_LO,
     hi: float = S.DEFAULT_HI,
     scanned_paths: DataFrame | None = None,
-    expected_rows: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(summary, rejects) of a batch of messages.
 
@@ -477,7 +458,7 @@ def summarize(
         messages = messages.join(
             scanned_paths.select(F.col("path").alias("file")).distinct(), "file", "left_semi"
         )
-    tables = scan_tables(messages, labels, lo, hi, expected_rows)
+    tables = scan_tables(messages, labels, lo, hi)
     return file_summary(tables), rejects(tables, scanned_paths)
 
 

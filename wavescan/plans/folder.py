@@ -209,8 +209,13 @@ def manifest_trial_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_scan(spark: SparkSession, folder: str) -> DataFrame:
-    paths = small_side(man.select_files(_manifest(spark, folder)).select(F.col("path").alias("file")))
-    return _messages(spark, folder).join(paths, "file", "left_semi")
+    return src.of_selected_files(_messages(spark, folder), small_side(man.select_files(_manifest(spark, folder))))
+
+
+def dated_message_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The selected files' messages from a copy of the table stored by recording date."""
+    table = src.write_by_date(_messages(spark, folder), new_run_dir(spark, "messages_by_date"))
+    return src.of_selected_files(src.read_by_date(spark, table), small_side(man.select_files(_manifest(spark, folder))))
 
 
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,8 +249,7 @@ def batch_report(spark: SparkSession, folder: str) -> DataFrame:
 def resumable_scan(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     out_dir = new_run_dir(spark, "resumable_scan")
-    resumable.resumable_scan(_manifest(spark, folder), _messages(spark, folder), out_dir)
-    return resumable.read_resumable_output(spark, out_dir)[0]
+    return resumable.resumable_scan(_manifest(spark, folder), f"{folder}/wave_messages.parquet", out_dir).summary
 
 
 def streaming_waveform_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,114 +1,64 @@
 """The flagship scan made restartable.
 
-The selected files are dealt into a fixed number of chunks by a hash of their path, so a
-rerun with the same inputs deals them identically.
-
-1. One pass over the messages reduces them to the per-channel table (the decoding and
-   attribute passes of the summary), written partitioned by chunk to a staging folder
-   and renamed into place in one file-system operation. This is the only pass over the
-   messages; a rerun that finds the table skips it.
-2. Each chunk is then finished from its own partition of that small table: its summary
-   and rejects are written to a private staging folder, which is renamed into
-   `committed/chunk=K`. The committed folders are the record of completed work: a rerun
-   skips them, a stop before the rename leaves nothing visible, and each file's rows
-   appear all together or not at all.
+The message table is scanned in groups of its part files. Each group's messages are reduced to
+mergeable partial results, which are kept as finished work. When all groups are there, their results
+are merged, and summary and rejects are published together.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wavescan import schema as S
 from wavescan.operators.joins import small_side
-from wavescan.operators.summary import channel_table, file_summary, rejects, tables_from_channels
-from wavescan.plans.scan import Selection
-from wavescan.plans.storage import Files, ensure_checkpoint_dir
-
-COMMITTED = "committed"
-STAGING = "_staging"
-CHANNELS = "_channels"
-
+from wavescan.operators.partial import merged, partial_results, partial_schemas, tables_from_partial
+from wavescan.operators.summary import file_summary, rejects
+from wavescan.plans.groups import FinishedGroups
+from wavescan.plans.scan import ScanOutput, Selection, publish_scan
+from wavescan.plans.storage import ensure_checkpoint_dir
+from wavescan.sources.exports import literal_path
+from wavescan.sources.tables import of_selected_files
 
-def chunk_count(selected: DataFrame, files_per_chunk: int) -> int:
-    """Number of chunks for a selection: a pure function of its size."""
-    return max(1, math.ceil(selected.count() / max(1, files_per_chunk)))
 
+def part_groups(spark: SparkSession, table: str, files_per_group: int) -> list[list[tuple]]:
+    """The part files of a Parquet table as (path, length, time), in groups of neighbouring files.
 
-def _chunk_of(path: F.Column, n: int) -> F.Column:
-    return F.pmod(F.xxhash64(path), F.lit(n)).cast("int")
-
-
-def _commit(files: Files, staging: str, target: str) -> None:
-    if not files.rename(staging, target):
-        raise RuntimeError(f"could not commit {target}")
+    The reader needs these names on the driver anyway; file contents are not opened.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table)
+    parts = sorted(map(tuple, listing.select("path", "length", "modificationTime").collect()))
+    return [parts[i : i + files_per_group] for i in range(0, len(parts), files_per_group)]
 
 
 def resumable_scan(
     manifest: DataFrame,
-    messages: DataFrame,
+    message_table: str,
     out_dir: str,
     selection: Selection | None = None,
     labels: Sequence[str] | None = None,
     lo: float = S.DEFAULT_LO,
     hi: float = S.DEFAULT_HI,
-    files_per_chunk: int = 2000,
-    max_chunks: int | None = None,
-) -> int:
-    """Run (or resume) the scan into `out_dir`; return the number of chunks still to do.
-
-    `max_chunks` limits the chunks finished by this call (a planned stop); the output is
-    complete once the return value is 0.
-    """
+    files_per_group: int = 256,
+) -> ScanOutput:
+    """Run the scan of the Parquet table at `message_table` into `out_dir`, or finish a run of it
+    that was stopped, and return what was published."""
     spark = manifest.sparkSession
     ensure_checkpoint_dir(spark)
-    files = Files(spark)
-    chosen = (selection or Selection()).apply(manifest).select("path")
-    n = chunk_count(chosen, files_per_chunk)
-    dealt = chosen.withColumn("_chunk", _chunk_of(F.col("path"), n))
-
-    channels_dir = f"{out_dir}/{CHANNELS}"
-    if not files.exists(channels_dir):
-        paths = small_side(dealt.select(F.col("path").alias("file")))
-        picked = messages.join(paths, "file", "left_semi")
-        staging = f"{out_dir}/{STAGING}/channels-{uuid.uuid4().hex}"
-        channel_table(picked, labels).withColumn("_chunk", _chunk_of(F.col("file"), n)).write.partitionBy(
-            "_chunk"
-        ).parquet(staging)
-        files.mkdirs(out_dir)
-        _commit(files, staging, channels_dir)
-
-    # The declared layout of the channel table, so a table without rows reads back too.
-    layout = channel_table(messages.limit(0), labels).withColumn("_chunk", F.lit(0)).schema
-    done = set(files.children(f"{out_dir}/{COMMITTED}"))
-    todo = [k for k in range(n) if f"chunk={k}" not in done]
-    processed = 0
-    for k in todo:
-        if max_chunks is not None and processed >= max_chunks:
-            break
-        part = spark.read.schema(layout).parquet(channels_dir).where(F.col("_chunk") == F.lit(k)).drop("_chunk")
-        tables = tables_from_channels(part, labels, lo, hi, by_file=False)
-        scanned = dealt.where(F.col("_chunk") == F.lit(k)).select("path")
-        staging = f"{out_dir}/{STAGING}/chunk={k}-{uuid.uuid4().hex}"
-        file_summary(tables).write.mode("overwrite").parquet(f"{staging}/summary")
-        rejects(tables, scanned).write.mode("overwrite").parquet(f"{staging}/rejects")
-        files.mkdirs(f"{out_dir}/{COMMITTED}")
-        _commit(files, staging, f"{out_dir}/{COMMITTED}/chunk={k}")
-        processed += 1
-    return len(todo) - processed
-
-
-def read_resumable_output(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(summary, rejects) of every committed chunk of a resumable scan."""
-    files = Files(spark)
-    chunks = sorted(c for c in files.children(f"{out_dir}/{COMMITTED}") if c.startswith("chunk="))
-    if not chunks:
-        return spark.createDataFrame([], S.SUMMARY_SCHEMA), spark.createDataFrame([], S.REJECT_SCHEMA)
-    base = f"{out_dir}/{COMMITTED}"
-    summary = spark.read.schema(S.SUMMARY_SCHEMA).parquet(*[f"{base}/{c}/summary" for c in chunks])
-    rejected = spark.read.schema(S.REJECT_SCHEMA).parquet(*[f"{base}/{c}/rejects" for c in chunks])
-    return summary, rejected
+    selection = selection or Selection()
+    paths = small_side(selection.apply(manifest).select("path"))
+    # A changed catalogue selects other files, so it makes other groups.
+    chosen = paths.selectExpr("count(*)", "bit_xor(xxhash64(path))").first()
+    groups = FinishedGroups(spark, out_dir)
+    for parts in part_groups(spark, message_table, files_per_group):
+
+        def write(folder: str, parts: list[tuple] = parts) -> None:
+            messages = spark.read.schema(S.MESSAGE_SCHEMA).parquet(*[literal_path(part[0]) for part in parts])
+            for table, rows in partial_results(of_selected_files(messages, paths), labels).items():
+                rows.write.parquet(f"{folder}/{table}")
+
+        groups.finish(parts, (tuple(chosen), labels and list(labels)), write)
+    results = {table: groups.read(table, schema) for table, schema in partial_schemas(spark).items()}
+    tables = tables_from_partial(merged(results), labels, lo, hi)
+    return publish_scan(file_summary(tables), rejects(tables, paths), out_dir)

@@ -20,9 +20,10 @@ from wavescan import schema as S
 from wavescan.operators.joins import small_side
 from wavescan.operators.manifest import select_files
 from wavescan.operators.summary import file_summary, rejects, scan_tables
-from wavescan.plans.storage import ensure_checkpoint_dir
-from wavescan.sources.exports import audit_exports, fully_read, read_exports
-from wavescan.sources.manifest import read_manifest
+from wavescan.plans.storage import PublishedTables, Version, ensure_checkpoint_dir
+from wavescan.sources.tables import of_selected_files
+
+SCAN_TABLES = {"summary": S.SUMMARY_SCHEMA, "rejects": S.REJECT_SCHEMA}
 
 
 @dataclass
@@ -40,8 +41,8 @@ class Selection:
 
 @dataclass
 class ScanOutput:
-    summary_path: str
-    rejects_path: str
+    """The published tables of a scan."""
+
     summary: DataFrame
     rejects: DataFrame
 
@@ -60,19 +61,26 @@ def batch_report(summary: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
-def _write(summary: DataFrame, rejected: DataFrame, out_dir: str) -> ScanOutput:
+def publish_scan(summary: DataFrame, rejected: DataFrame, out_dir: str) -> ScanOutput:
+    """Write summary, rejects and their counts under `out_dir`, and publish all three at once.
+
+    Until then, and if the run stops between the writes, readers see the tables of the run before.
+    """
     spark = summary.sparkSession
-    summary_path, rejects_path = f"{out_dir}/summary", f"{out_dir}/rejects"
-    summary.write.mode("overwrite").parquet(summary_path)
-    rejected.write.mode("overwrite").parquet(rejects_path)
-    written = ScanOutput(
-        summary_path,
-        rejects_path,
-        spark.read.schema(S.SUMMARY_SCHEMA).parquet(summary_path),
-        spark.read.schema(S.REJECT_SCHEMA).parquet(rejects_path),
-    )
-    written.report().write.mode("overwrite").parquet(f"{out_dir}/report")
-    return written
+    out = PublishedTables(spark, out_dir)
+    before, folder = out.current(), out.new_folder()
+    summary.write.parquet(f"{out_dir}/{folder}/summary")
+    rejected.write.parquet(f"{out_dir}/{folder}/rejects")
+    written = [spark.read.schema(s).parquet(f"{out_dir}/{folder}/{t}") for t, s in SCAN_TABLES.items()]
+    batch_report(*written).write.parquet(f"{out_dir}/{folder}/report")
+    out.publish(Version(before.number + 1, {t: {"all": f"{folder}/{t}"} for t in (*SCAN_TABLES, "report")}))
+    return ScanOutput(*written)
+
+
+def read_scan(spark: SparkSession, out_dir: str) -> ScanOutput:
+    """The tables of the newest finished scan in `out_dir`; empty ones if there is none."""
+    out = PublishedTables(spark, out_dir)
+    return ScanOutput(*[out.read(t, s) for t, s in SCAN_TABLES.items()])
 
 
 def scan_messages(
@@ -81,7 +89,6 @@ def scan_messages(
     labels: Sequence[str] | None = None,
     lo: float = S.DEFAULT_LO,
     hi: float = S.DEFAULT_HI,
-    expected_rows: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(summary, rejects) for the selected paths (column `path`) of a message table.
 
@@ -90,8 +97,8 @@ def scan_messages(
     """
     ensure_checkpoint_dir(messages.sparkSession)
     paths = small_side(selected_paths.select("path").distinct())
-    picked = messages.join(paths.select(F.col("path").alias("file")), "file", "left_semi")
-    tables = scan_tables(picked, labels, lo, hi, expected_rows, checkpoint=True)
+    picked = of_selected_files(messages, paths)
+    tables = scan_tables(picked, labels, lo, hi, checkpoint=True)
     return file_summary(tables), rejects(tables, paths)
 
 
@@ -108,34 +115,4 @@ def waveform_scan(
     summary and rejects tables under `out_dir`."""
     chosen = (selection or Selection()).apply(manifest)
     summary, rejected = scan_messages(messages, chosen, labels, lo, hi)
-    return _write(summary, rejected, out_dir)
-
-
-def export_scan(
-    spark: SparkSession,
-    manifest_csv: str,
-    out_dir: str,
-    selection: Selection | None = None,
-    labels: Sequence[str] | None = None,
-    lo: float = S.DEFAULT_LO,
-    hi: float = S.DEFAULT_HI,
-) -> ScanOutput:
-    """The scan over real per-file Parquet exports listed in a catalogue CSV.
-
-    Missing, unreadable (not Parquet, truncated) and bad-schema files are named by a
-    footer audit and never scanned; files whose pages turn out damaged are found by reading
-    them whole and comparing their rows with the footer's count. The rest of the batch continues.
-    """
-    ensure_checkpoint_dir(spark)
-    chosen = (selection or Selection()).apply(read_manifest(spark, manifest_csv))
-    audit = fully_read(spark, audit_exports(chosen).checkpoint()).checkpoint()
-    sound = audit.where(F.col("status") == F.lit("ok"))
-    # The driver holds only the list of sound paths, which the Parquet reader needs.
-    paths = [r.path for r in sound.select("path").collect()]
-    messages = read_exports(spark, paths)
-    tables = scan_tables(messages, labels, lo, hi, expected_rows=sound, checkpoint=True)
-    audited = audit.where(F.col("status") != F.lit("ok")).select(
-        "path", F.col("status").alias("reason"), "detail"
-    ).withColumnRenamed("path", "file")
-    rejected = rejects(tables).unionByName(audited)
-    return _write(file_summary(tables), rejected, out_dir)
+    return publish_scan(summary, rejected, out_dir)

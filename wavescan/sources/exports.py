@@ -1,148 +1,122 @@
-"""Reading raw per-file Parquet exports, naming damaged or missing files instead of failing.
-
-A plain `spark.read.parquet(*paths)` fails at planning on one missing path, fails the job
-on one unreadable file, silently reads a missing column as null and, with
-ignoreCorruptFiles, silently drops the rest of a damaged file. So files are audited first:
-a distributed job opens each file's Parquet footer (the path list is spread over tasks;
-only footers are read) and classifies it. Only sound files are scanned, with the declared
-schema, and each row keeps its file of origin. Row counts read per file are later checked
-against the footers' counts, which catches damaged pages behind a sound footer.
+"""Reading raw per-file Parquet exports, whatever exporter wrote them.
+
+Export files differ: times come in milliseconds, microseconds or nanoseconds, with or without a zone,
+columns stand in any order, and some files have further ones. Some are damaged or missing. Spark's
+Parquet reader takes one schema for all files of a scan, cannot read times in nanoseconds, and loses
+the rest of a damaged file or the whole job. So each file's bytes are read once, through the
+cluster's own file system, and parsed in the task by the file's real schema. The result is one form
+of messages, or for a file that cannot be used one row with the reason.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavescan import schema as S
 from wavescan.functions.workers import ship_by_value
+from wavescan.plans.storage import Files
 
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("detail", T.StringType()),
-        T.StructField("num_rows", T.LongType()),
-    ]
-)
-
-OK = "ok"
-# Tasks that share the footers of one batch.
-AUDIT_TASKS = 64
-# Plain copies of the reason codes and required export columns, so the audit function
-# carries no reference to other modules of this package when it is shipped to workers.
-_MISSING, _UNREADABLE, _BAD_SCHEMA = S.MISSING_FILE, S.UNREADABLE, S.BAD_SCHEMA
-_REQUIRED = {
-    f.name: ("timestamp" if isinstance(f.dataType, T.TimestampNTZType) else "string") for f in S.EXPORT_SCHEMA.fields
-}
-
-
-def _arrow_kind(arrow_type) -> str | None:
-    import pyarrow as pa
-
-    if pa.types.is_string(arrow_type) or pa.types.is_large_string(arrow_type):
-        return "string"
-    if pa.types.is_timestamp(arrow_type):
-        # Spark reads millisecond and microsecond wall-clock times as TIMESTAMP_NTZ.
-        if arrow_type.tz is None and arrow_type.unit in ("ms", "us"):
-            return "timestamp"
-        return f"timestamp[{arrow_type.unit}, tz={arrow_type.tz}]"
-    return str(arrow_type)
-
-
-def _audit_one(path: str) -> tuple[str, str, str, int | None]:
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
+PARSED_SCHEMA = T.StructType([*S.MESSAGE_SCHEMA.fields, *S.REJECT_SCHEMA.fields[1:]])
+# Plain copies of what the parser needs, so it carries no reference to other modules of this package
+# when it is shipped to workers.
+_COLUMNS = {f.name: isinstance(f.dataType, T.TimestampNTZType) for f in S.EXPORT_SCHEMA.fields}
+_NAMES = PARSED_SCHEMA.fieldNames()
+_UNREADABLE, _BAD_SCHEMA = S.UNREADABLE, S.BAD_SCHEMA
+_BATCH_ROWS = 10_000
 
-    try:
-        if "://" in path:
-            fs, inner = pafs.FileSystem.from_uri(path)
-        else:
-            fs, inner = pafs.LocalFileSystem(), path
-        info = fs.get_file_info(inner)
-    except Exception as exc:  # an unreachable location is reported, not raised
-        return path, _MISSING, f"cannot stat: {exc}", None
-    if info.type != pafs.FileType.File:
-        return path, _MISSING, "no such file", None
-    try:
-        with fs.open_input_file(inner) as handle:
-            meta = pq.ParquetFile(handle).metadata
-            arrow_schema = meta.schema.to_arrow_schema()
-    except Exception as exc:
-        return path, _UNREADABLE, f"not a readable Parquet file: {type(exc).__name__}: {exc}", None
-    problems = []
-    for name, want in _REQUIRED.items():
-        idx = arrow_schema.get_field_index(name)
-        if idx < 0:
-            problems.append(f"{name} absent")
-            continue
-        got = _arrow_kind(arrow_schema.field(idx).type)
-        if got != want:
-            problems.append(f"{name} is {got}, expected {want}")
-    if problems:
-        return path, _BAD_SCHEMA, "; ".join(problems), int(meta.num_rows)
-    return path, OK, "", int(meta.num_rows)
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers that stands for one file, whatever signs its name holds."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
-def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = [_audit_one(p) for p in pdf["path"]]
-        yield pd.DataFrame(rows, columns=["path", "status", "detail", "num_rows"]).astype({"num_rows": "Int64"})
 
+def plain_path(path: Column, default_root: str) -> Column:
+    """A path without its file system if that is the cluster's default one."""
+    root = default_root.rstrip("/")
+    return F.regexp_replace(path, f"^{re.escape(root)}(//)?/+", "/")
 
-def audit_exports(paths: DataFrame) -> DataFrame:
-    """Classify each distinct `path`: ok, missing_file, unreadable or bad_schema, with the
-    footer's row count. Paths are spread over tasks so footers are read in parallel."""
-    ship_by_value(sys.modules[__name__])
-    distinct = paths.select("path").where(F.col("path").isNotNull()).distinct()
-    return distinct.repartition(AUDIT_TASKS, "path").mapInPandas(_audit_batches, AUDIT_SCHEMA)
 
+def _problems(schema: pa.Schema) -> list[str]:
+    found = []
+    for name, is_time in _COLUMNS.items():
+        at = schema.get_field_index(name)
+        if at < 0:
+            found.append(f"{name} absent")
+            continue
+        kind = schema.field(at).type
+        kind = kind.value_type if pa.types.is_dictionary(kind) else kind
+        if not (pa.types.is_timestamp(kind) if is_time else pa.types.is_string(kind) or pa.types.is_large_string(kind)):
+            found.append(f"{name} is {kind}, expected {'a timestamp' if is_time else 'text'}")
+    return found
 
-def file_path_of_row() -> F.Column:
-    """The source file of each scanned row as a plain path.
 
-    `_metadata.file_path` is a URI; local files lose their scheme, and percent escapes are
-    decoded ('+' is protected first because url_decode reads it as a space).
-    """
-    uri = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"^file:(//)?", "")
+def _rejected(path: str, reason: str, detail: str) -> pa.RecordBatch:
+    row = {"file": path, "reason": reason, "detail": detail}
+    times = {"neuron_time", "measurement_time"}
+    return pa.RecordBatch.from_arrays([pa.array([row.get(n)], pa.timestamp("us") if n in times else pa.string()) for n in _NAMES], _NAMES)
 
 
-def fully_read(spark: SparkSession, audit: DataFrame) -> DataFrame:
-    """An audit with the files unreadable whose pages are damaged behind a sound footer.
+def _parsed(path: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+    """The messages of one export file, or its reject. Nothing is returned before all is decoded, so
+    a file with a damaged page gives no messages."""
+    import pyarrow.parquet as pq
 
-    Every column of every row is read once and rows are counted per file: a damaged page in any
-    column makes the reader give up the rest of its file, so rows are missing from the count, or
-    the whole file is. A file without rows is sound.
+    try:
+        file = pq.ParquetFile(pa.BufferReader(content))
+        problems = _problems(file.schema_arrow)
+        if problems:
+            yield _rejected(path, _BAD_SCHEMA, "; ".join(problems))
+            return
+        table = file.read(columns=list(_COLUMNS)).select(list(_COLUMNS))
+        # A zoned time becomes its wall-clock time in UTC.
+        kinds = [pa.timestamp("us") if is_time else pa.string() for is_time in _COLUMNS.values()]
+        columns = [c.cast(kind, safe=False) for c, kind in zip(table.columns, kinds, strict=True)]
+    except Exception as exc:  # any damage is reported with the file's name
+        yield _rejected(path, _UNREADABLE, f"not a readable Parquet file: {type(exc).__name__}: {exc}")
+        return
+    n = table.num_rows
+    columns = [pa.chunked_array([pa.repeat(pa.scalar(path), n)]), *columns, pa.chunked_array([pa.nulls(n, pa.string())]), pa.chunked_array([pa.nulls(n, pa.string())])]
+    yield from pa.table(columns, names=_NAMES).to_batches(_BATCH_ROWS)
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+            yield from _parsed(path.as_py(), content.as_buffer())
+
+
+def existing_exports(paths: DataFrame) -> DataFrame:
+    """The distinct `path`s that name existing files, with each file's `length` and `modified` time.
+
+    The folders they lie in are listed in parallel. The driver holds the names of the folders.
     """
-    paths = [r.path for r in audit.where(F.col("status") == OK).select("path").collect()]
-    # The comparison is true for every hash; it makes the scan read all columns.
-    whole = F.count_if(F.xxhash64(*S.MESSAGE_COLUMNS) >= F.lit(-(2**63)))
-    rows = read_exports(spark, paths).groupBy(F.col("file").alias("path")).agg(whole.alias("_read"))
-    short = (F.col("status") == OK) & (F.coalesce("_read", F.lit(0)) < F.col("num_rows"))
-    found = F.format_string("%d of %d footer rows read", F.coalesce("_read", F.lit(0)), F.col("num_rows"))
-    return audit.join(rows, "path", "left").select(
-        "path",
-        F.when(short, F.lit(_UNREADABLE)).otherwise(F.col("status")).alias("status"),
-        F.when(short, F.concat(F.lit("damaged pages: "), found)).otherwise(F.col("detail")).alias("detail"),
-        "num_rows",
-    )
+    spark, files = paths.sparkSession, Files(paths.sparkSession)
+    folder = F.regexp_replace("path", "/[^/]*$", "/")
+    folders = [r[0] for r in paths.select(folder).distinct().collect() if r[0] and files.exists(r[0])]
+    if not folders:
+        return spark.createDataFrame([], "path string, length long, modified timestamp")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([literal_path(f) for f in folders])
+    found = listing.select(plain_path(F.col("path"), files.default_root()).alias("path"), "length", F.col("modificationTime").alias("modified"))
+    return found.distinct().join(paths.select("path").distinct(), "path", "left_semi")
 
 
 def read_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Scan sound export files with the declared schema, renamed to the engine's columns,
-    with `file` set to each row's source path."""
+    """The messages of existing export files, each with its path as `file`, and one row with `reason`
+    and `detail` for every file that is damaged or lacks a column. Each file is read once.
+
+    A file is parsed as a whole in one task, so it must fit into a worker's memory; exports hold one
+    monitor's day.
+    """
     if not paths:
-        return spark.createDataFrame([], S.MESSAGE_SCHEMA)
-    raw = spark.read.schema(S.EXPORT_SCHEMA).option("ignoreCorruptFiles", "true").parquet(*paths)
-    renamed = raw.select(
-        file_path_of_row().alias("file"),
-        *[F.col(src).alias(dst) for src, dst in S.EXPORT_COLUMNS.items()],
-    )
-    return renamed.select(*S.MESSAGE_COLUMNS)
+        return spark.createDataFrame([], PARSED_SCHEMA)
+    ship_by_value(sys.modules[__name__])
+    raw = spark.read.format("binaryFile").load([literal_path(p) for p in paths])
+    named = raw.select(plain_path(F.col("path"), Files(spark).default_root()).alias("path"), "content")
+    return named.mapInArrow(_parse_batches, PARSED_SCHEMA)

@@ -1,18 +1,13 @@
 """Summaries and catalogue counts kept current while messages arrive.
 
-The scan is a Structured Streaming query whose foreachBatch sink runs the batch summary's
-two passes on each micro-batch: the decoding pass at (channel, distinct mean) grain and
-the attribute pass at channel grain. Both are mergeable, so they are appended as this
-micro-batch's part of two history tables (the per-file state kept across micro-batches),
-stored in buckets by a hash of the file. Then, for the files the micro-batch touched
-only, the history is merged (counts and sums added, sets united, distinct means recounted)
-and the label and file stages run again, giving exact medians as in the batch job. Every
-write is keyed by the micro-batch id and overwrites, so a micro-batch replayed after a
-restart from the checkpoint replaces its own output instead of adding to it. A file's
-current rows are those of the newest micro-batch that touched it.
-
-The catalogue counts are a plain streaming aggregation in update mode; each micro-batch
-writes the keys it changed, and the current table is the newest version of every key.
+The scan is a Structured Streaming query whose foreachBatch sink reduces each micro-batch to the
+summary's mergeable partial results, merges them into those of the days it touches, and derives the
+summary and rejects of those days anew, with exact medians as in the batch job. Partial results,
+summary and rejects are published together once for each micro-batch. One that is repeated after a
+restart from the checkpoint is either found finished or starts from the tables before it.
+
+The catalogue counts are a plain streaming aggregation in update mode, whose changed keys replace
+the stored ones in the same way.
 """
 
 from __future__ import annotations
@@ -20,27 +15,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wavescan import schema as S
 from wavescan.operators.labels import normalize_labels
 from wavescan.operators.manifest import build_manifest
-from wavescan.operators.summary import (
-    ATTRIBUTES,
-    CHANNEL_GROUP,
-    merge_channel_parts,
-    channel_attributes,
-    file_summary,
-    rejects,
-    tables_from_channels,
-    value_counts,
-    value_statistics,
-)
-
-# History is stored in this many buckets by a hash of the file, so a micro-batch reads
-# back only the buckets of the files it touched.
-HISTORY_BUCKETS = 64
+from wavescan.operators.partial import merged, partial_results, partial_schemas, tables_from_partial
+from wavescan.operators.summary import file_summary, rejects
+from wavescan.plans.scan import SCAN_TABLES
+from wavescan.plans.storage import PublishedTables
+from wavescan.streaming.days import DailyTables
 
 
 def read_message_stream(
@@ -56,52 +39,6 @@ def read_message_stream(
     return reader.parquet(folder)
 
 
-def _latest(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Newest version of each key; a key has at most one row per micro-batch."""
-    cols = [c for c in history.columns if c not in key and c != "batch_id"]
-    newest = history.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
-    return newest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in cols])
-
-
-def _with_batch_id(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-
-
-def _append_part(part: DataFrame, path: str) -> T.StructType:
-    """Write a micro-batch's part, which may be empty; returns the schema of the whole history."""
-    bucket = F.pmod(F.xxhash64("file"), F.lit(HISTORY_BUCKETS))
-    part.withColumn("_bucket", bucket).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
-        path
-    )
-    return _with_batch_id(T.StructType([*part.schema.fields, T.StructField("_bucket", T.LongType())]))
-
-
-def _history(schema: T.StructType, path: str, buckets: list[int], touched: DataFrame) -> DataFrame:
-    table = touched.sparkSession.read.schema(schema).parquet(path).where(F.col("_bucket").isin(buckets)).drop("_bucket", "batch_id")
-    return table.join(touched, "file", "left_semi")
-
-
-def _merged_attributes(history: DataFrame) -> DataFrame:
-    return history.groupBy(*CHANNEL_GROUP).agg(
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        F.sum("channel_rows").alias("channel_rows"),
-        F.sum("span_sum").alias("span_sum"),
-        F.min("type_min").alias("type_min"),
-        F.max("type_max").alias("type_max"),
-        F.bool_or("type_missing").alias("type_missing"),
-        *[F.array_distinct(F.flatten(F.collect_list(dst))).alias(dst) for _, dst in ATTRIBUTES],
-    )
-
-
-def _merged_values(history: DataFrame) -> DataFrame:
-    return history.groupBy(*CHANNEL_GROUP, "message_mean").agg(
-        F.sum("_c").alias("_c"),
-        F.bool_or("bad_double").alias("bad_double"),
-        F.bool_or("bad_declared").alias("bad_declared"),
-    )
-
-
 def streaming_scan(
     stream: DataFrame,
     out_dir: str,
@@ -113,26 +50,27 @@ def streaming_scan(
 ):
     """Start the streaming summary of `stream` into `out_dir`; returns the StreamingQuery.
 
-    With `available_now`, the query processes everything available and stops.
+    With `available_now`, the query processes everything available and stops. An output folder
+    belongs to one checkpoint folder.
     """
     wanted = normalize_labels(labels)
+    out = DailyTables(stream.sparkSession, out_dir, checkpoint_dir)
+    schemas = partial_schemas(stream.sparkSession)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        attrs_path = f"{out_dir}/attributes/batch_id={batch_id}"
-        values_path = f"{out_dir}/values/batch_id={batch_id}"
-        attrs_schema = _append_part(channel_attributes(batch, wanted), attrs_path)
-        values_schema = _append_part(value_counts(batch, wanted), values_path)
-        written = spark.read.schema(attrs_schema).parquet(attrs_path)
-        touched = written.select("file").distinct()
-        # At most HISTORY_BUCKETS values.
-        buckets = [r._bucket for r in written.select("_bucket").distinct().collect()]
-        attrs = _merged_attributes(_history(attrs_schema, f"{out_dir}/attributes", buckets, touched))
-        values = _merged_values(_history(values_schema, f"{out_dir}/values", buckets, touched))
-        channels = merge_channel_parts(attrs, value_statistics(values))
-        tables = tables_from_channels(channels, wanted, lo, hi, checkpoint=True)
-        file_summary(tables).write.mode("overwrite").parquet(f"{out_dir}/summary/batch_id={batch_id}")
-        rejects(tables).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
+        if out.finished(batch_id):
+            return
+        folder = out.new_folder()
+        arrived = {t: out.store(rows, f"{folder}/new_{t}") for t, rows in partial_results(batch, wanted).items()}
+        days = {day for parts in arrived.values() for day in parts}
+        both = {t: out.read(t, s, days).unionByName(out.rows(arrived[t], s)) for t, s in schemas.items()}
+        tables = {t: out.store(rows, f"{folder}/{t}") for t, rows in merged(both).items()}
+        scan = tables_from_partial({t: out.rows(tables[t], s) for t, s in schemas.items()}, wanted, lo, hi)
+        tables["summary"] = out.store(file_summary(scan), f"{folder}/summary")
+        tables["rejects"] = out.store(rejects(scan), f"{folder}/rejects")
+        for t in arrived:
+            out.files.remove(f"{out_dir}/{folder}/new_{t}")
+        out.replace(batch_id, days, tables)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(per_batch)
     if available_now:
@@ -141,26 +79,26 @@ def streaming_scan(
 
 
 def read_streaming_scan(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Current (summary, rejects): each file's rows from the newest micro-batch touching it."""
-    summary = spark.read.schema(_with_batch_id(S.SUMMARY_SCHEMA)).parquet(f"{out_dir}/summary")
-    rejected = spark.read.schema(_with_batch_id(S.REJECT_SCHEMA)).parquet(f"{out_dir}/rejects")
-    newest = (
-        summary.select("file", "batch_id")
-        .unionByName(rejected.select("file", "batch_id"))
-        .groupBy("file")
-        .agg(F.max("batch_id").alias("batch_id"))
-    )
-    current_summary = summary.join(newest, ["file", "batch_id"], "left_semi").select(*S.SUMMARY_COLUMNS)
-    current_rejects = rejected.join(newest, ["file", "batch_id"], "left_semi").select("file", "reason", "detail")
-    return current_summary, current_rejects
+    """Current (summary, rejects) of a streaming scan."""
+    out = PublishedTables(spark, out_dir)
+    return tuple(out.read(table, schema) for table, schema in SCAN_TABLES.items())
 
 
 def streaming_manifest_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Start the streaming catalogue counts of `stream` into `out_dir`; returns the query."""
     counts = build_manifest(stream)
+    out = DailyTables(stream.sparkSession, out_dir, checkpoint_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+        if out.finished(batch_id):
+            return
+        folder = out.new_folder()
+        changed = out.store(batch, f"{folder}/changed")
+        new = out.rows(changed, S.MANIFEST_SCHEMA)
+        kept = out.read("counts", S.MANIFEST_SCHEMA, set(changed)).join(new, ["file", "label"], "left_anti")
+        counted = out.store(kept.unionByName(new), f"{folder}/counts")
+        out.files.remove(f"{out_dir}/{folder}/changed")
+        out.replace(batch_id, set(changed), {"counts": counted})
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -173,6 +111,5 @@ def streaming_manifest_counts(stream: DataFrame, out_dir: str, checkpoint_dir: s
 
 
 def read_manifest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current catalogue counts: the newest version of each (file, label)."""
-    history = spark.read.schema(_with_batch_id(S.MANIFEST_SCHEMA)).parquet(f"{out_dir}/counts")
-    return _latest(history, ["file", "label"]).select("label", "count", "file")
+    """Current catalogue counts: one row for each (file, label)."""
+    return PublishedTables(spark, out_dir).read("counts", S.MANIFEST_SCHEMA)
