@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from helpers import at, golden_rows, messages_df, replace
-from wavescan.operators import series
+import random
+from datetime import timedelta
+
+from helpers import BASE, at, golden_rows, message, messages_df, replace
+from wavescan.operators import reports, series
 
 
 def test_series_order_values_and_times(spark):
@@ -30,11 +33,6 @@ def test_null_payload_adds_nothing(spark):
 
 
 def test_series_matches_brute_force_across_chunks_and_copies(spark):
-    import random
-    from datetime import timedelta
-
-    from helpers import BASE, message
-
     rng = random.Random(3)
     rows = []
     for i in range(120):
@@ -80,3 +78,21 @@ def test_channel_gaps_use_latest_earlier_end(spark):
     assert [(r.gap_start, r.gap_end, r.gap_us) for r in got] == [
         (BASE + timedelta(seconds=4000), BASE + timedelta(seconds=4100), 100_000_000)
     ]
+
+
+def test_encounters_are_numbered_in_time_order_across_days(spark):
+    """Made-up rows of one long stay, with ties, repeated rows and missing times."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(200):
+        start = None if i % 23 == 0 else BASE + timedelta(hours=rng.randint(-90, 90))
+        rows.append((["E1"], start, f"f{i % 40}", "P"))
+    rows += rows[:9] + [(["E2"], BASE, "g", "P"), (["E1", "E2"], BASE, "h", "P")]
+    summary = spark.createDataFrame(rows, "csns array<string>, start_time timestamp_ntz, file string, wave_label string").selectExpr(
+        "*", "start_time AS end_time", "0L AS qualified_us", "'pass' AS verdict"
+    )
+    cohort = spark.createDataFrame([("E1",), ("E2",), ("E1",)], "csn string")
+    got = reports.encounter_timeline(summary, cohort).orderBy("csn", "position").collect()
+    own = sorted(((r[1] is not None, r[1] or BASE, r[2]) for r in rows if r[0] == ["E1"]))
+    assert [(r.start_time is not None, r.start_time or BASE, r.file) for r in got if r.csn == "E1"] == own
+    assert [r.position for r in got] == [*range(1, len(own) + 1), 1]

@@ -76,7 +76,7 @@ def test_nth_file(spark):
 
 def test_timeline_positions(spark):
     got = reports.encounter_timeline(stored(spark), cohort(spark, ("E1",))).collect()
-    assert [(r.position, r.file) for r in got] == [(1, "f1"), (2, "f1"), (3, "f2")]
+    assert sorted((r.position, r.file) for r in got) == [(1, "f1"), (2, "f1"), (3, "f2")]
 
 
 def test_unnest_channels(spark):

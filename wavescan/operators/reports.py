@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wavescan import schema as S
 from wavescan.functions.timing import micros_between
 from wavescan.operators.joins import small_side
+from wavescan.operators.numbering import numbered
 
 
 def _passing() -> Column:
@@ -66,12 +67,15 @@ def _time_order() -> list[Column]:
 
 
 def encounter_timeline(summary: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Cohort rows numbered from 1 per encounter in (start_time, file, wave_label) order."""
-    rows = cohort_rows(summary, cohort)
-    position = F.row_number().over(Window.partitionBy("csn").orderBy(*_time_order()))
+    """Cohort rows numbered from 1 per encounter in (start_time, file, wave_label) order.
+
+    Rows are sorted day by day, so a stay with very many recordings is not sorted in one task.
+    """
+    day = F.coalesce(F.unix_date(F.col("start_time").cast("date")), F.lit(-(2**31)))
+    rows = numbered(cohort_rows(summary, cohort), ["csn"], day, _time_order(), "position")
     return rows.select(
         "csn",
-        position.cast("bigint").alias("position"),
+        "position",
         "file",
         "wave_label",
         "start_time",

@@ -47,52 +47,49 @@ _COPY_BLOCK = 4096
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def _collapse(messages: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Identical messages of a series (same times and payload) as one row with _copies.
+def _placed_messages(
+    messages: DataFrame, key: Sequence[str], group: Sequence[str], typed_by: DataFrame
+) -> DataFrame:
+    """The messages of each series `key` with their samples and the samples before them in their
+    chunk of CHUNK_US of neuron_time (null times form the first chunk).
 
-    They are adjacent in the series order and carry the same samples. The aggregation is
-    partial on the map side and its shuffle spreads the decoding that follows over all
-    partitions.
+    The payload is dealt out once, by series and chunk. That partitioning serves all steps: identical
+    messages, which are adjacent in the series and carry the same samples, become one row with
+    `_copies`; each is decoded with the type of its `group`, taken from `typed_by`; and a running sum
+    counts the samples. The result is stored once, without the payload's text.
     """
-    return messages.groupBy(*key, "neuron_time", "measurement_time", "data").agg(F.count(F.lit(1)).alias("_copies"))
-
-
-def _explode_series(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Number the samples of each series `key` from 0 in message order and time them.
-
-    `decoded` holds collapsed messages (`_collapse`) with their samples. It is
-    checkpointed once, since two levels read it: each series is cut into chunks of
-    CHUNK_US of neuron_time (null times form the first chunk); a small table of
-    per-chunk sample totals gives every chunk's offset, and a running sum inside each chunk
-    gives every message's offset within it. No task ever sorts a whole series.
+    start = micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col("neuron_time"))
+    chunk = F.coalesce(F.floor(start / F.lit(CHUNK_US)), F.lit(-(2**63)).cast("bigint"))
+    dealt = messages.select(*key, chunk.alias("_chunk"), "neuron_time", "measurement_time", "data")
+    once = dealt.repartition(*key, "_chunk").groupBy(*dealt.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    decoded = decode_in_groups(once, group, typed_by=typed_by).withColumn("_n", F.coalesce(F.size("samples"), F.lit(0)).cast("bigint"))
+    earlier = Window.partitionBy(*key, "_chunk").orderBy(*_message_order()).rowsBetween(Window.unboundedPreceding, -1)
+    placed = decoded.withColumn("_local", F.coalesce(F.sum(F.col("_copies") * F.col("_n")).over(earlier), F.lit(0)))
+    ensure_checkpoint_dir(placed.sparkSession)
+    return placed.drop("data", "decode_as").checkpoint()
+
+
+def _explode_series(placed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Number the samples of each series `key` from 0 in message order and time them. A series with
+    a message that fails to decode gives no rows.
+
+    A small table of sample totals for each chunk gives every chunk's offset, to which a message's
+    offset within the chunk is added. No task ever sorts a whole series. That table has one row for
+    each recorded hour; where it is too large to broadcast, the samples are shuffled once more.
     """
     key = list(key)
-    start = micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), F.col("neuron_time"))
-    n = F.coalesce(F.size("samples"), F.lit(0)).cast("bigint")
-    distinct = decoded.select(
-        *key,
-        "neuron_time",
-        "measurement_time",
-        "data",
-        "_copies",
-        "samples",
-        F.coalesce(F.floor(start / F.lit(CHUNK_US)), F.lit(-(2**63)).cast("bigint")).alias("_chunk"),
-        n.alias("_n"),
-    )
-    ensure_checkpoint_dir(distinct.sparkSession)
-    distinct = distinct.checkpoint()
-    weight = F.col("_copies") * F.col("_n")
-    chunk_totals = distinct.groupBy(*key, "_chunk").agg(F.sum(weight).alias("_w"))
-    before_chunk = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    weight, failed = F.col("_copies") * F.col("_n"), F.col("bad") | ~F.col("type_ok")
+    chunk_totals = placed.groupBy(*key, "_chunk").agg(F.sum(weight).alias("_w"), F.bool_or(failed).alias("_failed"))
+    series = Window.partitionBy(*key)
+    before_chunk = series.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunk_offsets = chunk_totals.select(
-        *key, "_chunk", F.coalesce(F.sum("_w").over(before_chunk), F.lit(0)).alias("_chunk_offset")
-    )
-    before_message = (
-        Window.partitionBy(*key, "_chunk").orderBy(*_message_order()).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    placed = distinct.withColumn("_local", F.coalesce(F.sum(weight).over(before_message), F.lit(0))).join(
-        chunk_offsets, [*key, "_chunk"]
+        *key,
+        "_chunk",
+        F.coalesce(F.sum("_w").over(before_chunk), F.lit(0)).alias("_chunk_offset"),
+        F.bool_or("_failed").over(series).alias("_failed"),
     )
+    chunk_offsets = small_side(chunk_offsets.where(~F.col("_failed")).drop("_failed"))
+    placed = placed.join(chunk_offsets, [*key, "_chunk"])
     blocks = F.sequence(F.lit(0), F.ceil(F.col("_copies") / F.lit(_COPY_BLOCK)).cast("bigint") - 1)
     copies = placed.where(F.col("_n") > 0).select("*", F.explode(blocks).alias("_block")).select(
         "*",
@@ -123,16 +120,10 @@ def _explode_series(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _drop_failed_groups(decoded: DataFrame, key: Sequence[str]) -> DataFrame:
-    failed = decoded.where(F.col("bad") | ~F.col("type_ok")).select(*key).distinct()
-    return decoded.join(failed, list(key), "left_anti")
-
-
 def _signal_series(signal: DataFrame) -> DataFrame:
     """Per file, the timed series of one signal's rows; a file whose signal fails to decode
     gives no rows. The signal's rows of a file form one decoding group."""
-    decoded = decode_in_groups(_collapse(signal, ["file"]), ["file"], typed_by=signal)
-    return _explode_series(_drop_failed_groups(decoded, ["file"]), ["file"])
+    return _explode_series(_placed_messages(signal, ["file"], ["file"], typed_by=signal), ["file"])
 
 
 def sample_timestamps(
@@ -158,8 +149,8 @@ def qualified_channel_series(
     key = ["file", "wave_label", "channel_id"]
     qualifying = small_side(tables.channels.where(F.col("qualifies") & F.col("channel_id").isNotNull()).select(*key))
     picked = messages.where(selected(F.col("wave_label"), normalize_labels(labels)))
-    chosen = _collapse(picked.join(qualifying, key, "left_semi"), key)
-    series = _explode_series(decode_in_groups(chosen, ["file", "wave_label"], typed_by=picked), key)
+    chosen = picked.join(qualifying, key, "left_semi")
+    series = _explode_series(_placed_messages(chosen, key, ["file", "wave_label"], typed_by=picked), key)
     return series.select(*key, "sample_index", "value", "sample_time")
 
 
