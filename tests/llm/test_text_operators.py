@@ -80,6 +80,14 @@ def test_near_duplicates_match_brute_force(documents):
     assert {r.doc_id for r in kept.collect()} == {k for k, (_, c) in brute_components(rows).items() if k == c}
 
 
+def test_rows_that_share_a_key_are_linked_by_either_text(documents):
+    """The first row of id 5 equals document 1, the second is a near copy of document 9."""
+    one, other = " ".join(prose(31, 90)), prose(32, 90)
+    near = " ".join([*other[:-1], "changed"])
+    found = ngram_join.near_duplicates(documents((1, one), (5, one), (5, near), (9, " ".join(other)), (10, "else")))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(1, 1), (5, 1), (9, 1), (10, 10)}
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents((1, "a")).where("doc_id = 0")
     assert ngram_join.near_duplicates(none).isEmpty() and line_dedup.without_repeats(none).isEmpty()

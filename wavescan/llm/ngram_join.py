@@ -89,8 +89,9 @@ def frequency_ranks(docs: DataFrame, text: str, width: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per document: `n` (its number of distinct shingles), `same` (equal for equal sets only)
-    and `prefix` (its prefix, rarest shingles first)."""
+    """Per document: `n` (its number of distinct shingles), `same` (equal for equal sets only),
+    `prefix` (its prefix, rarest shingles first) and, for each further order, its prefix in 32 bits a
+    shingle, `further`. Shingles that agree in those bits cost time and never a link."""
     ranks = docs.sparkSession.sparkContext.broadcast(frequency_ranks(docs, text, width))
 
     def sign(block: Block, _: pa.RecordBatch) -> list:
@@ -99,9 +100,21 @@ def signatures(docs: DataFrame, key: str, text: str, width: int, percent: int) -
         rank = ranks.value
         found = [first_by((rank[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (mixed(s) >> np.uint64(8)), s, percent) for s in sets]
         bounds = np.concatenate([[0], np.cumsum([len(x) for x in found])])
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()), lists(np.concatenate(found).view(np.int64), bounds)]
+        further = [first_by(mixed(s ^ seed), s, percent).astype(np.uint32).view(np.int32) for s in sets for seed in ORDERS]
+        each = lists(np.concatenate(further), np.concatenate([[0], np.cumsum([len(x) for x in further])]))
+        further = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * len(ORDERS)), each)
+        return [pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()), lists(np.concatenate(found).view(np.int64), bounds), further]
 
-    return map_blocks(docs, text, [key], "n long, same binary, prefix array<long>", sign)
+    return map_blocks(docs, text, [key], "n long, same binary, prefix array<long>, further array<array<int>>", sign)
+
+
+def sharing_all_prefixes(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Those of the candidate pairs (a, b) that pass the filters of all orders, by signature alone."""
+    for side in "ab":
+        pairs = pairs.join(known.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n", "prefix", "further")]), side)
+    further = [F.arrays_overlap(F.col("further_a")[i], F.col("further_b")[i]) for i in range(len(ORDERS))]
+    pairs = pairs.withColumn("count", F.size(F.array_intersect("prefix_a", "prefix_b"))).where(enough_shared(percent))
+    return pairs.where(further[0] & further[1]).select("a", "b").distinct()
 
 
 def enough_shared(percent: int) -> str:
@@ -130,13 +143,9 @@ def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
 
 def linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    """Whether two sets share a prefix shingle under each further order and are similar enough."""
+    """Whether two sets are similar enough; empty ones never are."""
     if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)) or not len(x):
         return False
-    for seed in ORDERS:
-        p, q = (first_by(mixed(s ^ seed), s, percent) for s in (x, y))
-        if not np.isin(p, q).any():
-            return False
     common = len(np.intersect1d(x, y, assume_unique=True))
     return 100 * common >= percent * (len(x) + len(y) - common)
 
@@ -153,11 +162,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     signed = stored(signatures(docs, key, text, width, percent).withColumnRenamed(key, "key"), "signatures")
     known = signed.where("n > 0 AND key IS NOT NULL")
     classes = stored(known.groupBy("same").agg(F.min("key").alias("first")), "classes")
-    equal = known.select("key", "same").join(classes, "same").where("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b"))
+    equal = known.select("key", "same").join(classes, "same").where("key <> first").select("same", F.col("key").alias("a"), F.col("first").alias("b"))
     equal = stored(equal, "equal")
 
     # Only the first document of each class of equal sets looks for partners.
-    tokens = known.join(equal.select(F.col("a").alias("key")), "key", "left_anti").select("key", "n", F.posexplode("prefix").alias("at", "token"))
+    tokens = known.join(equal.select("same", F.col("a").alias("key")), ["key", "same"], "left_anti").select("key", "n", F.posexplode("prefix").alias("at", "token"))
     groups = tokens.groupBy("token").agg(F.count("*").alias("size"), F.min("key").alias("hub")).where("size > 1").drop("size")
     shared = stored(tokens.join(groups, "token"), "shared")
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
@@ -165,7 +174,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     stars = shared.where("key <> hub").groupBy(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("hub").alias("b")).count()
     stars = stars.join(known.select(F.col("key").alias("b"), F.col("n").alias("n_b")), "b").where(enough_shared(percent)).select("a", "b").distinct()
-    links = stored(similar(stars, texts, width, percent), "links")
+    links = stored(similar(sharing_all_prefixes(stars, known, percent), texts, width, percent), "links")
 
     # What the hubs have not joined is compared pair by pair, once.
     joined = components(links)
@@ -177,10 +186,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     early = f"least(n_a - at_a, n_b - at_b) * {100 + percent} >= {percent} * (n_a + n_b)"
     pairs = a.join(b, "token").where(f"key_a < key_b AND component_a <> component_b AND {early}")
     pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
-    for side in "ab":
-        pairs = pairs.join(known.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("prefix").alias(f"prefix_{side}")), side)
-    pairs = pairs.withColumn("count", F.size(F.array_intersect("prefix_a", "prefix_b"))).where(enough_shared(percent)).select("a", "b").distinct()
-    links = links.union(similar(pairs, texts, width, percent)).union(equal)
+    pairs = sharing_all_prefixes(pairs, known, percent)
+    links = links.union(similar(pairs, texts, width, percent)).union(equal.select("a", "b"))
 
     joined = components(links)
     out = signed.select("key", F.col("n").alias("n_shingles")).join(joined.withColumnRenamed("node", "key"), "key", "left")
