@@ -109,12 +109,13 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
 
     def count(block: Block, rows: pa.RecordBatch) -> list:
         counts = ngram_counts(block)
-        return [lists(counts.ravel(), np.arange(len(block) + 1) << BITS), pc.utf8_slice_codeunits(rows.column(text), 0, BEGINNINGS[-1])]
+        whole = rows.column(text)
+        return [lists(counts.ravel(), np.arange(len(block) + 1) << BITS), pc.utf8_slice_codeunits(whole, 0, BEGINNINGS[-1]), pa.array(has_letter(whole))]
 
-    found = map_blocks(sample.where(F.col(text).isNotNull()), text, ["label"], "counts array<float>, beginning string", count, max_rows=ROWS).toArrow()
+    found = map_blocks(sample.where(F.col(text).isNotNull()), text, [key, "label"], "counts array<float>, beginning string, lettered boolean", count, max_rows=ROWS).toArrow().sort_by(key)  # the order of training must not depend on tasks
     names = np.array(found["label"].to_pylist(), object)
     counts = found["counts"].combine_chunks().flatten().to_numpy().reshape(len(names), 1 << BITS)
-    lettered = has_letter(found["beginning"].combine_chunks())
+    lettered = found["lettered"].to_numpy()
     beginnings = found["beginning"].combine_chunks().filter(pa.array(lettered))
     names, counts = names[lettered], counts[lettered]
     seen = (counts > 0).sum(0)

@@ -100,7 +100,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", key:
         bounds = np.searchsorted(both >> BITS, np.arange(len(block) + 1))
         return [lists((both & (1 << BITS) - 1).astype(np.int32), bounds), lists(counts.astype(np.int32), bounds)]
 
-    found = map_blocks(sample, text, ["label"], "cells array<int>, counts array<int>", collect, max_rows=512).toArrow()
+    found = map_blocks(sample, text, [key, "label"], "cells array<int>, counts array<int>", collect, max_rows=512).toArrow().sort_by(key)  # the order of training must not depend on tasks
     found = found.filter(pc.greater(pc.list_value_length(found["cells"]), 0)).combine_chunks()
     cells, counts = ([x.values.to_numpy() for x in found[c]] for c in ("cells", "counts"))
     return train(cells, counts, found["label"].to_numpy().astype(np.int64))
