@@ -196,6 +196,20 @@ def test_top_k_matches_brute_force(spark):
     assert not got
 
 
+def test_top_k_scores_very_long_vectors_exactly(spark):
+    """Scores of some pairs need more than the 53 bits of a double."""
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(size=3).astype(np.float32).tolist()) for i in range(50)] + [(60, [3e6, -7.25, 1.0]), (61, [2999999.75, 3.5, -2.0]), (80, [-3e6, 0.015625, 5e6])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    whole = {i: [int(np.floor(64 * x)) for x in v] for i, v in rows}
+    got = {}
+    for r in topk.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=7).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    for q in (0, 20, 40, 60, 80):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)[:7]
+        assert sorted(got[q]) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+
+
 def test_pseudonyms_keep_format_and_can_be_undone(documents):
     # All values are made up for the test.
     text = "card 4111 1111 1111 1111, bad 4111 1111 1111 1112, born 1980-02-29 or 29.02.1980, no date 2023-02-30, ip 10.0.0.1, +1 (212) 555-0100, jo.doe7@mail.example.com"

@@ -59,15 +59,18 @@ def vector_blocks(vectors: DataFrame, key: str, column: str, scale: int, size: i
     return vectors.select(F.col(key).cast("long"), column).mapInArrow(run, BLOCK)
 
 
-def meet(queries: DataFrame, candidates: DataFrame, groups: int, reach: float, k: int, schema: str, work: Callable) -> DataFrame:
+def exact_type(bound: float) -> type:
+    """The fastest type that holds all whole numbers up to `bound` exactly."""
+    return np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
+
+
+def meet(queries: DataFrame, candidates: DataFrame, groups: int, k: int, schema: str, work: Callable) -> DataFrame:
     """What `work` makes of the scores of each query block with each candidate block.
 
     `work` gets the block's row, and for every score that can be among the k best: its query's
-    place in the block, the candidate's id and the score, in order of query and id.
+    place in the block, the candidate's id and the score, in order of query and id. Scores are exact:
+    no sum within one exceeds the product of the two blocks' greatest lengths.
     """
-    exact = np.float32 if reach < 1 << 24 else np.float64
-    if reach >= 1 << 53:
-        raise ValueError("vectors are too long for exact scores")
     sent = queries.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).repartition(groups, "group", "dim")
     both = sent.join(candidates.repartition(groups, "group", "dim"), ["group", "dim"])
 
@@ -75,15 +78,17 @@ def meet(queries: DataFrame, candidates: DataFrame, groups: int, reach: float, k
         for batch in batches:
             for i in range(len(batch)):
                 row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+                exact = exact_type(1.001 * (row["query_reach"] * row["reach"]) ** 0.5)
+                lowest = np.iinfo(exact).min if exact is np.int64 else -np.inf
                 q, c = (np.frombuffer(row[x], "<i8").reshape(-1, row["dim"]).astype(exact) for x in ("query_vectors", "vectors"))
                 query_ids, ids = (np.frombuffer(row[x], "<i8") for x in ("query_ids", "ids"))
                 scores = q @ c.T
-                scores[ids[None, :] == query_ids[:, None]] = -np.inf
-                least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
-                low = np.full(len(q), -np.inf)
+                scores[ids[None, :] == query_ids[:, None]] = lowest
+                least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), lowest)
+                low = np.full(len(q), lowest)
                 if row["bins"]:
                     low[[x["at"] for x in row["bins"]]] = [x["low"] for x in row["bins"]]
-                at, which = np.nonzero((scores >= np.maximum(least, low)[:, None]) & (scores > -np.inf))
+                at, which = np.nonzero((scores >= np.maximum(least, low)[:, None]) & (scores > lowest))
                 yield work(row, at, ids[which], scores[at, which].astype(np.int64))
 
     return both.mapInArrow(run, schema)
@@ -95,7 +100,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, scale: int = SCALE
     each component x taken as floor(scale * x). Equal scores rank by smaller id.
 
     Rows with a null id, and vectors that are null, empty or hold a null or non-finite component,
-    take no part; vectors of different length do not meet. A row never finds rows with its own
+    take no part; vectors of different length do not meet. Scores must fit into 64 bits. A row never finds rows with its own
     id. A repeated row counts as often as it occurs, as a candidate and as a query.
     """
     numbered = vector_blocks(vectors, key, column, scale, CANDIDATE_BLOCK).withColumn("group", F.monotonically_increasing_id())
@@ -104,14 +109,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, scale: int = SCALE
     groups, reach = candidates.agg(F.count("*"), F.max("reach")).first()
     reach = int(max(reach or 0, asked.agg(F.max("reach")).first()[0] or 0))
     groups = max(1, groups)
-    candidates = candidates.select("dim", "ids", "vectors", F.pmod(F.xxhash64("group"), F.lit(groups)).cast("int").alias("group"))
-    asked = asked.select("block", "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    reach += reach >> 40  # squared lengths are rounded
+    if reach >= 1 << 62:
+        raise ValueError("scores of such long vectors do not fit into 64 bits")
+    candidates = candidates.select("dim", "ids", "vectors", "reach", F.pmod(F.xxhash64("group"), F.lit(groups)).cast("int").alias("group"))
+    asked = asked.select("block", "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), F.col("reach").alias("query_reach"))
     asked = asked.withColumn("bins", F.lit(None).cast("array<struct<at:int,low:long,above:long>>"))
 
     width = 2 * reach + 1
     while width > 1:
         span, width = width, -(-width // BINS)
-        asked = stored(asked.drop("bins").join(kth_bins(meet(asked, candidates, groups, reach, k, "block long, at int, low long, above long, n long", counter(reach, span, width)), k), "block", "left"), "refined")
+        asked = stored(asked.drop("bins").join(kth_bins(meet(asked, candidates, groups, k, "block long, at int, low long, above long, n long", counter(reach, span, width)), k), "block", "left"), "refined")
 
     def take(row: dict, at: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
         order = np.lexsort((ids, -scores, at))
@@ -120,7 +128,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, scale: int = SCALE
         at = at[best]
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row["block"])), pa.array(at.astype(np.int32)), pa.array(np.frombuffer(row["query_ids"], "<i8")[at]), pa.array(ids[best]), pa.array(scores[best])], ["block", "at", "query_id", "vec_id", "score"])
 
-    found = meet(asked, candidates, groups, reach, k, "block long, at int, query_id long, vec_id long, score long", take)
+    found = meet(asked, candidates, groups, k, "block long, at int, query_id long, vec_id long, score long", take)
     order = Window.partitionBy("block", "at").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
