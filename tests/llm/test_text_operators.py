@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from pathlib import Path
 
@@ -127,6 +128,78 @@ def test_repeated_passages_go_once(documents):
     assert got[13].text == f"short\n{lines}" and len(got[14].text) < len(lines) and got[14].text.endswith("more")
 
 
+def shared_stretches(earlier, lines):
+    """Line numbers of `lines` in stretches of 50 words or more that also stand in `earlier`."""
+    found = set()
+    for i in range(len(earlier)):
+        for j in range(len(lines)):
+            n = 0
+            while i + n < len(earlier) and j + n < len(lines) and earlier[i + n] == lines[j + n]:
+                n += 1
+            if sum(len(line.split()) for line in lines[j : j + n]) >= 50:
+                found |= set(range(j, j + n))
+    return found
+
+
+def test_whole_passages_of_short_lines_go(documents):
+    draw, texts = random.Random(3), []
+    fresh = iter(range(1000, 100_000))
+    for size, per_line in [(5, 11), (4, 14), (6, 10), (12, 12), (3, 17), (2, 26), (1, 60), (30, 3)] * 6:
+        passage = [" ".join(prose(next(fresh), per_line)) for _ in range(size)]
+        for _ in range(2):
+            around = [[" ".join(prose(next(fresh), draw.randint(1, 30))) for _ in range(draw.randint(0, 4))] for _ in range(2)]
+            texts.append(around[0] + passage + around[1])
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.without_repeats(documents(*[(i, "\n".join(t)) for i, t in enumerate(texts)])).collect()}
+    for i in range(0, len(texts), 2):
+        gone = shared_stretches(texts[i], texts[i + 1])
+        assert got[i] == texts[i]
+        assert [line for line in got[i + 1] if line] == [line for k, line in enumerate(texts[i + 1]) if k not in gone]
+
+
+def test_every_removed_line_still_stands_somewhere(documents):
+    draw = random.Random(4)
+    few = [" ".join(prose(i, draw.choice([4, 9, 30]))) for i in range(12)]
+    texts = ["\n".join(draw.choice(few) for _ in range(draw.randint(1, 20))) for _ in range(60)]
+    got = [r.text for r in line_dedup.without_repeats(documents(*enumerate(texts))).collect()]
+    assert {line for t in got for line in t.split("\n") if line} == {line for t in texts for line in t.split("\n")}
+    assert sum(map(len, got)) < sum(map(len, texts)) / 3
+
+
+def test_columns_named_like_those_of_the_job_stay(documents):
+    rows = documents((1, "a"), (2, " ".join(prose(2, 30))), (3, " ".join(prose(2, 30)))).selectExpr("*", "'u' AS row", "'v' AS marks", "'w' AS new_text", "'x' AS key", "'y' AS hash")
+    got = line_dedup.without_repeats(rows)
+    assert got.columns == [*rows.columns, "words_removed"]
+    assert {(r.row, r.marks, r.new_text, r.key, r.hash) for r in got.collect()} == {("u", "v", "w", "x", "y")}
+
+
+def contamination_by_comparison(text, items):
+    """Words, words hit and items found, by trying every window in every place."""
+    def words(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in t or ""))
+
+    own, hit, listed = words(text), set(), set()
+    for key, item in items:
+        of_item = words(item)
+        width = min(13, len(of_item))
+        windows = {tuple(of_item[i : i + width]) for i in range(len(of_item) - width + 1)} if of_item else ()
+        for at in range(len(own) - width + 1 if of_item else 0):
+            if tuple(own[at : at + width]) in windows:
+                hit |= set(range(at, at + width))
+                listed.add(str(key))
+    return len(own), len(hit), sorted(listed)
+
+
+def test_contamination_matches_a_comparison_of_all_windows(spark, documents):
+    draw = random.Random(6)
+    # Few different words, so that shingles repeat within and across items and documents.
+    items = [(i, " ".join(draw.choices("a b c".split(), k=draw.choice([0, 1, 2, 3, 9, 14, 20])))) for i in range(12, 40)]
+    items = [(i, t) for i, t in items if len(t.split()) not in (1, 2) or i < 14]
+    texts = [(i, " ".join(draw.choices("a b c D".split(), k=draw.randint(0, 60)))) for i in range(40)]
+    texts += [(40 + i, f"x {t} y {t[4:]}") for i, (_, t) in enumerate(items)]
+    found = decontamination.contamination(documents(*texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == {i: contamination_by_comparison(t, items) for i, t in texts}
+
+
 def test_rare_languages_are_learned(spark):
     def text(letters, seed):
         draw = random.Random(seed)

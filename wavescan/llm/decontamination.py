@@ -72,9 +72,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     fits = F.col("at").between(F.col("before"), F.col("n_words") - F.col("length") + F.col("before"))
     starts = hits.join(rarest, "shingle").where(fits).select("row", "copy", (F.col("at") - F.col("place")).alias("shift")).distinct()
 
-    # Exact occurrences: unbroken runs of an item's shingles in those places.
-    aligned = hits.join(items, "shingle").select("row", "copy", "item", "width", "spans", "at", (F.col("at") - F.col("place")).alias("shift"))
-    aligned = aligned.join(starts, ["row", "copy", "shift"], "left_semi")
+    # Exact occurrences: unbroken runs of an item's shingles in those places. Each place asks for the
+    # shingles of its one item, so a shingle that many items share is not joined with all of them.
+    asked = starts.join(items, "copy").select("row", "copy", "item", "width", "spans", "shift", (F.col("place") + F.col("shift")).alias("at"), "shingle")
+    aligned = asked.join(hits.select("row", "at", "shingle"), ["row", "at", "shingle"])
     order = Window.partitionBy("row", "copy", "shift").orderBy("at")  # no longer than the item
     runs = aligned.withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("row", "copy", "shift", "run").agg(
         F.first("item").alias("item"), F.min("at").alias("start"), (F.max("at") + F.first("width") - 1).alias("end"), (F.count("*") >= F.first("spans")).alias("whole")
