@@ -300,6 +300,16 @@ def test_pseudonyms_keep_format_and_can_be_undone(documents):
     assert sorted(pseudonyms.permuted(i, 37, key, "k") for i in range(37)) == list(range(37))
 
 
+@pytest.mark.parametrize("form", ["{d:02}/{m:02}/{y}", "{m:02}/{d:02}/{y}", "{d}/{m}/{y}", "{m}/{d}/{y}", "{d}.{m}.{y}", "{y}/{m}/{d}", "{y}-{m:02}-{d:02}"])
+def test_dates_are_permuted_within_their_form(form):
+    given = {form.format(d=d, m=m, y=2023) for m in range(1, 13) for d in range(1, 29)}
+    new = {text: pseudonyms.day(text, b"test key", False) for text in given}
+    assert len(set(new.values())) == len(given)
+    for text, other in new.items():
+        assert [len(x) for x in re.findall(r"\d+", text)] == [len(x) for x in re.findall(r"\d+", other)]
+        assert pseudonyms.day(other, b"test key", True) == text
+
+
 @pytest.mark.parametrize(
     ("text", "values"),
     [  # All values are made up for the test.
@@ -314,6 +324,14 @@ def test_pseudonyms_keep_format_and_can_be_undone(documents):
         ("555 123 4567 555 123 4568", ["555 123 4567", "555 123 4568"]),
         ("+33 1 23 45 67 89 555-123-4567", ["+33 1 23 45 67 89", "555-123-4567"]),
         ("+49 30 123456 4111 1111 1111 1111", ["+49 30 123456", "4111 1111 1111 1111"]),
+        ("born 02/29/1980, seen 12/25/2024", ["02/29/1980", "12/25/2024"]),
+        ("5/7/2024 1980/02/29 1.2.2024", ["5/7/2024", "1980/02/29", "1.2.2024"]),
+        ("2/29/1980 or 29/2/1980", ["2/29/1980", "29/2/1980"]),
+        ("at 1980-02-29T10:00 or 1980-02-29T10:00:05Z", ["1980-02-29"]),
+        ("files/2024/05/06/a.txt, 13/13/2024, 2/30/1980, 1980-02-29x", []),
+        ("pay DE89 3704 0044 0532 0130 00 CODE 12", ["DE89 3704 0044 0532 0130 00"]),
+        ("GB82WEST12345698765432, NL91 ABNA 0417 1643 00.", ["GB82WEST12345698765432", "NL91 ABNA 0417 1643 00"]),
+        ("GB83WEST12345698765432", []),
         ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20", []),
     ],
 )
@@ -323,7 +341,7 @@ def test_pseudonyms_of_values_side_by_side(text, values):
     want = text
     for value in values:
         want = want.replace(value, pseudonyms.replaced(value, key)[0])
-    assert (new, n) == (want, len(values)) and not any(v in new for v in values)
+    assert (new, n) == (want, sum(text.count(v) for v in values)) and not any(v in new for v in values)
     assert pseudonyms.replaced(new, key, undo=True) == (text, n)
 
 

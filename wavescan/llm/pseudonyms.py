@@ -9,8 +9,10 @@ different, and who has the key can undo it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from functools import lru_cache
 from hashlib import blake2b
 from math import isqrt
 
@@ -21,19 +23,41 @@ from pyspark.sql import types as T
 ROUNDS = 8
 #: Dates are permuted within these years.
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+#: The length of an international bank account number (IBAN) by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29,
+    "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29,
+    "ES": 24, "FI": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28,
+    "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20,
+    "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22,
+    "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25,
+    "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27,
+    "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
 DIGITS, LOWER, UPPER, HEX, HEX_UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdef", "0123456789ABCDEF"
 
 #: Where a number may begin, and what it may be there, in the order of trial. Shapes that show where
 #: a value ends come first, so that a value next to others is found whole. A card number of any
 #: other grouping is all that stands there or, next to more digits, groups of four or more, as
 #: shorter ones are mostly tables and thousands.
-BEGIN = re.compile(r"(?<![\w.+])[\d+(](?=[\d ()+./-]{6})")
-DATE, SOCIAL, LOCAL = r"(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\w-])", r"\d{3}-\d\d-\d{4}(?!\w)", r"\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)"
+BEGIN = re.compile(r"(?<![\w.+])(?:[\d+(](?=[\d ()+./-]{6})|[A-Z]{2}\d\d(?=[A-Z\d ]{11}))")
+#: A date may be followed by a time; one between slashes is part of a path.
+DATE = r"(?:\d{4}-\d\d-\d\d|(?<!/)\d{4}/\d\d?/\d\d?(?!/)|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?!-|(?!T\d\d:\d\d)\w)"
+SOCIAL, LOCAL = r"\d{3}-\d\d-\d{4}(?!\w)", r"\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)"
 CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"
 OTHER = rf"{DATE}|{SOCIAL}|{LOCAL}"
+
+
+def account_shape(country: str, length: int) -> str:
+    """An IBAN of the country, in one piece or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    return rf"{country}\d\d(?:[A-Z\d]{{{length - 4}}}|(?: [A-Z\d]{{4}}){{{groups}}}{f' [A-Z0-9]{{{rest}}}' if rest else ''})"
+
+
 SHAPES = [
     (kind, re.compile(shape))
     for kind, shape in [
+        ("account", rf"(?:{'|'.join(account_shape(*c) for c in IBAN_LENGTHS.items())})(?!\w)"),
         ("date", DATE),
         ("address", r"\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"),
         ("social", SOCIAL),
@@ -118,25 +142,58 @@ def address(found: str, key: bytes, undo: bool) -> str | None:
     return ".".join(map(str, value.to_bytes(4)))
 
 
+@lru_cache(None)
+def days_written(of_month: int, month: int, month_first: bool) -> list[int]:
+    """The days, counted from FIRST_DAY, whose day of the month and month can be written with so many
+    digits; if `month_first`, only those that cannot be read with the day first."""
+    every = (FIRST_DAY + timedelta(n) for n in range((LAST_DAY - FIRST_DAY).days + 1))
+    return [n for n, d in enumerate(every) if d.day < 10**of_month and d.month < 10**month and (d.day > 12 or not month_first)]
+
+
 def day(found: str, key: bytes, undo: bool) -> str | None:
-    numbers = re.findall(r"\d+", found)
-    year, month, of_month = map(int, numbers if len(numbers[0]) == 4 else reversed(numbers))
+    """A date among those written alike: fields in the same order with the same numbers of digits.
+    Where day and month could be either way round, the day comes first."""
+    fields = re.findall(r"\d+", found)
+    year_first = len(fields[0]) == 4
+    year, month, of_month = fields if year_first else reversed(fields)
+    month_first = not year_first and "/" in found and int(month) > 12
+    if month_first:
+        month, of_month = of_month, month
     try:
-        given = date(year, month, of_month)
+        given = date(int(year), int(month), int(of_month))
     except ValueError:
         return None
     if not FIRST_DAY <= given <= LAST_DAY:
         return None
-    days = permuted((given - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "date", undo)
-    new = FIRST_DAY + timedelta(days)
-    return like(found, f"{new:%Y%m%d}" if len(numbers[0]) == 4 else f"{new:%d%m%Y}")
+    days = days_written(len(of_month), len(month), month_first)
+    at = permuted(bisect_left(days, (given - FIRST_DAY).days), len(days), key, "date", undo)
+    new = FIRST_DAY + timedelta(days[at])
+    parts = [f"{new.day:0{len(of_month)}}", f"{new.month:0{len(month)}}"]
+    if year_first or month_first:
+        parts.reverse()
+    return like(found, "".join([f"{new.year}", *parts] if year_first else [*parts, f"{new.year}"]))
+
+
+def account(found: str, key: bytes, undo: bool) -> str | None:
+    """An IBAN of the same country and form, with its two check digits."""
+
+    def checked(body: str) -> str:
+        number = "".join(str(int(c, 36)) for c in body + found[:2] + "00")
+        return f"{98 - int(number) % 97:02}"
+
+    body = found[4:].replace(" ", "")
+    if checked(body) != found[2:4]:
+        return None
+    body = spelled(body, [DIGITS, UPPER], key, "account", undo)
+    rest = iter(body)
+    return found[:2] + checked(body) + "".join(c if c == " " else next(rest) for c in found[4:])
 
 
 def digits_only(kind: str) -> Callable[[str, bytes, bool], str]:
     return lambda found, key, undo: like(found, spelled(re.sub(r"\D", "", found), [DIGITS], key, kind, undo))
 
 
-KINDS = {"date": day, "address": address, "card": card, "social": digits_only("social"), "phone": digits_only("phone")}
+KINDS = {"account": account, "date": day, "address": address, "card": card, "social": digits_only("social"), "phone": digits_only("phone")}
 
 
 def numbers_replaced(text: str, key: bytes, undo: bool) -> tuple[str, int]:
@@ -178,7 +235,7 @@ def replaced(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", count: str = "n_replaced", undo: bool = False) -> DataFrame:
     """`docs` with personal values in `text` replaced and their number in `count`.
 
-    Found are card numbers with a right check digit, real dates, IPv4 addresses, phone and social
+    Found are card and bank account numbers with right check digits, real dates, IPv4 addresses, phone and social
     security numbers, names in mail addresses, and hexadecimal secrets, also side by side. Numbers
     that fail their check stay. Null texts stay null with a count of 0. `undo` turns pseudonyms
     back, as long as `key` (1 to 64 bytes) is the same; only where a card number stands next to
