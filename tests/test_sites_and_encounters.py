@@ -8,7 +8,8 @@ import pytest
 
 from helpers import at, golden_rows, message, messages_df, replace
 from wavescan import schema as S
-from wavescan.operators import encounters, sites
+from wavescan.operators import encounters, pressure, sites
+from wavescan.operators.paths import backlog
 from wavescan.operators.summary import scan_tables
 from wavescan.operators.tables import refresh
 from wavescan.sources.tables import as_summary
@@ -79,3 +80,26 @@ def test_first_scanner_layout_is_read(spark):
     stored = _summary(spark, ("a", "P", 1))
     old = stored.withColumnsRenamed({new: old for old, new in S.ORIGINAL_SUMMARY_NAMES.items()})
     assert "icp time" in old.columns and as_summary(old).collect() == stored.collect()
+
+
+def test_raised_minutes_join_across_midnight_and_end_at_a_pause(spark):
+    day = 24 * 60 * 60_000_000
+    minute = 60_000_000
+    given = [(day - minute, 25.0), (day, 30.0), (day + minute, 22.0), (day + 2 * minute, 23.0), (day + 4 * minute, 24.0), (day + 5 * minute, None)]
+    rows = spark.createDataFrame([("E1", *r) for r in given] + [("E2", day, 40.0)], "csn string, minute long, icp_mean double")
+    got = sorted((r.csn, r.start_minute.isoformat(), r.minutes, r.mean_pressure, r.peak_pressure, r.dose) for r in pressure.raised_episodes(rows).collect())
+    assert got == [
+        ("E1", "1970-01-01T23:59:00", 2, 27.5, 30.0, 11.0),
+        ("E1", "1970-01-02T00:02:00", 1, 23.0, 23.0, 1.0),
+        ("E1", "1970-01-02T00:04:00", 1, 24.0, 24.0, 2.0),
+        ("E2", "1970-01-02T00:00:00", 1, 40.0, 40.0, 18.0),
+    ]
+
+
+def test_backlog_keeps_paths_that_stored_names_cannot_tell_apart(spark):
+    listing = spark.createDataFrame([("/a/x-2025-05-02.parquet",), ("/b/x-2025-05-02.parquet",), ("/a/y.parquet",), ("/a/yy.parquet",), ("/a/yy.parquet",), (None,)], "path string")
+    stored = spark.createDataFrame([("x-2025-05-02.parquet",), ("y.parquet",), ("y.parquet",), ("gone.parquet",), (None,)], "file string")
+    got = sorted((r.path, r.status, str(r.file_date)) for r in backlog(stored, listing).collect())
+    assert got == [("/a/x-2025-05-02.parquet", "ambiguous", "2025-05-02"), ("/a/yy.parquet", "unscanned", "None"), ("/b/x-2025-05-02.parquet", "ambiguous", "2025-05-02")]
+    known = stored.union(spark.createDataFrame([("b/x-2025-05-02.parquet",)], "file string"))
+    assert {r.path for r in backlog(known, listing).collect()} == {"/a/x-2025-05-02.parquet", "/a/yy.parquet"}

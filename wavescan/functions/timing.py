@@ -36,3 +36,13 @@ def spread_time(start: Column, end: Column, pos: Column, n: Column) -> Column:
     span = micros_between(start, end)
     step = pos.cast("bigint") * span
     return plus_micros(start, truncating_div(step, F.greatest(n - F.lit(1), F.lit(1)).cast("bigint")))
+
+
+def epoch() -> Column:
+    """The start of 1970, as wall-clock time without a zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def down_to(micros: Column, unit: int) -> Column:
+    """The last whole `unit` not after `micros`, also before 1970."""
+    return micros - F.pmod(micros, F.lit(unit))

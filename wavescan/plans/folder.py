@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from wavescan import schema as S
 from wavescan.functions.timing import micros_between
 from wavescan.operators import manifest as man
-from wavescan.operators import encounters, quality, reports, series, signal, sites, summary, tables
+from wavescan.operators import encounters, pressure, quality, reports, series, signal, sites, summary, tables
 from wavescan.operators.joins import small_side
 from wavescan.operators.labels import label_selection as label_selection_op
-from wavescan.operators.paths import resolve_paths
+from wavescan.operators.paths import backlog, resolve_paths
 from wavescan.plans import merge, resumable, scan
 from wavescan.plans.storage import ensure_checkpoint_dir, new_run_dir
 from wavescan.sources import tables as src
@@ -163,6 +163,16 @@ def encounter_signal_trend(spark: SparkSession, folder: str) -> DataFrame:
     return encounters.signal_trend(_messages(spark, folder), _cohort(spark, folder))
 
 
+def perfusion_pressure_trend(spark: SparkSession, folder: str) -> DataFrame:
+    m = _messages(spark, folder)
+    return pressure.perfusion_trend(pressure.minute_pressures(m, _tables_once(m)))
+
+
+def raised_pressure_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    m = _messages(spark, folder)
+    return pressure.raised_episodes(pressure.minute_pressures(m, _tables_once(m)))
+
+
 def site_acquisition_report(spark: SparkSession, folder: str) -> DataFrame:
     m = _messages(spark, folder)
     return sites.acquisition_report(m, _tables_once(m))
@@ -324,6 +334,12 @@ def path_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, resolve_paths(_first(spark, folder), listing), "path_resolution")
 
 
+def scan_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    listing = src.read_export_paths(spark, f"{folder}/export_paths.parquet")
+    stored = _first(spark, folder).select("file").union(_second(spark, folder).select("file"))
+    return _written(spark, backlog(stored, listing), "scan_backlog")
+
+
 def qualification_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.qualification_report(_first(spark, folder))
 
