@@ -104,7 +104,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", re
     """`docs` with repeated passages cut from `text` and the count of words cut in `removed`.
 
     A passage is a stretch of whole lines; every one of 50 words or more is found, shorter ones from
-    25 words on if they hold a chunk. The occurrence in the document with the smallest key stays,
+    25 words on if they hold a chunk. Its first or last line can stay if a chunk's first occurrence
+    stands in a shorter copy. The occurrence in the document with the smallest key stays,
     the first one in it, so every line that goes still stands somewhere. Texts without repeats come
     back unchanged, nulls as nulls; a text that only repeats others becomes empty. Rows that repeat
     both key and text count as one document. Rows and other columns stay as they are, but for a
