@@ -9,11 +9,13 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from wavescan.llm import decontamination, language, licences, line_dedup, ngram_join, packing, pseudonyms, quality, topk, toxicity
 from wavescan.llm.graph import components
+from wavescan.llm.words import blocks
 
 
 def prose(seed: int, words: int) -> list[str]:
@@ -254,6 +256,19 @@ def test_classifiers_learn_a_marker(documents, name):
     assert scored.columns.count("score") == 1
 
 
+def test_toxicity_learns_from_all_parts(documents):
+    """Each marker, made up for the test, stands in few texts of label 1, so all texts are needed to know all."""
+    rows = [(i, " ".join([*prose(i, 30), *([f"blarg{'abcdefghij'[i // 2 % 10]}"] * 3 if i % 2 else [])])) for i in range(600)]
+    docs = documents(*rows)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels, part_rows=100)
+    held = toxicity.score_toxicity(docs, model).where("crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 0").collect()
+    assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in held]) > 0.95
+    words = {w for i, t in rows for w in t.split() if w.startswith("blarg")}
+    hashes, _ = toxicity.word_hashes(next(blocks(pa.array([" ".join(sorted(words))]))))
+    assert len(hashes) == 10 and (model.ids(hashes) > 0).all()
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(2)
     rows = [(i, draw.normal(size=6).round(2).tolist()) for i in range(300)] + [(400 + i, [0.5] * 6) for i in range(60)]
