@@ -18,6 +18,7 @@ from wavescan.operators import manifest as man
 from wavescan.operators import summary as su
 from wavescan.plans import exports, resumable, scan
 from wavescan.plans.storage import PublishedTables, new_run_dir
+from wavescan.sources import exports as export_files
 from wavescan.sources import tables as src
 from wavescan.sources.manifest import write_manifest
 
@@ -201,3 +202,19 @@ def test_tables_by_date_skip_the_dates_of_other_files(spark):
         if part.parent.name != "file_date=2025-05-02":
             part.write_bytes(b"made-up damage, which nothing may read")
     assert plan.count() == len(golden_rows())
+
+
+def test_exports_are_looked_up_in_few_tasks(spark, tmp_path):
+    paths = [f"{tmp_path}/{i}.parquet" for i in range(export_files.LOOKUP_TASKS + 20)]
+    for path in paths:
+        Path(path).write_bytes(b"made up for the test, not Parquet")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, tracker = spark.conf.get(setting), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("lookup", "looking up exports")
+    try:
+        found = export_files.read_exports(spark, paths)
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("lookup") for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= export_files.LOOKUP_TASKS
+    assert spark.conf.get(setting) == before and found.where("reason = 'unreadable'").count() == len(paths)

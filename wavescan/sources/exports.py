@@ -30,6 +30,8 @@ _COLUMNS = {f.name: isinstance(f.dataType, T.TimestampNTZType) for f in S.EXPORT
 _NAMES = PARSED_SCHEMA.fieldNames()
 _UNREADABLE, _BAD_SCHEMA = S.UNREADABLE, S.BAD_SCHEMA
 _BATCH_ROWS = 10_000
+#: Tasks that look up the files of one read.
+LOOKUP_TASKS = 64
 
 
 def literal_path(path: str) -> str:
@@ -117,6 +119,13 @@ def read_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], PARSED_SCHEMA)
     ship_by_value(sys.modules[__name__])
-    raw = spark.read.format("binaryFile").load([literal_path(p) for p in paths])
+    # Spark looks the files up before it reads them, by default in a task for each.
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(tasks)
+    spark.conf.set(tasks, str(min(int(before), LOOKUP_TASKS)))
+    try:
+        raw = spark.read.format("binaryFile").load([literal_path(p) for p in paths])
+    finally:
+        spark.conf.set(tasks, before)
     named = raw.select(plain_path(F.col("path"), Files(spark).default_root()).alias("path"), "content")
     return named.mapInArrow(_parse_batches, PARSED_SCHEMA)
