@@ -32,21 +32,25 @@ def split_phrases(text):
     return [tuple(words[a:b]) for a, b in zip(begin, [*begin[1:], len(words)], strict=True)]
 
 
+def symbols_of(phrases):
+    return [s for p in phrases for w in p for s in (*w.encode(), "edge")]
+
+
 class PlainModel:
     def __init__(self, texts):
         self.phrases = Counter(p for t in texts for p in split_phrases(t))
         self.words = Counter(w for t in texts for p in split_phrases(t) for w in p)
-        self.trie = defaultdict(Counter)
-        for word in self.words:
-            symbols = ["edge", *word.encode(), "edge"]
-            for i in range(1, len(symbols)):
-                for j in range(max(0, i - code_length.ORDER), i + 1):
-                    self.trie[tuple(symbols[j:i])][symbols[i]] += 1
+        self.contexts = defaultdict(Counter)
+        for text in texts:
+            symbols = ["edge"] * code_length.ORDER + symbols_of(split_phrases(text))
+            for i in range(code_length.ORDER, len(symbols)):
+                for j in range(i - code_length.ORDER, i + 1):
+                    self.contexts[tuple(symbols[j:i])][symbols[i]] += 1
 
     def symbol(self, context, s):
         score, excluded = 0.0, set()
         while True:
-            offered = self.trie.get(context)
+            offered = self.contexts.get(context)
             if offered:
                 total = sum(n for x, n in offered.items() if x not in excluded) + len(offered)
                 if s in offered:
@@ -57,21 +61,16 @@ class PlainModel:
                 return score - log10(257 - len(offered or ()))
             context = context[1:]
 
-    def spelling(self, word):
-        symbols = ["edge", *word.encode(), "edge"]
-        return sum(self.symbol(tuple(symbols[max(0, i - code_length.ORDER) : i]), symbols[i]) for i in range(1, len(symbols)))
-
-    def escaping(self, counts, item, otherwise):
-        total = sum(counts.values()) + len(counts)
-        if item in counts:
-            return log10(counts[item] / total)
-        return (log10(len(counts) / total) if counts else 0.0) + otherwise()
-
-    def word(self, word):
-        return self.escaping(self.words, word, lambda: self.spelling(word))
-
     def score(self, text):
-        return sum(self.escaping(self.phrases, p, lambda p=p: sum(map(self.word, p))) for p in split_phrases(text))
+        symbols, done = ["edge"] * code_length.ORDER, 0.0
+        total = sum(self.phrases.values()) + len(self.phrases)
+        for phrase in split_phrases(text):
+            by_bytes = log10(len(self.phrases) / total) if total else 0.0
+            for s in symbols_of([phrase]):
+                by_bytes += self.symbol(tuple(symbols[-code_length.ORDER :]), s)
+                symbols.append(s)
+            done += log10(self.phrases[phrase] / total + 10**by_bytes) if phrase in self.phrases else by_bytes
+        return done
 
 
 @pytest.mark.parametrize("common", [1e-6, 0.01, 2.0])
@@ -82,7 +81,7 @@ def test_scores_equal_the_plain_version(documents, common):
     learned = [text for key, text in rows if key % 3 > 0]
     model = PlainModel(learned)
     n, kinds = sum(model.words.values()), len(model.words)
-    got = sorted(code_length.code_lengths(docs, training, common=common).collect(), key=lambda r: (r.doc_id, r.n_tokens))
+    got = sorted(code_length.code_lengths(docs, training, common=common, common_symbol=common).collect(), key=lambda r: (r.doc_id, r.n_tokens))
     want = []
     for key, text in rows:
         words = [w for p in split_phrases(text) for w in p]
@@ -101,6 +100,13 @@ def test_spelling_probabilities_add_up():
         assert isclose(sum(10 ** model.symbol(context, s) for s in symbols), 1, rel_tol=1e-9)
 
 
+def test_a_new_word_is_likelier_after_the_word_that_its_like_followed(documents):
+    learned = [(n, text) for n, text in enumerate(["one apple", "two berry"] * 3)]
+    docs = documents(*learned, (10, "one applz"), (11, "two applz"))
+    got = {r.doc_id: r.score for r in code_length.code_lengths(docs, F.col("doc_id") < 10).collect()}
+    assert got[10] > got[11] + 0.1
+
+
 def test_no_rows_and_no_training_rows(documents):
     docs = documents((1, "ab"), (None, None))
     assert code_length.code_lengths(docs.where("doc_id = 0"), F.lit(True)).isEmpty()

@@ -1,19 +1,21 @@
 """How well a language model predicts each document, by partial matching of byte contexts.
 
-A text is coded from its first byte to its last, each time in the longest context that the training
-texts know, with an escape to shorter ones. Contexts reach back to three kinds of places:
-
-1. The start of a phrase. Phrases of about PHRASE words end where a hash of two words says so, hence
-   at the same words in every text, and a known phrase is coded at once.
-2. The start of a word: after an escape, each word of the phrase is coded at once if it is known.
-3. Any of the last ORDER bytes of the word, its start included. After another escape the word is
-   spelled by a trie of these contexts. A byte that a longer context offered and that did not come
-   is excluded from the shorter ones. The trie learns each different word once, since only words
-   that are new reach it.
+A text is its words, an EDGE after each and one more at its end. It is coded from its first byte to
+its last, each byte in the longest context that the training texts know:
+
+1. Contexts are the last ORDER symbols, the last ORDER - 1, and so on down to none, whatever words
+   they lie in. Where a context never saw the byte that comes, an escape leads to the next shorter
+   one, and the bytes that the longer one offered are excluded from it. Below the empty context all
+   symbols not yet excluded are equally likely.
+2. Longer repeats are known as phrases. Phrases of about PHRASE words end where a hash of two words
+   says so, hence at the same words in every text. The shares of the training texts' phrases are
+   blended with what the bytes say, whose weight is the probability of an escape. A phrase can thus
+   come both ways, and nothing has to be excluded.
 
 An escape is as likely as the share of symbols that were new in their context (method C). All
-counts come from all training texts. Of words and phrases, those with at least the share COMMON of
-all occurrences are sent to the tasks, which are at most 1 / COMMON each; the rest are joined.
+counts come from all training texts. Of words, phrases and symbols in their contexts, those with at
+least the share COMMON or COMMON_SYMBOL of all occurrences are sent to the tasks, which are at most
+one by that share; the rest are joined.
 """
 
 from __future__ import annotations
@@ -28,15 +30,20 @@ from pyspark.sql import functions as F
 
 from wavescan.llm.sampling import fold
 from wavescan.llm.storage import stored
-from wavescan.llm.words import BASE, LOWER, NOT_SPACE, STEP, Block, blocks, map_blocks, mixed
+from wavescan.llm.words import BASE, LOWER, NOT_SPACE, STEP, Block, blocks, lists, map_blocks, mixed
 
-PHRASE, ORDER, COMMON = 16, 5, 1e-6
-BLOCK = 16 << 20
+PHRASE, ORDER, COMMON, COMMON_SYMBOL = 16, 5, 1e-6, 1e-7
+BLOCK = 4 << 20
+#: Symbols whose contexts are put together at once; so many fit into a processor's cache.
+PIECE = 1 << 15
 #: The hash that stands for the end of a text, which counts as a word without letters.
 END = np.uint64(1)
-#: Trie codes hold a symbol and the bytes before it in digits of 9 bits: each byte plus one, or EDGE
-#: for a word's start and end. ORDER + 1 of them fit into 63 bits.
+#: Codes hold a symbol and those before it in digits of 9 bits: each byte plus one, or EDGE. ORDER + 1
+#: of them fit into 63 bits.
 DIGIT, EDGE = 9, 257
+BYTE_DIGIT = LOWER.astype(np.int16) + 1
+#: Powers of ten below which an addend does not change a sum of doubles.
+NEGLIGIBLE = 17
 FOLDS, HELD_OUT = 5, 1
 
 
@@ -60,102 +67,103 @@ def phrases(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return mixed(np.add.reduceat(words * power[place], begin)), begin
 
 
-def count_pieces(docs: DataFrame, text: str, training: Column) -> DataFrame:
-    """(key, word, times): every different word of `docs` and every phrase of the training rows, by
-    hash, with its occurrences in training rows. Phrases have a null word."""
-    source = docs.select(docs[text].alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+def count_pieces(docs: DataFrame, text: str) -> DataFrame:
+    """(key, phrase, times): every different word and phrase of `docs` by hash, with its occurrences."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            learn = batch.column("training").to_numpy(zero_copy_only=False)
-            for block in blocks(batch.column("text"), BLOCK, 1 << 16):
-                own = learn[block.rows]
-                starts, ends = block.runs(NOT_SPACE)
-                bounds = block.per_text(starts)
-                plain = block.hashes(starts, ends)
-                key, at, of = np.unique(plain, return_index=True, return_inverse=True)
-                times = np.bincount(of, np.repeat(own, np.diff(bounds)), len(key))
-                size = (ends - starts)[at]
-                after = np.concatenate([[0], np.cumsum(size)])
-                letters = LOWER[block.data[np.arange(after[-1]) + np.repeat(starts[at] - after[:-1], size)]]
-                word = pa.LargeStringArray.from_buffers(len(key), pa.py_buffer(after.astype(np.int64)), pa.py_buffer(letters)).cast(pa.string())
-                whole, within = np.insert(plain, bounds[1:], END), bounds + np.arange(len(bounds))
-                phrase, begin = phrases(whole, within)
-                phrase, often = np.unique(phrase[np.repeat(own, np.diff(within))[begin]], return_counts=True)
-                keys = np.concatenate([key, [END], phrase]).view(np.int64)
-                words = pa.concat_arrays([word, pa.array([""]), pa.nulls(len(phrase), pa.string())])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), words, pa.array(np.concatenate([times, [own.sum()], often]).astype(np.int64))], ["key", "word", "times"])
-
-    return source.mapInArrow(run, "key long, word string, times long").groupBy("key", "word").agg(F.sum("times").alias("times"))
-
-
-def trie_codes(block: Block, longest: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(code, digits, word) of the symbols of a block of words: with the longest context of each
-    symbol only, or with every context."""
-    size = np.diff(block.offsets) + 2
-    bounds = np.concatenate([[0], np.cumsum(size)])
-    digit = np.full(bounds[-1], EDGE, np.int64)
-    digit[np.arange(len(block.data)) + np.repeat(1 + 2 * np.arange(len(block)), size - 2)] = LOWER[block.data].astype(np.int64) + 1
-    word = np.repeat(np.arange(len(block)), size)
-    place = np.arange(len(digit)) - bounds[word]
-    code, out = digit.copy(), []
-    for n in range(1, ORDER + 2):
-        if n > 1:
-            code[n - 1 :] |= digit[: len(digit) - n + 1] << DIGIT * (n - 1)
-        fits = (place == n - 1) | (place >= n - 1) & (n == ORDER + 1) if longest else place >= n - 1
-        at = np.flatnonzero(fits & (place > 0))
-        out.append((code[at], np.full(len(at), n), word[at]))
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
-
-
-def count_contexts(words: DataFrame) -> DataFrame:
-    """(code, digits, n): how many of the `words` (word) have each symbol in each context."""
+            for block in blocks(batch.column(0), 2 * BLOCK, 1 << 16):
+                words, bounds = tokens(block)
+                for is_phrase, hashes in ((False, words), (True, phrases(words, bounds)[0])):
+                    key, times = np.unique(hashes, return_counts=True)
+                    columns = [pa.array(key.view(np.int64)), pa.repeat(is_phrase, len(key)), pa.array(times.astype(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "phrase", "times"])
+
+    found = docs.select(text).mapInArrow(run, "key long, phrase boolean, times long")
+    return found.groupBy("key", "phrase").agg(F.sum("times").alias("times"))
+
+
+def symbols(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digits of a block's texts with ORDER times EDGE before each, which of them are those
+    EDGEs, and where each of the `tokens` ends."""
+    starts, ends = block.runs(NOT_SPACE)
+    bounds = block.per_text(starts)
+    letters = np.concatenate([[0], np.cumsum(ends - starts)])
+    text = np.arange(len(block))
+    text_end = letters[bounds[1:]] + bounds[1:] + text + (text + 1) * ORDER
+    of = np.repeat(text, np.diff(bounds))
+    word_end = letters[1:] + np.arange(len(of)) + of + (of + 1) * ORDER
+    before = np.zeros(text_end[-1] + 1, bool)
+    before[(np.concatenate([[0], text_end[:-1] + 1])[:, None] + np.arange(ORDER)).ravel()] = True
+    is_letter = ~before
+    is_letter[word_end] = is_letter[text_end] = False
+    digits = np.full(len(before), EDGE, np.int16)
+    digits[is_letter] = BYTE_DIGIT[block.data[NOT_SPACE[block.data]]]
+    return digits, before, np.insert(word_end, bounds[1:], text_end)
+
+
+def in_context(digits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The code of each symbol with the ORDER before it, in pieces with their place."""
+    for start in range(0, len(digits), PIECE):
+        overlap = min(start, ORDER)
+        digit = digits[start - overlap : start + PIECE].astype(np.int64)
+        code = digit.copy()
+        for n in range(1, ORDER + 1):
+            code[n:] |= digit[:-n] << DIGIT * n
+        yield start, code[overlap:]
+
+
+def count_symbols(docs: DataFrame, text: str, training: Column) -> DataFrame:
+    """(code, n): every different symbol of `docs` in its longest context, with its occurrences in
+    training rows."""
+    source = docs.select(docs[text].alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column("word"), max_rows=1 << 16):
-                code, digits, _ = trie_codes(block, longest=False)
-                code, at, n = np.unique(code, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (code, digits[at], n)], ["code", "digits", "n"])
+            learn = batch.column("training").to_numpy(zero_copy_only=False)
+            for block in blocks(batch.column("text"), BLOCK, 1 << 16):
+                digits, before, _ = symbols(block)
+                size = np.diff(np.append(np.flatnonzero(before)[::ORDER], len(before)))
+                own, real = np.repeat(learn[block.rows], size), ~before
+                # The last bit says whether the text is learned from.
+                code = np.concatenate([(code << 1 | own[at : at + len(code)])[real[at : at + len(code)]] for at, code in in_context(digits)])
+                code, n = np.unique(code, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(code >> 1), pa.array(n * (code & 1))], ["code", "n"])
 
-    return words.select("word").mapInArrow(run, "code long, digits long, n long").groupBy("code", "digits").agg(F.sum("n").alias("n"))
+    return source.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def without_oldest(code: str, digits: str) -> Column:
-    return F.expr(f"{code} & (shiftleft(1L, int({DIGIT} * ({digits} - 1))) - 1)")
+def latest(code: str, digits: str) -> Column:
+    """The last `digits` digits of a code."""
+    return F.expr(f"{code} & (shiftleft(1L, int({DIGIT} * ({digits}))) - 1)")
 
 
-def spelling_scores(words: DataFrame, known: DataFrame) -> DataFrame:
-    """(key, spelling): the log10 probability that the trie of the `known` words spells each of the
-    `words` (key, word), its end included."""
-    trie = stored(count_contexts(known), "trie")
+def symbol_scores(codes: DataFrame) -> DataFrame:
+    """(code, n, score): the log10 probability of each symbol of `codes` (code, n) in its context."""
+    levels = F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1))).alias("digits")
+    trie = codes.where("n > 0").select("code", "n", levels).withColumn("code", latest("code", "digits"))
+    trie = stored(trie.groupBy("code", "digits").agg(F.sum("n").alias("n")), "trie")
     context = F.shiftright("code", DIGIT).alias("context")
     shorter = trie.select(F.col("code").alias("shorter"), F.col("n").alias("below"))
     # `left`: what a shorter context still offers once the longer one's symbols are excluded from it.
-    offers = trie.withColumn("shorter", F.when(F.col("digits") > 1, without_oldest("code", "digits"))).join(shorter, "shorter", "left")
+    offers = trie.withColumn("shorter", F.when(F.col("digits") > 1, latest("code", "digits - 1"))).join(shorter, "shorter", "left")
     offers = offers.groupBy(context, (F.col("digits") - 1).alias("digits")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("below").alias("excluded"))
     below = offers.select(F.col("context").alias("under"), F.col("total").alias("under_total"), F.col("kinds").alias("under_kinds"))
-    offers = offers.withColumn("under", F.when(F.col("digits") > 0, without_oldest("context", "digits"))).join(below, "under", "left")
+    offers = offers.withColumn("under", F.when(F.col("digits") > 0, latest("context", "digits - 1"))).join(below, "under", "left")
     left = F.when(F.col("digits") > 0, F.col("under_total") - F.col("excluded") + F.col("under_kinds")).otherwise(F.greatest(F.lit(1), EDGE - F.col("kinds")))
     offers = stored(offers.select("context", "total", "kinds", left.alias("left")), "contexts")
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column("word"), max_rows=1 << 16):
-                code, digits, word = trie_codes(block, longest=True)
-                keys = batch.column("key").slice(block.rows.start, len(block)).take(pa.array(word))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(code), pa.array(digits)], ["key", "symbol", "digits"])
-
-    symbols = words.select("key", "word").mapInArrow(spell, "key long, symbol long, digits long")
-    chain = symbols.select("symbol", "digits").distinct().select("symbol", F.explode(F.sequence("digits", F.lit(1))).alias("level"))
-    chain = chain.withColumn("code", F.expr(f"symbol & (shiftleft(1L, int({DIGIT} * level)) - 1)")).withColumn("context", F.shiftright("code", DIGIT))
+    # Symbols that their longest context knows need no shorter one.
+    longest = F.lit(ORDER + 1)
+    chain = codes.select(F.col("code").alias("symbol"), F.explode(F.sequence(longest, F.when(F.col("n") > 0, longest).otherwise(1))).alias("level"))
+    chain = chain.withColumn("code", latest("symbol", "level")).withColumn("context", F.shiftright("code", DIGIT))
     chain = chain.join(offers, "context").join(trie.select("code", "n"), "code", "left")
     longer = Window.partitionBy("symbol").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     chain = chain.withColumn("done", F.count("n").over(longer) > 0).where("NOT done")
     step = F.coalesce(F.log10("n"), F.log10("kinds") - F.log10("left"))
-    scores = chain.groupBy("symbol").agg((F.sum(step) - F.log10(F.max_by(F.col("total") + F.col("kinds"), "level"))).alias("score"))
-    nothing = F.lit(-float(np.log10(EDGE)))
-    return symbols.join(scores, "symbol", "left").groupBy("key").agg(F.sum(F.coalesce("score", nothing)).alias("spelling"))
+    times = F.max(F.when(F.col("level") == ORDER + 1, F.col("n")))
+    score = F.sum(step) - F.log10(F.max_by(F.col("total") + F.col("kinds"), "level"))
+    return chain.groupBy(F.col("symbol").alias("code")).agg(F.coalesce(times, F.lit(0)).alias("n"), score.alias("score"))
 
 
 @dataclass
@@ -171,17 +179,13 @@ class Totals:
         """The probability of a word by its count alone, every count raised by one half."""
         return (times + 0.5) / (self.words + 0.5 * (self.kinds + 1))
 
-    @property
-    def new_word(self) -> float:
-        return float(np.log10(self.kinds / (self.words + self.kinds))) if self.kinds else 0.0
-
     @property
     def new_phrase(self) -> float:
         return float(np.log10(self.phrase_kinds / (self.phrases + self.phrase_kinds))) if self.phrases else 0.0
 
 
 def totals(counts: DataFrame) -> Totals:
-    found = counts.groupBy(F.col("word").isNull()).agg(F.sum("times"), F.count_if(F.col("times") > 0)).collect()  # two rows
+    found = counts.groupBy("phrase").agg(F.sum("times"), F.count("*")).collect()  # two rows
     found = {r[0]: r[1:] for r in found}
     return Totals(*found.get(False, (0, 0)), *found.get(True, (0, 0)))
 
@@ -202,7 +206,58 @@ class Common:
         return np.where(self.key[at] == keys, self.times[at], 0)
 
 
-def code_lengths(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id", common: float = COMMON) -> DataFrame:
+class CommonSymbols:
+    """Scores of symbols in their contexts, found by code.
+
+    Each has a place by its hash. Where several share one, the most frequent has it, and the others
+    are looked for in the sorted codes.
+    """
+
+    def __init__(self, table: pa.Table):
+        code, n, score = (table[c].to_numpy() for c in ("code", "n", "score"))
+        self.shift = np.uint64(64 - max(10, (2 * len(code)).bit_length()))
+        self.placed = np.zeros(1 << 64 - int(self.shift), np.int64)
+        self.placed_score = np.zeros(len(self.placed))
+        by_times = np.argsort(n)
+        self.placed[self.place(code[by_times])] = code[by_times]
+        has_place = self.placed[self.place(code)] == code
+        self.placed_score[self.place(code[has_place])] = score[has_place]
+        rest = np.flatnonzero(~has_place)
+        rest = rest[np.argsort(code[rest])]
+        self.code, self.score = np.append(code[rest], np.iinfo(np.int64).max), np.append(score[rest], 0.0)
+
+    def place(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.view(np.uint64) * BASE >> self.shift).view(np.int64)
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The score of each code, which is below 0, or 0 for those not held."""
+        at = self.place(codes)
+        found = np.where(self.placed[at] == codes, self.placed_score[at], 0.0)
+        other = np.flatnonzero(found == 0)
+        at = np.searchsorted(self.code, codes[other])
+        found[other] = np.where(self.code[at] == codes[other], self.score[at], 0.0)
+        return found
+
+
+def spelled(block: Block, begin: np.ndarray, common: CommonSymbols) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The summed scores of the `common` symbols of each phrase, where `begin` are the phrases' first
+    tokens; and the codes of all other symbols, each with the number of its phrase."""
+    digits, before, token_end = symbols(block)
+    first = np.concatenate([[0], token_end[begin[1:] - 1] + 1])
+    sums, codes, phrase = np.zeros(len(begin)), [], []
+    for start, code in in_context(digits):
+        score = common.find(code)
+        skip = before[start : start + len(code)]
+        other = np.flatnonzero((score == 0) & ~skip)
+        score[skip] = 0
+        lo, hi = np.searchsorted(first, start, "right"), np.searchsorted(first, start + len(code))
+        sums[lo - 1 : hi] += np.add.reduceat(score, np.concatenate([[0], first[lo:hi] - start]))
+        codes.append(code[other])
+        phrase.append(np.searchsorted(first, start + other, "right") - 1)
+    return sums, np.concatenate(codes), np.concatenate(phrase)
+
+
+def code_lengths(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id", common: float = COMMON, common_symbol: float = COMMON_SYMBOL) -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) for each row of `docs`.
 
     The model learns from the rows for which `training` is true. Words are divided by white space,
@@ -211,59 +266,66 @@ def code_lengths(docs: DataFrame, training: Column, text: str = "text", key: str
     training texts. A null text counts as empty and has one token, its end. Repeated rows are scored
     each for itself. Without training rows every byte is equally likely.
     """
-    counts = stored(count_pieces(docs, text, training), "pieces")
+    counts = stored(count_pieces(docs.where(training), text), "pieces")
     total = totals(counts)
-    is_word = F.col("word").isNotNull()
-    often = F.col("times") >= F.greatest(F.lit(1.0), common * F.when(is_word, total.words).otherwise(total.phrases))
-    words, known_phrases = (Common(counts.where(kind & often).select("key", "times").toArrow()) for kind in (is_word, ~is_word))
-
-    def score(block: Block, _: pa.RecordBatch) -> list:
+    often = F.col("times") >= common * F.when(F.col("phrase"), total.phrases).otherwise(total.words)
+    words, known_phrases = (Common(counts.where(kind & often).select("key", "times").toArrow()) for kind in (~F.col("phrase"), F.col("phrase")))
+    codes = stored(count_symbols(docs, text, training), "symbols")
+    n_symbols = codes.agg(F.sum("n")).first()[0] or 0
+    scores = stored(symbol_scores(codes), "spelling")
+    spelling = CommonSymbols(scores.where(F.col("n") >= max(1.0, common_symbol * n_symbols)).toArrow())
+    all_phrases = max(1, total.phrases + total.phrase_kinds)
+
+    def score(block: Block, rows: pa.RecordBatch) -> list:
         hashes, bounds = tokens(block)
         different, of = np.unique(hashes, return_inverse=True)
         times = words.find(different)
         base = np.where(times > 0, np.log10(total.base(times)), 0)[of]
-        value = np.where(times > 0, np.log10(np.maximum(times, 1) / max(1, total.words + total.kinds)), 0)[of]
         rare = (times == 0)[of]
         phrase, begin = phrases(hashes, bounds)
         known = known_phrases.find(phrase)
         text_of = np.searchsorted(bounds, begin, "right") - 1
-        done = np.bincount(text_of, np.where(known > 0, np.log10(np.maximum(known, 1) / max(1, total.phrases + total.phrase_kinds)), 0), len(block))
-        # A phrase stays open if it may yet prove known, or if it holds rare words.
-        inside = np.add.reduceat(rare, begin, dtype=np.int64)
-        open_ = (known == 0) | (inside > 0)
-        rest = np.concatenate([[0], np.cumsum(inside[open_])]).astype(np.int32)
+        value, code, at = spelled(block, begin, spelling)
+        value += total.new_phrase
+        # A training text's phrases are known. Where bytes add nothing to their share, the rest of
+        # the bytes is not needed.
+        learned = rows.column("training").to_numpy(zero_copy_only=False)[text_of]
+        needed = ~(learned & (value < -np.log10(all_phrases) - NEGLIGIBLE))[at]
+        code, at = code[needed], at[needed]
+        others = np.bincount(at, minlength=len(phrase))
+        open_ = (known == 0) | (others > 0)
+        blended = np.log10(np.maximum(known, 1) / all_phrases + 10**value)
+        done = np.bincount(text_of, np.where(open_, 0, blended), len(block))
         each = pa.StructArray.from_arrays(
-            [
-                pa.array(phrase[open_].view(np.int64)),
-                pa.array((known > 0)[open_]),
-                pa.array(np.add.reduceat(value, begin)[open_]),
-                pa.ListArray.from_arrays(pa.array(rest), pa.array(hashes[rare].view(np.int64))),
-            ],
-            ["phrase", "known", "value", "rare"],
+            [pa.array(phrase[open_].view(np.int64)), pa.array(known[open_]), pa.array(value[open_]), lists(code, np.concatenate([[0], np.cumsum(others[open_])]))],
+            ["phrase", "times", "value", "symbols"],
         )
-        per_text = np.searchsorted(text_of[open_], np.arange(len(block) + 1)).astype(np.int32)
+        per_text = np.searchsorted(text_of[open_], np.arange(len(block) + 1))
         sums = [np.add.reduceat(x, bounds[:-1]) for x in (~rare, base)]
-        return [pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(done), pa.ListArray.from_arrays(pa.array(per_text), each)]
-
-    added = "n_tokens long, n_known long, base_score double, score double, open array<struct<phrase: long, known: boolean, value: double, rare: array<long>>>"
-    source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    found = stored(map_blocks(source, "text", ["key"], added, score, max_bytes=BLOCK // 2, max_rows=1 << 16).withColumn("row", F.monotonically_increasing_id()), "scored")
-
-    phrase_counts = counts.where(~is_word & ~often).select(F.col("key").alias("phrase"), "times")
-    opened = found.select("row", F.inline("open")).join(phrase_counts, "phrase", "left")
-    seen = F.col("known") | F.col("times").isNotNull()
-    value = F.when(F.col("known"), 0.0).when(F.col("times").isNotNull(), F.log10(F.col("times") / (total.phrases + total.phrase_kinds))).otherwise(total.new_phrase + F.col("value"))
-    opened = stored(opened.select("row", seen.alias("seen"), value.alias("score"), "rare"), "phrases")
-    spelled = spelling_scores(counts.where(is_word & (F.col("times") == 0)), counts.where(is_word & (F.col("times") > 0)))
-    rare = counts.where(is_word & ~often & (F.col("times") > 0)).select("key", "times", F.log10(F.col("times") / (total.words + total.kinds)).alias("value"))
-    rare = rare.unionByName(spelled.select("key", F.lit(0).cast("long").alias("times"), (total.new_word + F.col("spelling")).alias("value")))
-    single = opened.select("row", "seen", F.explode("rare").alias("key")).join(rare, "key")
-    single = single.select("row", (F.col("times") > 0).cast("long").alias("n_known"), F.log10(total.base(F.col("times"))).alias("base_score"), F.when(F.col("seen"), 0.0).otherwise(F.col("value")).alias("score"))
-    parts = single.unionByName(opened.select("row", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), "score"))
-    sums = ("n_known", "base_score", "score")
-    parts = parts.groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in sums])
-    found = found.drop("open").join(parts, "row", "left").withColumn("train_tokens", F.lit(total.words).cast("long"))
-    added_up = {c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in sums}
+        rare_words = lists(hashes[rare].view(np.int64), np.concatenate([[0], np.cumsum(rare)])[bounds])
+        return [pa.array(np.diff(bounds)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(done), rare_words, pa.ListArray.from_arrays(pa.array(per_text.astype(np.int32)), each)]
+
+    added = "n_tokens long, n_known long, base_score double, score double, words array<long>, open array<struct<phrase: long, times: long, value: double, symbols: array<long>>>"
+    source = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    found = map_blocks(source, "text", ["key", "training"], added, score, max_bytes=BLOCK // 2, max_rows=1 << 16)
+    found = stored(found.drop("training").withColumn("row", F.monotonically_increasing_id()), "scored")
+
+    rare = counts.where(~often)
+    opened = found.select("row", F.posexplode("open").alias("place", "of")).select("row", "place", "of.*")
+    whole = opened.drop("symbols").join(rare.where("phrase").select(F.col("key").alias("phrase"), F.col("times").alias("found")), "phrase", "left")
+    whole = whole.select("row", "place", F.coalesce("found", "times").alias("times"), "value")
+    nothing = F.lit(-float(np.log10(EDGE)))
+    single = opened.select("row", "place", F.explode("symbols").alias("code")).join(scores, "code", "left")
+    single = single.select("row", "place", F.lit(0).cast("long").alias("times"), F.coalesce("score", nothing).alias("value"))
+    by_phrase = whole.unionByName(single).repartition("row").groupBy("row", "place").agg(F.max("times").alias("times"), F.sum("value").alias("value"))
+    blended = F.when(F.col("times") > 0, F.log10(F.col("times") / all_phrases + F.pow(F.lit(10.0), "value"))).otherwise(F.col("value"))
+    by_phrase = by_phrase.groupBy("row").agg(F.sum(blended).alias("more_score"))
+
+    times = F.coalesce("times", F.lit(0))
+    by_word = found.select("row", F.explode("words").alias("key")).join(rare.where("NOT phrase").select("key", "times"), "key", "left")
+    by_word = by_word.groupBy("row").agg(F.count("times").alias("more_n_known"), F.sum(F.log10(total.base(times))).alias("more_base_score"))
+    found = found.drop("open", "words").join(by_phrase, "row", "left").join(by_word, "row", "left").withColumn("train_tokens", F.lit(total.words).cast("long"))
+    added_up = {c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in ("n_known", "base_score", "score")}
     return found.select(F.col("key").alias(key), "n_tokens", added_up["n_known"], "train_tokens", added_up["base_score"], added_up["score"])
 
 
