@@ -40,6 +40,11 @@ def one(spark, expr, data, data_type="int"):
         ("--", "double", True),
         ("0x1p3", "double", True),
         ("", "double", True),
+        ("-1,2.,3.25\n", "double", False),  # plain numbers, then a line end
+        ("1.2.3", "double", True),
+        ("1,-", "double", True),
+        ("-999999999999999999,1\n", "int64", False),
+        ("1,2.", "int64", True),
     ],
 )
 def test_bad_under(spark, data, decode_as, bad):
